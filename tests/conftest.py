@@ -17,7 +17,7 @@ from ledgerspark.session import build_session
 def spark():
     scratch = tempfile.mkdtemp(prefix="ledgerspark-tests-")
     session = build_session("local[4]", "ledgerspark-tests", shuffle_partitions=4,
-                            extra={"spark.checkpoint.dir": scratch,
+                            extra={"spark.checkpoint.dir": scratch, "spark.driver.memory": "6g",
                                    "spark.sql.warehouse.dir": os.path.join(scratch, "warehouse")})
     yield session
     session.stop()
