@@ -13,16 +13,19 @@ from pyspark.sql import functions as F
 # Currency marks removed from amounts, and the pattern of a plain decimal number.
 _CURRENCY = r"₦|NGN|\$|,"
 _PLAIN_NUMBER = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)$"
-_MONTH_ABBREVIATIONS = ["jan", "feb", "mar", "apr", "may", "jun", "jul", "aug", "sep", "oct", "nov", "dec"]
 
 
 def _c(col: str | Column) -> Column:
     return F.col(col) if isinstance(col, str) else col
 
 
+# White-space characters trimmed from the ends of statement text.
+_WHITESPACE = " \t\n\r\x0b\x0c\u00a0"
+
+
 def strip_ws(col: str | Column) -> Column:
     """Trim every kind of outer white space, not just spaces."""
-    return F.regexp_replace(_c(col), r"^\s+|\s+$", "")
+    return F.trim(_c(col), F.lit(_WHITESPACE))
 
 
 def amount_text(col: str | Column) -> Column:
@@ -32,12 +35,9 @@ def amount_text(col: str | Column) -> Column:
 
 def amount_value(col: str | Column) -> Column:
     """The amount as DECIMAL(18,2); ``(x)`` is negative; blank or other text gives NULL."""
-    text = amount_text(col)
-    wrapped = text.rlike(r"^\(.*\)$")
-    inner = F.when(wrapped, F.regexp_extract(text, r"^\((.*)\)$", 1)).otherwise(text)
-    number = F.when(inner.rlike(_PLAIN_NUMBER), inner.try_cast("decimal(38,10)"))
-    value = F.round(number, 2).try_cast("decimal(18,2)")
-    return F.when(wrapped, -value).otherwise(value)
+    signed = F.regexp_replace(amount_text(col), r"^\((.*)\)$", "-$1")
+    return F.when(signed.rlike(_PLAIN_NUMBER),
+                  F.round(signed.try_cast("decimal(38,10)"), 2).try_cast("decimal(18,2)"))
 
 
 def parsed_amount(col: str | Column) -> Column:
@@ -46,86 +46,45 @@ def parsed_amount(col: str | Column) -> Column:
         F.coalesce(amount_value(col), F.lit(0).cast("decimal(18,2)")))
 
 
-def _month_no(abbrev: Column) -> Column:
-    months = F.array(*[F.lit(m) for m in _MONTH_ABBREVIATIONS])
-    return F.array_position(months, F.lower(abbrev)).cast("int")
-
-
-def _ts(y, mo, d, h=None, mi=None, s=None) -> Column:
-    zero = F.lit(0)
-    return F.try_make_timestamp_ntz(
-        y.try_cast("int"), mo.try_cast("int"), d.try_cast("int"),
-        (h if h is not None else zero).try_cast("int"), (mi if mi is not None else zero).try_cast("int"),
-        (s if s is not None else zero).try_cast("int"))
-
-
-def _group(text: Column, pattern: str, i: int) -> Column:
-    return F.regexp_extract(text, pattern, i)
-
-
-def _optional_int(text: Column, pattern: str, i: int) -> Column:
-    g = _group(text, pattern, i)
-    return F.when(g == "", F.lit(0)).otherwise(g.try_cast("int"))
-
-
-def _iso(text: Column, with_time: bool = True) -> Column:
-    pattern = r"^(\d{4})-(\d{2})-(\d{2})(?:[ T](\d{2}):(\d{2}):(\d{2}))?$" if with_time \
-        else r"^(\d{4})-(\d{2})-(\d{2})(?: (\d{2}):(\d{2}):(\d{2}))?$"
-    g = lambda i: _group(text, pattern, i)
-    return F.when(text.rlike(pattern), _ts(g(1), g(2), g(3), _optional_int(text, pattern, 4),
-                                          _optional_int(text, pattern, 5), _optional_int(text, pattern, 6)))
-
-
-def _iso_space_time(text: Column) -> Column:
-    """yyyy-MM-dd, optionally with a space and HH:mm:ss (no ``T``)."""
-    return _iso(text, with_time=False)
-
-
-def _mon_d_y_time(text: Column) -> Column:
-    """``Mar 6, 2024 9:30:00 pm`` with am or pm in any case."""
-    pattern = r"^([A-Za-z]{3}) (\d{1,2}), (\d{4}) (\d{1,2}):(\d{2}):(\d{2}) ([AaPp][Mm])$"
-    g = lambda i: _group(text, pattern, i)
-    hour12 = g(4).try_cast("int")
-    pm = F.lower(g(7)) == "pm"
-    hour = F.when((hour12 >= 1) & (hour12 <= 12), (hour12 % 12) + F.when(pm, 12).otherwise(0))
-    return F.when(text.rlike(pattern), _ts(g(3), _month_no(g(1)), g(2), hour, g(5), g(6)))
-
-
-def _d_mon_y(text: Column) -> Column:
-    """``06 Mar 2024``."""
-    pattern = r"^(\d{1,2}) ([A-Za-z]{3}) (\d{4})$"
-    g = lambda i: _group(text, pattern, i)
-    return F.when(text.rlike(pattern), _ts(g(3), _month_no(g(2)), g(1)))
+def _read(text: Column, shape: str, fmt: str) -> Column:
+    """``fmt`` applied only to text of the given shape, so no text is read in another form
+    and the formatter never has to reject it; impossible dates give NULL."""
+    return F.when(text.rlike(shape), F.try_to_timestamp(text, F.lit(fmt)).cast("timestamp_ntz"))
 
 
-def _d_mon_yy(text: Column) -> Column:
-    """``06-Mar-24``, years 2000-2099."""
-    pattern = r"^(\d{1,2})-([A-Za-z]{3})-(\d{2})$"
-    g = lambda i: _group(text, pattern, i)
-    return F.when(text.rlike(pattern), _ts(g(3).try_cast("int") + 2000, _month_no(g(2)), g(1)))
+def _iso(text: Column, allow_t: bool = True) -> Column:
+    forms = [_read(text, r"^\d{4}-\d{2}-\d{2}$", "yyyy-MM-dd"),
+             _read(text, r"^\d{4}-\d{2}-\d{2} \d{2}:\d{2}:\d{2}$", "yyyy-MM-dd HH:mm:ss")]
+    if allow_t:
+        forms.append(_read(text, r"^\d{4}-\d{2}-\d{2}T\d{2}:\d{2}:\d{2}$", "yyyy-MM-dd'T'HH:mm:ss"))
+    return F.coalesce(*forms)
 
 
-def _slashed(text: Column, month_first: bool, with_time: bool = True) -> Column:
-    """``n/n/yyyy`` with an optional ``HH:mm``."""
-    pattern = r"^(\d{1,2})/(\d{1,2})/(\d{4})(?: (\d{2}):(\d{2}))?$" if with_time \
-        else r"^(\d{1,2})/(\d{1,2})/(\d{4})$"
-    g = lambda i: _group(text, pattern, i)
-    month, day = (g(1), g(2)) if month_first else (g(2), g(1))
-    hour = _optional_int(text, pattern, 4) if with_time else None
-    minute = _optional_int(text, pattern, 5) if with_time else None
-    return F.when(text.rlike(pattern), _ts(g(3), month, day, hour, minute))
+def _slashed(text: Column, month_first: bool, with_time: bool) -> Column:
+    order = "M/d/yyyy" if month_first else "d/M/yyyy"
+    forms = [_read(text, r"^\d{1,2}/\d{1,2}/\d{4}$", order)]
+    if with_time:
+        forms.append(_read(text, r"^\d{1,2}/\d{1,2}/\d{4} \d{2}:\d{2}$", order + " HH:mm"))
+    return F.coalesce(*forms)
 
 
 FORMS = {
-    "iso": lambda t: _iso(t, True),                  # yyyy-MM-dd[( |T)HH:mm:ss]
-    "iso_space": _iso_space_time,                    # yyyy-MM-dd[ HH:mm:ss]
-    "mon_d_y_time": _mon_d_y_time,                   # MMM d, yyyy h:mm:ss am|pm
-    "d_mon_y": _d_mon_y,                             # dd MMM yyyy
-    "d_mon_yy": _d_mon_yy,                           # dd-MMM-yy
-    "mdy": lambda t: _slashed(t, True, True),        # MM/dd/yyyy[ HH:mm]
-    "dmy": lambda t: _slashed(t, False, True),       # dd/MM/yyyy[ HH:mm]
-    "mdy_date": lambda t: _slashed(t, True, False),  # MM/dd/yyyy
-    "dmy_date": lambda t: _slashed(t, False, False),  # dd/MM/yyyy
+    # yyyy-MM-dd, optionally with (space or T) HH:mm:ss
+    "iso": lambda t: _iso(t, True),
+    # yyyy-MM-dd, optionally with a space and HH:mm:ss
+    "iso_space": lambda t: _iso(t, False),
+    # MMM d, yyyy h:mm:ss am|pm (month and am/pm in any case)
+    "mon_d_y_time": lambda t: _read(t, r"^[A-Za-z]{3} \d{1,2}, \d{4} \d{1,2}:\d{2}:\d{2} [AaPp][Mm]$",
+                                    "MMM d, yyyy h:mm:ss a"),
+    # dd MMM yyyy
+    "d_mon_y": lambda t: _read(t, r"^\d{1,2} [A-Za-z]{3} \d{4}$", "d MMM yyyy"),
+    # dd-MMM-yy, years 2000-2099
+    "d_mon_yy": lambda t: _read(t, r"^\d{1,2}-[A-Za-z]{3}-\d{2}$", "d-MMM-yy"),
+    # n/n/yyyy read month first or day first, optionally with HH:mm
+    "mdy": lambda t: _slashed(t, True, True),
+    "dmy": lambda t: _slashed(t, False, True),
+    "mdy_date": lambda t: _slashed(t, True, False),
+    "dmy_date": lambda t: _slashed(t, False, False),
 }
 
 # The form lists of each statement layout, tried in order.

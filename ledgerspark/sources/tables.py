@@ -56,10 +56,12 @@ def read_ledger(spark: SparkSession, tables_dir: str, name: str = "payments") ->
 def distinct_lines(raw: DataFrame) -> DataFrame:
     """Raw rows with repeated deliveries removed.
 
-    A file that arrives twice gives identical rows; rows equal on the file, sheet and
-    line number are copies, so one of each is kept.
+    A file that arrives twice gives identical rows (rows equal on the file, sheet and line
+    number are copies), so a plain ``distinct`` over the row content keeps one of each.
+    Grouping on every column lets the aggregate hash its keys, and every branch of a job
+    that starts from these lines shares one shuffle.
     """
-    return raw.dropDuplicates(RAW_KEY)
+    return raw.drop("received_at").distinct()
 
 
 def read_raw_rows(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
