@@ -24,12 +24,13 @@ Order = list[tuple[str, bool]]
 
 _SAMPLE_PER_BUCKET = 64
 _SAMPLE_SEED = 20240601
+# A bucket is numbered by one task; below this many rows per bucket, use fewer buckets.
+_MIN_ROWS_PER_BUCKET = 200_000
 
 
-def _num_buckets(df: DataFrame, requested: int | None) -> int:
-    if requested:
-        return requested
-    return max(1, int(df.sparkSession.conf.get("spark.sql.shuffle.partitions", "200")))
+def _num_buckets(df: DataFrame, requested: int | None, n: int) -> int:
+    most = requested or max(1, int(df.sparkSession.conf.get("spark.sql.shuffle.partitions", "200")))
+    return max(1, min(most, -(-n // _MIN_ROWS_PER_BUCKET)))
 
 
 def _component(df: DataFrame, name: str, ascending: bool) -> tuple[Column, Column]:
@@ -90,7 +91,7 @@ def with_positions(df: DataFrame, order: Order, name: str = "position",
     """
     keyed = df.withColumn("_key", sort_key(df, order))
     n = keyed.count()
-    bucketed = keyed.withColumn("_bucket", _bucket_column(keyed, _num_buckets(df, num_buckets), n))
+    bucketed = keyed.withColumn("_bucket", _bucket_column(keyed, _num_buckets(df, num_buckets, n), n))
     counts = bucketed.groupBy("_bucket").agg(F.count(F.lit(1)).alias("_n"))
     before = Window.orderBy("_bucket").rowsBetween(Window.unboundedPreceding, -1)
     offsets = counts.select("_bucket", F.coalesce(F.sum("_n").over(before), F.lit(0)).alias("_offset"))
