@@ -335,28 +335,3 @@ def latest_growth(tx: DataFrame, metric: str = "revenue", as_of=DEFAULT_AS_OF,
     return agg.select(F.lit(metric).alias("metric"), "last_month",
                       F.when(F.col("_n") >= 2, F.col("_prev_month")).alias("previous_month"),
                       F.coalesce(growth, F.lit(0.0)).alias("growth"))
-
-
-# ---------------------------------------------------------------- exports (tables)
-
-EXPORT_COLUMNS = [("date", "Date"), ("customer_name", "Customer Name"), ("customer_email", "Customer Email"),
-                  ("amount", "Amount"), ("reference", "Reference"), ("bank", "Payment Processor"),
-                  ("customer_bank", "Customer Bank"), ("channel", "Channel"), ("card_type", "Card Type")]
-
-
-def report_transactions(tx: DataFrame) -> DataFrame:
-    """Every ledger row with the export headings, newest first."""
-    return tx.orderBy(F.desc("date"), F.asc("id")).select(
-        *[F.col(c).alias(h) for c, h in EXPORT_COLUMNS])
-
-
-def report_summaries(tx: DataFrame) -> DataFrame:
-    """Count and total per known customer and per non-blank channel, in long form."""
-    cust = (tx.where(known_name()).groupBy(F.col("customer_name").alias("name"))
-            .agg(F.count(F.lit(1)).alias("payments"), total("amount").alias("total"))
-            .select(F.lit("customer").alias("table"), "name", "payments", "total"))
-    chan = (tx.where(F.col("channel").isNotNull() & (F.col("channel") != ""))
-            .groupBy(F.col("channel").alias("name"))
-            .agg(F.count(F.lit(1)).alias("payments"), total("amount").alias("total"))
-            .select(F.lit("channel").alias("table"), "name", "payments", "total"))
-    return cust.unionByName(chan)

@@ -106,12 +106,13 @@ def _text(index: str, default: str = "") -> F.Column:
     return F.coalesce(strip_ws(cell(index)), F.lit(default))
 
 
-def gateway_payments(raw: DataFrame, st: Statements | None = None) -> DataFrame:
-    """Successful gateway payments with a valid date and a positive amount, as ledger rows."""
-    rows = _gateway_rows(st or Statements(raw)).where(F.col("reason").isNull())
+def gateway_ledger_rows(st: Statements) -> DataFrame:
+    """Successful gateway payments with a valid date and a positive amount, as ledger rows
+    (with the sheet index that locates each row)."""
+    rows = _gateway_rows(st).where(F.col("reason").isNull())
     name = _text("i_name")
     return rows.select(
-        "file_source", "row_no", F.col("p_date").alias("date"), F.col("p_amount").alias("amount"),
+        "file_source", "sheet_index", "row_no", F.col("p_date").alias("date"), F.col("p_amount").alias("amount"),
         _text("i_reference").alias("reference"),
         F.when(name == "", F.lit("Unknown Customer")).otherwise(name).alias("customer_name"),
         _text("i_email").alias("customer_email"), F.lit(PAYSTACK).alias("bank"),
@@ -120,6 +121,10 @@ def gateway_payments(raw: DataFrame, st: Statements | None = None) -> DataFrame:
         _text("i_response").alias("gateway_response"), _text("i_description").alias("description"))
 
 
+def gateway_payments(raw: DataFrame, st: Statements | None = None) -> DataFrame:
+    return gateway_ledger_rows(st or Statements(raw)).drop("sheet_index")
+
+
 def gateway_rejects(raw: DataFrame, st: Statements | None = None) -> DataFrame:
     """Gateway data rows that do not become ledger rows, with the first failing test."""
     rows = _gateway_rows(st or Statements(raw)).where(F.col("reason").isNotNull())

@@ -356,7 +356,3 @@ SELECT 'revenue' AS metric, last_month, previous_month,
   CASE WHEN pv IS NULL OR pv = 0 THEN 0.0 ELSE 100.0 * (lv - pv) / pv END AS growth
 FROM l
 """
-
-
-def report_summaries(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return reports.report_summaries(_tx(spark, tables_dir))
