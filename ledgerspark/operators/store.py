@@ -19,6 +19,8 @@ from ..functions.common import TOTAL, known_name
 from ..sources.tables import LEDGER_COLUMNS, LEDGER_SCHEMA
 
 
+# How the catalog names the partition of rows whose file_source is NULL.
+NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
 # Column order of the stored table: partition column last, as the catalog keeps it.
 TABLE_ORDER = [c for c in LEDGER_COLUMNS if c != "file_source"] + ["file_source"]
 
@@ -102,9 +104,15 @@ class LedgerTable:
         emptied = [r[0] for r in touched.join(kept.select("file_source").distinct(),
                                              touched["file_source"].eqNullSafe(kept["file_source"]), "left_anti")
                    .collect()]
-        (kept.select(*TABLE_ORDER).write.mode("overwrite")
-         .option("partitionOverwriteMode", "dynamic").insertInto(self.name))
-        specs = [f"PARTITION (file_source = {_quote(f)})" for f in emptied if f is not None]
+        mode_key = "spark.sql.sources.partitionOverwriteMode"
+        previous = spark.conf.get(mode_key, "static")
+        spark.conf.set(mode_key, "dynamic")
+        try:
+            kept.select(*TABLE_ORDER).write.mode("overwrite").insertInto(self.name)
+        finally:
+            spark.conf.set(mode_key, previous)
+        # A partition left with no row is not rewritten by the overwrite: drop it.
+        specs = [f"PARTITION (file_source = {_quote(f if f is not None else NULL_PARTITION)})" for f in emptied]
         if specs:
             spark.sql(f"ALTER TABLE {self.name} DROP IF EXISTS " + ", ".join(specs))
 
