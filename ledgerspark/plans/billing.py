@@ -5,9 +5,12 @@ The ledger cross-checks cover 2025-01-01 <= date < 2025-10-01 by default.
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 
-from ..operators import billing
+from ..operators import billing, store
+from ..session import output_dir
 from ..sources.tables import read_ledger, read_table
 
 CUSTOMER_SEARCH = "ventures"
@@ -30,7 +33,11 @@ def mrc_charge_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def mrc_workbook_analysis(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return _analysis(spark, tables_dir)
+    """Saves the analysis under a new run id and returns it as read back by that id."""
+    analysis = _analysis(spark, tables_dir)
+    root, run_id = output_dir(spark, "mrc_workbook_analysis"), uuid.uuid4().hex
+    store.save_analysis(analysis, root, run_id)
+    return store.load_analysis(spark, root, run_id, analysis.schema)
 
 
 def mrc_totals(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -54,8 +61,10 @@ def mrc_ledger_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def mrc_ledger_reconciliation(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Also exports each workbook customer's matched ledger payments, one folder per customer."""
     charges = _charges(spark, tables_dir)
     lines = billing.mrc_ledger_lines(charges, read_ledger(spark, tables_dir))
+    store.export_per_customer(lines, output_dir(spark, "mrc_ledger_reconciliation"), ["file_source", "date", "id"])
     return billing.mrc_ledger_reconciliation(billing.mrc_workbook_analysis(charges), lines)
 
 
@@ -116,14 +125,26 @@ def roster_matches(spark: SparkSession, tables_dir: str) -> DataFrame:
     return _matches(spark, tables_dir)[1]
 
 
-def roster_reconciliation(spark: SparkSession, tables_dir: str) -> DataFrame:
+def _reconciliation(spark: SparkSession, tables_dir: str) -> DataFrame:
     names, matches = _matches(spark, tables_dir)
     return billing.roster_reconciliation(names, matches)
 
 
+def roster_reconciliation(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Exports each customer's matched deposits, saves the reconciliation under a new run
+    id and returns it as read back by that id."""
+    names, matches = _matches(spark, tables_dir)
+    out = output_dir(spark, "roster_reconciliation")
+    store.export_per_customer(matches, f"{out}/deposits", ["file_source", "row_no"])
+    result = billing.roster_reconciliation(names, matches)
+    run_id = uuid.uuid4().hex
+    store.save_analysis(result, f"{out}/saved", run_id)
+    return store.load_analysis(spark, f"{out}/saved", run_id, result.schema)
+
+
 def roster_month_matrix(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return billing.roster_month_matrix(roster_reconciliation(spark, tables_dir))
+    return billing.roster_month_matrix(_reconciliation(spark, tables_dir))
 
 
 def roster_totals(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return billing.roster_totals(_rosters(spark, tables_dir), roster_reconciliation(spark, tables_dir))
+    return billing.roster_totals(_rosters(spark, tables_dir), _reconciliation(spark, tables_dir))
