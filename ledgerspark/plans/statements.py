@@ -25,7 +25,7 @@ _LINES = """lines AS (
   SELECT file_source, sheet_index, row_no, any_value(cells) AS cells FROM statement_rows
   GROUP BY file_source, sheet_index, row_no),
 flagged AS (
-  SELECT *, coalesce(list_bool_and(list_transform(cells, c -> c IS NULL OR trim(c) = '')), true) AS is_empty
+  SELECT *, coalesce(list_bool_and(list_transform(cells, lambda c: c IS NULL OR trim(c) = '')), true) AS is_empty
   FROM lines)"""
 
 STATEMENT_FILE_VALIDATION_SQL = f"""
@@ -48,7 +48,7 @@ def statement_header_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def _has(label: str) -> str:
-    return f"coalesce(list_bool_or(list_transform(cells, c -> contains(lower(trim(c)), '{label}'))), false)"
+    return f"coalesce(list_bool_or(list_transform(cells, lambda c: contains(lower(trim(c)), '{label}'))), false)"
 
 
 STATEMENT_HEADER_ROWS_SQL = f"""

@@ -13,7 +13,7 @@ import pytest
 
 from oracle import compare
 
-MODULES = ["reports", "customers", "trends", "enrich", "billing", "statements", "forecasts", "anomalies"]
+MODULES = ["reports", "customers", "trends", "enrich", "billing", "statements", "forecasts", "anomalies", "store"]
 
 
 def _cases():
