@@ -18,6 +18,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from ..session import shared_dir
+
 FEATURES = ["z_amount", "z_weekday", "z_hour", "z_day", "z_customer_count"]
 _RAW = ["amount", "weekday", "hour", "day", "customer_count"]
 
@@ -160,6 +162,10 @@ def detect_anomalies(features: DataFrame, contamination: float = 0.1, trees: int
     shared = spark.sparkContext.broadcast(forest)
     scored = features.select("id", *FEATURES).mapInPandas(
         _score_batches(shared, psi), "id long, anomaly_score double")
+    # Scores are written once to the shared checkpoint folder: the cut-off and the flags
+    # both read them, so the forest is evaluated once per row.
+    shared_dir(spark)
+    scored = scored.checkpoint(eager=True)
     cut = scored.agg(F.percentile_approx("anomaly_score", contamination, 100000)).scalar()
     return scored.select("id", "anomaly_score", (F.col("anomaly_score") - cut).alias("decision"),
                          (F.col("anomaly_score") < cut).alias("is_anomaly"))

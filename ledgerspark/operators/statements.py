@@ -27,9 +27,12 @@ class Statements:
     """The layout facts of a batch of raw statement rows, worked out once and shared."""
 
     def __init__(self, raw: DataFrame):
+        # Copies of a line are identical, so header rows and sources read the raw rows
+        # directly; only the data rows need one copy of each line (one shuffle).
+        flagged = src.flag_empty(raw)
         self.lines = src.statement_lines(raw)
-        self.headers = src.header_rows(self.lines)
-        self.sources = src.statement_sources(self.lines, self.headers)
+        self.headers = src.header_rows(flagged)
+        self.sources = src.statement_sources(flagged, self.headers)
         self.sheets = (src.with_header_names(self.headers)
                        .join(self.sources, "file_source"))
 

@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from ..functions.common import TOTAL, known_name
+from ..session import shared_dir
 from ..sources.tables import LEDGER_COLUMNS, LEDGER_SCHEMA
 
 
@@ -66,11 +67,13 @@ class LedgerTable:
         decided = (per_file.join(loaded, per_file["file_source"].eqNullSafe(loaded["_f"]), "left")
                    .select("file_source", "_n", "_first", F.coalesce("_loaded", F.lit(False)).alias("_skip")))
         # The decision is taken before writing, so the report does not see the new rows.
+        shared_dir(self.spark)
         decision = decided.checkpoint(eager=True)
         new_files = decision.where(~F.col("_skip")).select("file_source")
         fresh = rows.join(new_files, rows["file_source"].eqNullSafe(new_files["file_source"]), "left_semi")
-        # One shuffle on the file name puts each file's rows in one task: one data file per partition.
-        fresh.repartition("file_source").select(*TABLE_ORDER).write.insertInto(self.name)
+        # Rebalance on the file name: small files share a task and write one data file
+        # each, while adaptive execution splits a file too large for one task.
+        fresh.hint("rebalance", "file_source").select(*TABLE_ORDER).write.insertInto(self.name)
         return decision.select("file_source", F.when(F.col("_skip"), F.lit(0)).otherwise(F.col("_n"))
                                .cast("bigint").alias("rows_added"))
 
@@ -100,6 +103,7 @@ class LedgerTable:
         kept = partitions.join(doomed, partitions["id"] == doomed["_id"], "left_anti")
         # Cut the lineage to the table before overwriting it: the kept rows are written to
         # the checkpoint folder first, then the touched partitions are replaced.
+        shared_dir(spark)
         kept = kept.checkpoint(eager=True)
         emptied = [r[0] for r in touched.join(kept.select("file_source").distinct(),
                                              touched["file_source"].eqNullSafe(kept["file_source"]), "left_anti")

@@ -41,14 +41,22 @@ def blank_cell(c: Column) -> Column:
     return c.isNull() | (F.trim(c) == "")
 
 
+def flag_empty(rows: DataFrame) -> DataFrame:
+    """Adds ``is_empty``: every cell of the line is NULL or blank."""
+    return rows.withColumn("is_empty", F.forall("cells", blank_cell))
+
+
 def statement_lines(raw: DataFrame) -> DataFrame:
     """One copy of every line, with ``is_empty`` when all its cells are NULL or blank."""
-    return distinct_lines(raw).withColumn("is_empty", F.forall("cells", blank_cell))
+    return flag_empty(distinct_lines(raw))
 
 
 def header_rows(lines: DataFrame) -> DataFrame:
     """The header row of every sheet: the first row scoring 4+ labels with both
-    ``transaction date`` and ``transaction details``, else the first non-blank row."""
+    ``transaction date`` and ``transaction details``, else the first non-blank row.
+
+    ``lines`` may hold repeated deliveries: copies are identical, so the answer is the same.
+    """
     lowered = F.transform("cells", lambda c: F.lower(F.trim(c)))
     has = lambda label: F.exists(lowered, lambda c: F.coalesce(c.contains(label), F.lit(False)))
     score = sum(F.when(has(label), 1).otherwise(0) for label in HEADER_LABELS)
@@ -98,7 +106,10 @@ def normalized_headers(headers: DataFrame) -> DataFrame:
 
 
 def statement_sources(lines: DataFrame, headers: DataFrame) -> DataFrame:
-    """The issuing institution of each file: file-name aliases first, then sheet 0's header."""
+    """The issuing institution of each file: file-name aliases first, then sheet 0's header.
+
+    ``lines`` may hold repeated deliveries of a file; each file gets one row.
+    """
     files = lines.select("file_source").distinct()
     name = F.regexp_replace(F.lower("file_source"), "_", " ")
     by_name = F.coalesce(*[F.when(name.contains(alias), F.lit(label)) for alias, label in SOURCE_ALIASES])
