@@ -56,21 +56,27 @@ def header_rows(lines: DataFrame) -> DataFrame:
     ``transaction date`` and ``transaction details``, else the first non-blank row.
 
     ``lines`` may hold repeated deliveries: copies are identical, so the answer is the same.
+    A row is scored on its lower-cased cells joined by a control character that no label
+    contains, so a label found in the joined text lies inside one cell. Only row numbers
+    are aggregated (a hash aggregate); the header cells are joined back afterwards.
     """
-    lowered = F.transform("cells", lambda c: F.lower(F.trim(c)))
-    has = lambda label: F.exists(lowered, lambda c: F.coalesce(c.contains(label), F.lit(False)))
+    text = F.lower(F.array_join("cells", "\u0001"))
+    has = lambda label: F.coalesce(text.contains(label), F.lit(False))
     score = sum(F.when(has(label), 1).otherwise(0) for label in HEADER_LABELS)
     qualifies = (score >= 4) & has("transaction date") & has("transaction details")
-    scored = lines.select("file_source", "sheet_index", "row_no", "cells",
-                          F.when(qualifies, F.col("row_no")).alias("_q"),
-                          F.when(~F.col("is_empty"), F.col("row_no")).alias("_ne"))
-    per = scored.groupBy("file_source", "sheet_index").agg(
-        F.min("_q").alias("_q"), F.min("_ne").alias("_ne"),
-        F.min_by("cells", "_q").alias("_qc"), F.min_by("cells", "_ne").alias("_nec"))
-    return (per.where(F.col("_ne").isNotNull())
-            .select("file_source", "sheet_index",
-                    F.coalesce("_q", "_ne").cast("int").alias("header_row_no"),
-                    F.when(F.col("_q").isNotNull(), F.col("_qc")).otherwise(F.col("_nec")).alias("header")))
+    per = (lines.select("file_source", "sheet_index",
+                        F.when(qualifies, F.col("row_no")).alias("_q"),
+                        F.when(~F.col("is_empty"), F.col("row_no")).alias("_ne"))
+           .groupBy("file_source", "sheet_index").agg(F.min("_q").alias("_q"), F.min("_ne").alias("_ne"))
+           .where(F.col("_ne").isNotNull())
+           .select(F.col("file_source").alias("_f"), F.col("sheet_index").alias("_s"),
+                   F.coalesce("_q", "_ne").cast("int").alias("header_row_no")))
+    cells = lines.select("file_source", "sheet_index", "row_no", "cells")
+    found = cells.join(per, (F.col("file_source") == F.col("_f")) & (F.col("sheet_index") == F.col("_s"))
+                       & (F.col("row_no") == F.col("header_row_no")))
+    # Copies of the header line give the same cells: keep one.
+    return (found.groupBy("file_source", "sheet_index", "header_row_no")
+            .agg(F.first("cells").alias("header")))
 
 
 def _base_name(c: Column) -> Column:
