@@ -73,6 +73,8 @@ FORMS = {
     "iso": lambda t: _iso(t, True),
     # yyyy-MM-dd, optionally with a space and HH:mm:ss
     "iso_space": lambda t: _iso(t, False),
+    # yyyy-MM-dd HH:mm:ss, the time required
+    "iso_time": lambda t: _read(t, r"^\d{4}-\d{2}-\d{2} \d{2}:\d{2}:\d{2}$", "yyyy-MM-dd HH:mm:ss"),
     # MMM d, yyyy h:mm:ss am|pm (month and am/pm in any case)
     "mon_d_y_time": lambda t: _read(t, r"^[A-Za-z]{3} \d{1,2}, \d{4} \d{1,2}:\d{2}:\d{2} [AaPp][Mm]$",
                                     "MMM d, yyyy h:mm:ss a"),
@@ -93,7 +95,7 @@ GENERIC_FORMS = ["iso_space", "d_mon_yy", "mdy_date"]
 CREDIT_FORMS = ["dmy_date"]
 DEPOSIT_FORMS = ["d_mon_y", "dmy_date"]
 ROSTER_FORMS = ["d_mon_y", "mdy_date"]
-CHARGE_FORMS = ["iso_space", "d_mon_y"]
+CHARGE_FORMS = ["iso_time", "d_mon_y"]
 ALL_FORMS_MONTH_FIRST = ["iso", "mon_d_y_time", "d_mon_y", "d_mon_yy", "mdy"]
 ALL_FORMS_DAY_FIRST = ["iso", "mon_d_y_time", "d_mon_y", "d_mon_yy", "dmy"]
 
