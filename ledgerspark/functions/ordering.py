@@ -83,14 +83,15 @@ def _bucket_column(keyed: DataFrame, buckets: int, n: int) -> Column:
 
 
 def with_positions(df: DataFrame, order: Order, name: str = "position",
-                   num_buckets: int | None = None) -> DataFrame:
+                   num_buckets: int | None = None, n: int | None = None) -> DataFrame:
     """Add ``name`` = 1, 2, ... following ``order`` over the whole DataFrame.
 
     ``order`` should be a total order (end it with a unique column) for the numbers to
-    be reproducible; with ties the numbering of tied rows is arbitrary.
+    be reproducible; with ties the numbering of tied rows is arbitrary. ``n``, the row
+    count, is computed when not given.
     """
     keyed = df.withColumn("_key", sort_key(df, order))
-    n = keyed.count()
+    n = keyed.count() if n is None else n
     bucketed = keyed.withColumn("_bucket", _bucket_column(keyed, _num_buckets(df, num_buckets, n), n))
     counts = bucketed.groupBy("_bucket").agg(F.count(F.lit(1)).alias("_n"))
     before = Window.orderBy("_bucket").rowsBetween(Window.unboundedPreceding, -1)
@@ -132,7 +133,7 @@ def exact_quantiles(df: DataFrame, value: str, probs: dict[str, float]) -> dict[
     names = list(probs)
     if n == 0:
         return {k: F.lit(None).cast("double") for k in names}
-    positioned = with_positions(values, [("_v", True)], "_pos")
+    positioned = with_positions(values, [("_v", True)], "_pos", n=n)
     exprs = []
     for alias in names:
         at = probs[alias] * (n - 1)

@@ -10,16 +10,23 @@ are built one per group with ``applyInPandas``; the finished forest (at most 100
 
 from __future__ import annotations
 
+import sys
+
 import math
 
 import numpy as np
 import pandas as pd
+from pyspark import cloudpickle
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from ..session import shared_dir
 
+# The functions below run in Python workers; they are shipped by value, so executors
+# do not need this package installed.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
 FEATURES = ["z_amount", "z_weekday", "z_hour", "z_day", "z_customer_count"]
 _RAW = ["amount", "weekday", "hour", "day", "customer_count"]
 
@@ -137,8 +144,8 @@ def detect_anomalies(features: DataFrame, contamination: float = 0.1, trees: int
     flagged. With fewer than 10 rows, or when every amount is the same, nothing is flagged.
     """
     spark = features.sparkSession
-    n = features.count()
-    spread = features.agg(F.max("z_amount") - F.min("z_amount")).first()[0] or 0.0
+    head = features.agg(F.count(F.lit(1)).alias("n"), (F.max("z_amount") - F.min("z_amount")).alias("spread")).first()
+    n, spread = head["n"], head["spread"] or 0.0
     if n < 10 or spread == 0:
         return features.select("id", F.lit(None).cast("double").alias("anomaly_score"),
                                F.lit(None).cast("double").alias("decision"), F.lit(False).alias("is_anomaly"))

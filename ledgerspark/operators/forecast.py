@@ -9,8 +9,11 @@ the two regressions need a least-squares solve, done per series with
 
 from __future__ import annotations
 
+import sys
+
 import numpy as np
 import pandas as pd
+from pyspark import cloudpickle
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -18,6 +21,10 @@ from pyspark.sql.window import Window
 
 from ..functions.common import TOTAL
 
+# The functions below run in Python workers; they are shipped by value, so executors
+# do not need this package installed.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
 LABELS = {"linear": "Medium", "polynomial": "High", "moving_average": "Low", "seasonal": "High",
           "ensemble": "Very High"}
 METHODS = ["linear", "polynomial", "moving_average", "seasonal"]
