@@ -213,3 +213,37 @@ WITH {_METRICS}
 SELECT (row_number() OVER (ORDER BY clv DESC, customer_name))::INT AS rank, customer_name, clv AS value
 FROM metrics ORDER BY rank LIMIT 10
 """
+
+
+CUSTOMER_PROFILES_SQL = f"""
+WITH {_METRICS},
+rows AS (SELECT * FROM payments WHERE customer_name IS NOT NULL AND trim(customer_name) <> ''),
+m AS (SELECT customer_name, strftime(date, '%Y-%m') AS month, count(*) AS n, sum(amount)::DOUBLE AS rev
+      FROM rows GROUP BY 1, 2),
+mc AS (SELECT customer_name, stddev_samp(n) AS sd_n, avg(n) AS mean_n FROM m GROUP BY 1),
+a AS (SELECT customer_name, count(*) AS pays, stddev_samp(amount::DOUBLE) AS sd_a, avg(amount::DOUBLE) AS mean_a
+      FROM rows GROUP BY 1),
+b AS (SELECT customer_name, bank, count(*)::BIGINT AS n FROM rows GROUP BY 1, 2),
+tb AS (SELECT customer_name, coalesce(arg_min(bank, (-n, bank)) FILTER (WHERE bank IS NOT NULL), 'Unknown') AS top_bank
+       FROM b GROUP BY 1),
+d AS (SELECT customer_name, strftime(date, '%A') AS day, count(*) AS n FROM rows GROUP BY 1, 2),
+pdays AS (SELECT customer_name, CASE WHEN sum(n) < 2 THEN []::VARCHAR[] ELSE list(day ORDER BY n DESC, day)[1:3] END AS days
+          FROM d GROUP BY 1),
+r AS (SELECT *, row_number() OVER (PARTITION BY customer_name ORDER BY month) AS i,
+             count(*) OVER (PARTITION BY customer_name) AS months, sum(n) OVER (PARTITION BY customer_name) AS mpays
+      FROM m),
+g AS (SELECT customer_name, any_value(months) AS months, any_value(mpays) AS mpays,
+             avg(rev) FILTER (WHERE i <= floor(months / 2)) AS ea, avg(rev) FILTER (WHERE i > floor(months / 2)) AS lb
+      FROM r GROUP BY 1)
+SELECT metrics.customer_name, total, payments, clv, frequency, recency,
+  (100 * least(greatest(6 - floor(recency / 30.0), 1), 5) + 10 * least(greatest(floor(frequency / 2.0), 1), 5)
+   + least(greatest(floor(total / 100000), 1), 5))::INT AS rfm,
+  {_SEGMENT} AS segment,
+  CASE WHEN pays < 2 THEN 0.0 ELSE coalesce(sd_n / nullif(mean_n, 0), 0.0) END AS monthly_cv,
+  CASE WHEN pays < 2 THEN 0.0 ELSE coalesce(sd_a / nullif(mean_a, 0), 0.0) END AS amount_cv,
+  top_bank, days AS preferred_days,
+  CASE WHEN mpays >= 3 AND months >= 2 AND lb > 1.1 * ea THEN 'growing'
+       WHEN mpays >= 3 AND months >= 2 AND lb < 0.9 * ea THEN 'declining' ELSE 'stable' END AS trend
+FROM metrics JOIN a USING (customer_name) JOIN mc USING (customer_name) JOIN tb USING (customer_name)
+  JOIN pdays USING (customer_name) JOIN g USING (customer_name)
+"""
