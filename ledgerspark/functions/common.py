@@ -108,7 +108,3 @@ def total(col: str | Column) -> Column:
 def known_name(col: str = "customer_name") -> Column:
     """Not NULL and not the placeholder for an unidentified payer."""
     return F.col(col).isNotNull() & (F.col(col) != F.lit(UNKNOWN_CUSTOMER))
-
-
-def blank_to_null(c: Column) -> Column:
-    return F.when(F.trim(c) == "", None).otherwise(c)
