@@ -13,21 +13,22 @@ from pyspark.sql import functions as F
 
 from ledgerspark.llm import words
 from ledgerspark.llm.components import connected_components
-from ledgerspark.llm.staging import staged
+from ledgerspark.llm.staging import staged, with_ids
 from ledgerspark.sources.tables import read_table
 
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 #: Two documents link when their shingle sets share this many hundredths of their union.
 MIN_SIMILARITY = 75
-#: Words of a sketch. Two sets right at the threshold agree on about 14 of them.
+#: Words of a sketch. Two sets right at the threshold agree on 14 of them or more on average.
 SKETCH_WORDS = 80
 #: Shingles that fall into one sketch word in the largest sets of a size band.
 SHINGLES_PER_WORD = 6
 #: Sketch words that two sets must have in common to be compared.
-MIN_COMMON = 2
-#: Hubs of a group of equal sketch words, with which each of its members is compared.
-HUBS = 16
+MIN_COMMON = 4
+#: Hubs of a group of equal sketch words in the first and in the second search. The second
+#: compares only documents that the first has not yet put together.
+HUBS = (4, 16)
 
 
 def parity_sketch(shingles: np.ndarray, band: int) -> np.ndarray:
@@ -81,21 +82,35 @@ def _shingle_sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]
         yield pa.RecordBatch.from_arrays([batch.column(0), words.long_lists(found)], ["doc_id", "shingles"])
 
 
-def candidate_pairs(sketches: DataFrame) -> DataFrame:
-    """Pairs (a, b) of sets worth comparing, from a table (doc_id, sketch).
+def sketch_groups(sketches: DataFrame) -> DataFrame:
+    """Who agrees on which sketch word: (key, doc_id, weight), from a table (doc_id, sketch).
 
-    Sets that agree on a sketch word form a group. Its members are not paired with each
-    other but with the group's hubs, the most central member of each of ``HUBS`` parts:
-    those whose sketch words are the most common, like the original of many edited copies.
+    The weight is high for a document whose sketch words are common, like the original of
+    many edited copies. Sketch words of a single document are left out.
     """
     keys = sketches.select("doc_id", F.explode("sketch").alias("key"))
     common = keys.groupBy("key").agg(F.count("*").alias("members")).where("members > 1")
-    shared = staged(keys.join(common, "key"), "sketch-groups")
-    weight = shared.groupBy("doc_id").agg(F.sum("members").alias("weight"))
-    hubs = (shared.join(weight, "doc_id")
-            .groupBy("key", F.pmod(F.xxhash64("doc_id"), F.lit(HUBS)).alias("part"))
-            .agg(F.max(F.struct("weight", "doc_id"))["doc_id"].alias("hub")))
-    return (shared.select("key", "doc_id").join(hubs.select("key", "hub"), "key").where("doc_id <> hub")
+    shared = staged(keys.join(common, "key"), "common-words")
+    return staged(shared.select("key", "doc_id").join(
+        shared.groupBy("doc_id").agg(F.sum("members").alias("weight")), "doc_id"), "sketch-groups")
+
+
+def candidate_pairs(shared: DataFrame, found: DataFrame | None, hubs: int) -> DataFrame:
+    """Pairs (a, b) of documents worth comparing.
+
+    The members of a group are not paired with each other but with the group's hubs, the
+    member of the greatest weight in each of ``hubs`` parts of the group. Documents that
+    already are in one component of ``found`` need no comparison.
+    """
+    if found is None:
+        shared = shared.withColumn("component", F.col("doc_id"))
+    else:
+        shared = shared.join(found.withColumnRenamed("node", "doc_id"), "doc_id", "left") \
+            .withColumn("component", F.coalesce("component", "doc_id"))
+    best = shared.groupBy("key", F.pmod(F.xxhash64("doc_id"), F.lit(hubs)).alias("part")) \
+        .agg(F.max(F.struct("weight", "doc_id", "component")).alias("best")) \
+        .select("key", F.col("best.doc_id").alias("hub"), F.col("best.component").alias("of_hub"))
+    return (shared.join(best, "key").where("component <> of_hub")
             .groupBy(F.least("doc_id", "hub").alias("a"), F.greatest("doc_id", "hub").alias("b"))
             .agg(F.count_distinct("key").alias("common")).where(F.col("common") >= MIN_COMMON).select("a", "b"))
 
@@ -103,8 +118,8 @@ def candidate_pairs(sketches: DataFrame) -> DataFrame:
 def similar_pairs(docs: DataFrame, pairs: DataFrame) -> DataFrame:
     """Those of the pairs whose whole shingle sets reach the similarity."""
     pairs = staged(pairs, "pairs")
-    wanted = pairs.select(F.col("a").alias("doc_id")).union(pairs.select("b")).distinct()
-    sets = staged(docs.join(wanted, "doc_id", "left_semi")
+    wanted = staged(pairs.select(F.col("a").alias("doc_id")).union(pairs.select("b")).distinct(), "paired-ids")
+    sets = staged(with_ids(docs, wanted, "doc_id")
                   .mapInArrow(_shingle_sets, "doc_id long, shingles array<long>"), "shingle-sets")
     both = pairs.join(sets.select(F.col("doc_id").alias("a"), F.col("shingles").alias("of_a")), "a") \
         .join(sets.select(F.col("doc_id").alias("b"), F.col("shingles").alias("of_b")), "b")
@@ -130,8 +145,11 @@ def near_duplicate_groups(documents: DataFrame, id_column: str = "doc_id", text_
     classes = staged(sets.where("n_shingles > 0").groupBy("low", "high", "n_shingles")
                      .agg(F.min("doc_id").alias("first")), "equal-sets")
     firsts = sets.where("n_shingles > 2").join(classes.select(F.col("first").alias("doc_id")).distinct(), "doc_id", "left_semi")
-    links = similar_pairs(docs, candidate_pairs(firsts.select("doc_id", "sketch")))
-    groups = connected_components(links)
+    shared, links, groups = sketch_groups(firsts.select("doc_id", "sketch")), None, None
+    for hubs in HUBS:
+        more = similar_pairs(docs, candidate_pairs(shared, groups, hubs))
+        links = staged(more if links is None else links.union(more), "similar-pairs")
+        groups = connected_components(links)
     named = classes.join(groups.withColumnRenamed("node", "first"), "first", "left") \
         .select("low", "high", "n_shingles", F.coalesce("component", "first").alias("component"))
     return sets.drop("sketch").join(named, ["low", "high", "n_shingles"], "left") \

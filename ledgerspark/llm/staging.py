@@ -20,6 +20,20 @@ def staged(df: DataFrame, name: str) -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
+#: Ids that a join may send to every executor: about 16 MB of them.
+BROADCAST_IDS = 2_000_000
+
+
+def with_ids(df: DataFrame, ids: DataFrame, column: str) -> DataFrame:
+    """The rows whose id is among ``ids``, a staged one-column table of distinct ids.
+
+    The ids go to the rows while they are few enough, so that wide rows stay where they
+    are; more ids than that are joined by a shuffle.
+    """
+    few = ids.limit(BROADCAST_IDS + 1).count() <= BROADCAST_IDS
+    return df.join(F.broadcast(ids) if few else ids, column, "left_semi")
+
+
 def number_within(df: DataFrame, group: list[str], order: list[Column], out: str,
                   rows_per_piece: int = 50_000) -> DataFrame:
     """Number rows 0, 1, 2, ... within each group without gathering a group in one task.

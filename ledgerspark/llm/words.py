@@ -48,20 +48,26 @@ def _power_table(size: int) -> tuple[np.ndarray, np.ndarray]:
     return _powers["up"], _powers["down"]
 
 
-def _segment_words(data: np.ndarray, ends_word: np.ndarray) -> np.ndarray:
-    """Hashes of the words of one piece of text, in order."""
+def _segment_words(data: np.ndarray, ends_word: np.ndarray, stems: tuple[int, ...]) -> np.ndarray:
+    """Hashes of the words of one piece of text, in order, then of their first bytes."""
     gap = ends_word[data]
     edge = np.diff(np.concatenate(([True], gap, [True])).astype(np.int8))
     first, last = np.flatnonzero(edge == -1), np.flatnonzero(edge == 1)
     up, down = _power_table(len(data) + 1)
     total = np.zeros(len(data) + 1, dtype=np.uint64)
     np.cumsum((_LOWER[data] + np.uint64(1)) * up[:len(data)], out=total[1:])
-    return mix((total[last] - total[first]) * down[first] + (last - first).astype(np.uint64))
+    hashed = [(total[last] - total[first]) * down[first] + (last - first).astype(np.uint64)]
+    for size in stems:
+        long = first[last - first > size]
+        hashed.append((total[long + size] - total[long]) * down[long] + np.uint64(size << 32))
+    return mix(np.concatenate(hashed))
 
 
-def text_words(data: np.ndarray, ends_word: np.ndarray = WHITESPACE) -> np.ndarray:
+def text_words(data: np.ndarray, ends_word: np.ndarray = WHITESPACE, stems: tuple[int, ...] = ()) -> np.ndarray:
     """A 64-bit hash of each word of a UTF-8 text, A-Z lower-cased, in order.
 
+    With ``stems``, the first so many bytes of longer words are hashed as well, in no order.
+
     Long texts are hashed in segments that end between words; only one word longer than a
     segment is held whole.
     """
@@ -75,7 +81,7 @@ def text_words(data: np.ndarray, ends_word: np.ndarray = WHITESPACE) -> np.ndarr
             else:
                 while end < len(data) and not ends_word[data[end]]:
                     end += 1
-        parts.append(_segment_words(data[at:end], ends_word))
+        parts.append(_segment_words(data[at:end], ends_word, stems))
         at = end
     return np.concatenate(parts) if parts else np.zeros(0, dtype=np.uint64)
 
