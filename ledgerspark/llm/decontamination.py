@@ -31,6 +31,12 @@ def _with_shingles(rows: DataFrame) -> DataFrame:
         "shingles", F.when(count == 0, F.array().cast("array<long>")).otherwise(runs)).drop("text", "words")
 
 
+def _each_shingle() -> Column:
+    # The outer form gives texts without words a null, which no join matches. Of the plain
+    # form Spark would derive a filter that hashes every text once more for each shingle.
+    return F.explode_outer("shingles").alias("shingle")
+
+
 def _size_class(count: Column) -> Column:
     return F.floor(F.log2(count)).cast("int")
 
@@ -48,7 +54,7 @@ def contaminated(documents: DataFrame, benchmark: DataFrame) -> DataFrame:
     docs = documents.select(F.col("doc_id").cast("long").alias("doc_id"), F.col("text").cast("string").alias("text")) \
         .where("doc_id is not null")
     items = staged(_with_shingles(benchmark.select("item_id", F.col("text").cast("string").alias("text")))
-                   .where("item_id is not null").select("item_id", F.explode("shingles").alias("shingle")).distinct()
+                   .where("item_id is not null").select("item_id", _each_shingle()).where("shingle is not null").distinct()
                    .withColumn("item_size", F.count("*").over(Window.partitionBy("item_id"))), "benchmark-shingles")
     place = F.row_number().over(Window.partitionBy("item_id").orderBy("shingle"))
     minima = staged(items.withColumn("place", place).where(F.col("place") <= MINIMA)
@@ -58,10 +64,10 @@ def contaminated(documents: DataFrame, benchmark: DataFrame) -> DataFrame:
     highest = F.greatest(F.lit(-(1 << 63)), F.lit(-(1 << 63)), *[
         F.when(size >= MIN_CONTAINMENT * 2 ** r.size_class, r.highest) for r in limits])
     looked_up = _with_shingles(docs).withColumn("highest", highest) \
-        .select("doc_id", F.explode(F.filter("shingles", lambda h: h <= F.col("highest"))).alias("shingle"))
+        .select("doc_id", "highest", _each_shingle()).where("shingle <= highest")
     suspects = staged(looked_up.join(minima.select("shingle").distinct(), "shingle", "left_semi")
                       .select("doc_id").distinct(), "suspects")
-    held = _with_shingles(with_ids(docs, suspects, "doc_id")).select("doc_id", F.explode("shingles").alias("shingle")) \
+    held = _with_shingles(with_ids(docs, suspects, "doc_id")).select("doc_id", _each_shingle()) \
         .join(items, "shingle")
     return held.groupBy("doc_id", "item_id", "item_size").agg(F.count_distinct("shingle").alias("shared")) \
         .select("doc_id", "item_id", (F.col("shared") / F.col("item_size")).alias("containment")) \

@@ -95,7 +95,7 @@ def pack(documents: DataFrame, capacities: tuple[int, ...] = CAPACITIES,
     data = F.encode(F.coalesce(F.col("text").cast("string"), F.lit("")), "UTF-8")
     parts = F.sequence(F.lit(0), F.greatest(F.ceil(F.length("data") / most).cast("int") - 1, F.lit(0)))
     pieces = staged(documents.select(F.col("doc_id").cast("long").alias("doc_id"), data.alias("data"))
-                    .select("doc_id", F.explode(F.transform(parts, lambda i: F.struct(
+                    .select("doc_id", F.explode_outer(F.transform(parts, lambda i: F.struct(
                         i.alias("part"), F.substring("data", i * most + 1, F.lit(most)).alias("tokens")))).alias("piece"))
                     .select("doc_id", "piece.*").withColumn("length", F.length("tokens") + 1), "pieces")
     lengths = {r["length"]: r["count"] for r in pieces.groupBy("length").count().collect()}

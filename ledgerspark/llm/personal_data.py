@@ -118,7 +118,7 @@ def fit_labelers(documents: DataFrame, text_column: str = "text", rounds: int =
     classifier of spans is the linear one that these reliabilities imply.
     """
     text = F.col(text_column)
-    seen = documents.where(_needed(text, "secret")).select(F.explode(_pieces(text, "secret")).alias("piece")) \
+    seen = documents.where(_needed(text, "secret")).select(F.explode_outer(_pieces(text, "secret")).alias("piece")) \
         .where("piece.hit is not null")
     code = F.lit(0)
     for i, labeler in enumerate(LABELERS):
