@@ -24,13 +24,11 @@ Order = list[tuple[str, bool]]
 
 _SAMPLE_PER_BUCKET = 64
 _SAMPLE_SEED = 20240601
-# A bucket is numbered by one task; below this many rows per bucket, use fewer buckets.
-_MIN_ROWS_PER_BUCKET = 200_000
 
 
-def _num_buckets(df: DataFrame, requested: int | None, n: int) -> int:
-    most = requested or max(1, int(df.sparkSession.conf.get("spark.sql.shuffle.partitions", "200")))
-    return max(1, min(most, -(-n // _MIN_ROWS_PER_BUCKET)))
+def _num_buckets(df: DataFrame, requested: int | None) -> int:
+    """A bucket is numbered by one task, so there are as many as shuffle partitions."""
+    return requested or int(df.sparkSession.conf.get("spark.sql.shuffle.partitions", "200"))
 
 
 def _component(df: DataFrame, name: str, ascending: bool) -> tuple[Column, Column]:
@@ -67,9 +65,7 @@ def sort_key(df: DataFrame, order: Order) -> Column:
 
 def _bucket_column(keyed: DataFrame, buckets: int, n: int) -> Column:
     """The bucket of each row: how many sampled boundaries its key is at or after."""
-    if buckets <= 1 or n <= buckets:
-        return F.lit(0)
-    fraction = min(1.0, buckets * _SAMPLE_PER_BUCKET / float(n))
+    fraction = min(1.0, buckets * _SAMPLE_PER_BUCKET / max(1.0, float(n)))
     # The sample holds about 64 keys per bucket, however large the data is.
     sample = keyed.select("_key").sample(False, fraction, _SAMPLE_SEED).orderBy("_key").collect()
     step = max(1, len(sample) // buckets)
@@ -92,7 +88,7 @@ def with_positions(df: DataFrame, order: Order, name: str = "position",
     """
     keyed = df.withColumn("_key", sort_key(df, order))
     n = keyed.count() if n is None else n
-    bucketed = keyed.withColumn("_bucket", _bucket_column(keyed, _num_buckets(df, num_buckets, n), n))
+    bucketed = keyed.withColumn("_bucket", _bucket_column(keyed, _num_buckets(df, num_buckets), n))
     counts = bucketed.groupBy("_bucket").agg(F.count(F.lit(1)).alias("_n"))
     before = Window.orderBy("_bucket").rowsBetween(Window.unboundedPreceding, -1)
     offsets = counts.select("_bucket", F.coalesce(F.sum("_n").over(before), F.lit(0)).alias("_offset"))

@@ -35,7 +35,7 @@ def amount_text(col: str | Column) -> Column:
 
 def amount_value(col: str | Column) -> Column:
     """The amount as DECIMAL(18,2); ``(x)`` is negative; blank or other text gives NULL."""
-    signed = F.regexp_replace(amount_text(col), r"^\((.*)\)$", "-$1")
+    signed = F.regexp_replace(amount_text(col), r"^\(\s*(.*?)\s*\)$", "-$1")
     return F.when(signed.rlike(_PLAIN_NUMBER),
                   F.round(signed.try_cast("decimal(38,10)"), 2).try_cast("decimal(18,2)"))
 

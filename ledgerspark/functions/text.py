@@ -257,8 +257,7 @@ def add_credit_payer(df: DataFrame, src: str, out: str = "payer") -> DataFrame:
         ("_cp_tokens", F.filter(F.transform(F.split(tail, "/"), lambda t: strip_ws(t)), lambda t: t != "")),
         ("_cp_cand", F.regexp_replace(F.when(tail.contains("/"), slashed).otherwise(unslashed), r"\s{2,}", " ")),
         ("_cp_name", strip_ws(F.when(tail.isNotNull() & good, cand).otherwise(_longest_capital_run(o)))),
-        ("_cp_name", F.substring(F.when((F.length(name) > 0) & is_upper(name), title_case(name))
-                                 .otherwise(name), 1, 80)),
+        ("_cp_name", F.when((F.length(name) > 0) & is_upper(name), title_case(name)).otherwise(name)),
         (out, F.when(contains_any(F.lower(name), CREDIT_NAME_BAD), F.lit("")).otherwise(name)),
     ], [out])
 
@@ -279,7 +278,7 @@ def _mbanking(candidate: Column) -> Column:
                                                        F.regexp_extract(candidate, _AT_REF, 1))
                     ).otherwise(F.lit("Mobile Banking Transfer"))
     described = F.when(F.length(candidate) <= 30, title_case(candidate)).otherwise(
-        F.concat(F.lit("Mobile: "), F.substring(candidate, 1, 25)))
+        F.concat(F.lit("Mobile: "), candidate))
     return (F.when(F.upper(candidate).startswith("NXG"), nxg_name)
             .when(candidate.rlike(r"^AT\d+_TRF\|"), mobile)
             .when(F.length(candidate) <= 2, F.lit("Mobile Banking Transfer"))
@@ -329,8 +328,8 @@ def add_deposit_payer(df: DataFrame, src: str, out: str = "payer") -> DataFrame:
         F.when(~contains_any(F.lower(to_name), ["transfer", "deposit", "reversal", "payment"]), to_name),
         F.when(o.rlike(_AT_REF), F.concat(F.lit("Mobile Transfer "), F.regexp_extract(o, _AT_REF, 1)))
         .when((F.length(o) < 30) & ~contains_any(F.lower(o), ["nip", "trf", "transfer", "deposit", "from"]),
-              F.when((F.size(capital_words) > 0) & (F.length(joined) > 3), F.substring(joined, 1, 50))
-              .otherwise(F.concat(F.lit("Generic Payment ("), F.substring(o, 1, 20), F.lit(")")))),
+              F.when((F.size(capital_words) > 0) & (F.length(joined) > 3), joined)
+              .otherwise(F.concat(F.lit("Generic Payment ("), o, F.lit(")")))),
     ]
     steps = [("_dp_o", strip_ws(F.coalesce(F.col(src), F.lit("")))),
              ("_dp_nip", g(r"(?i)NIP\s+FRM\s+([^-/]+)")),
@@ -344,8 +343,6 @@ def add_deposit_payer(df: DataFrame, src: str, out: str = "payer") -> DataFrame:
         ("_dp_name", F.regexp_replace(F.coalesce(*[F.col(f"_dp_r{i}") for i in range(len(rules))],
                                                  F.lit("Unknown Customer")), r"\s{2,}", " ")),
         ("_dp_name", F.when(is_upper(name) & (F.length(name) > 3), title_case(name)).otherwise(name)),
-        (out, F.when(F.length(o) == 0, F.lit("")).when(F.length(name) > 80,
-                                                        F.concat(F.substring(name, 1, 80), F.lit("...")))
-         .otherwise(name)),
+        (out, F.when(F.length(o) == 0, F.lit("")).otherwise(name)),
     ]
     return staged(df, steps, [out])

@@ -256,14 +256,14 @@ def deposit_statement_payments(raw: DataFrame, st: Statements | None = None) ->
     kept = _first_of_key(cands, ["file_source"], ["day", "amount", "reference", "details"]) \
         .where(F.col("duplicate_of").isNull())
     named = text.add_payer_bank(text.add_deposit_payer(kept, "details", "_payer"), "details", "_payer_bank")
-    details = F.substring("details", 1, 200)
     return named.select(
         "file_source", "sheet_index", "row_no", "date", "amount", "reference",
-        F.col("_payer").alias("customer_name"), text.narration_email("details").alias("customer_email"),
+        F.coalesce(F.nullif(F.col("_payer"), F.lit("")), F.lit("Unknown Customer")).alias("customer_name"),
+        text.narration_email("details").alias("customer_email"),
         F.lit(FCMB).alias("bank"), F.col("_payer_bank").alias("customer_bank"),
         text.narration_channel("details", F.lit(FCMB)).alias("channel"),
         F.lit("").alias("card_type"), F.lit("success").alias("status"),
-        details.alias("gateway_response"), details.alias("description"))
+        F.substring("details", 1, 200).alias("gateway_response"), F.col("details").alias("description"))
 
 
 def generic_statement_payments(raw: DataFrame, st: Statements | None = None) -> DataFrame:

@@ -1,7 +1,8 @@
 """The stored ledger: a catalog table partitioned by statement file, and dataset exports.
 
-``file_source`` is the unit of loading and deletion, so it is the partition column:
-appending a batch is one write job (its files commit together or not at all),
+A statement file is the unit of loading and deletion, so each has its own partition, named
+by ``file_key``; ``file_source`` itself is stored as it is, empty and missing names too.
+Appending a batch writes whole partitions, which replaces what a stopped run left behind;
 deleting a file drops its partition, and clearing truncates the table. Rewrites that
 keep part of a partition (removing duplicate copies) stage the kept rows through a
 checkpoint in the shared folder and overwrite only the partitions they touch.
@@ -11,7 +12,7 @@ from __future__ import annotations
 
 import uuid
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -20,10 +21,12 @@ from ..session import shared_dir
 from ..sources.tables import LEDGER_COLUMNS, LEDGER_SCHEMA
 
 
-# How the catalog names the partition of rows whose file_source is NULL.
-NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
-# Column order of the stored table: partition column last, as the catalog keeps it.
-TABLE_ORDER = [c for c in LEDGER_COLUMNS if c != "file_source"] + ["file_source"]
+
+
+def file_key(name: Column | str) -> Column:
+    """The partition of a file: never empty, and different for an empty and a missing name."""
+    name = F.col(name) if isinstance(name, str) else name
+    return F.coalesce(F.concat(F.lit("file="), name), F.lit("none"))
 
 
 def _quote(value: str) -> str:
@@ -39,7 +42,8 @@ class LedgerTable:
 
     def create(self) -> "LedgerTable":
         cols = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in LEDGER_SCHEMA.fields)
-        self.spark.sql(f"CREATE TABLE IF NOT EXISTS {self.name} ({cols}) USING parquet PARTITIONED BY (file_source)")
+        self.spark.sql(f"CREATE TABLE IF NOT EXISTS {self.name} ({cols}, file_key string) "
+                       "USING parquet PARTITIONED BY (file_key)")
         return self
 
     def read(self) -> DataFrame:
@@ -73,10 +77,20 @@ class LedgerTable:
         fresh = rows.join(new_files, rows["file_source"].eqNullSafe(new_files["file_source"]), "left_semi")
         # Rebalance on the file name: small files share a task and write one data file
         # each, while adaptive execution splits a file too large for one task.
-        fresh.hint("rebalance", "file_source").select(*TABLE_ORDER).write.insertInto(self.name)
+        self._replace_files(fresh.hint("rebalance", "file_source"))
         return decision.select("file_source", F.when(F.col("_skip"), F.lit(0)).otherwise(F.col("_n"))
                                .cast("bigint").alias("rows_added"))
 
+    def _replace_files(self, rows: DataFrame) -> None:
+        """Write the partitions of the files in ``rows``, in place of what they held."""
+        mode_key = "spark.sql.sources.partitionOverwriteMode"
+        previous = self.spark.conf.get(mode_key, "static")
+        self.spark.conf.set(mode_key, "dynamic")
+        try:
+            rows.select(*LEDGER_COLUMNS, file_key("file_source")).write.mode("overwrite").insertInto(self.name)
+        finally:
+            self.spark.conf.set(mode_key, previous)
+
     def delete_file(self, file_source: str | None) -> DataFrame:
         """Remove one file's rows by dropping its partition; report the rows removed."""
         spark = self.spark
@@ -84,7 +98,7 @@ class LedgerTable:
             return spark.createDataFrame([(None, 0)], "file_source string, rows_deleted bigint")
         n = self.spark.table(self.name).where(F.col("file_source") == file_source).count()
         if n:
-            spark.sql(f"ALTER TABLE {self.name} DROP IF EXISTS PARTITION (file_source = {_quote(file_source)})")
+            spark.sql(f"ALTER TABLE {self.name} DROP IF EXISTS PARTITION (file_key = {_quote("file=" + file_source)})")
         return spark.createDataFrame([(file_source, n)], "file_source string, rows_deleted bigint")
 
     def clear(self) -> DataFrame:
@@ -104,19 +118,13 @@ class LedgerTable:
         # Cut the lineage to the table before overwriting it: the kept rows are written to
         # the checkpoint folder first, then the touched partitions are replaced.
         shared_dir(spark)
-        kept = kept.checkpoint(eager=True)
+        kept = kept.select(*LEDGER_COLUMNS).checkpoint(eager=True)
         emptied = [r[0] for r in touched.join(kept.select("file_source").distinct(),
                                              touched["file_source"].eqNullSafe(kept["file_source"]), "left_anti")
                    .collect()]
-        mode_key = "spark.sql.sources.partitionOverwriteMode"
-        previous = spark.conf.get(mode_key, "static")
-        spark.conf.set(mode_key, "dynamic")
-        try:
-            kept.select(*TABLE_ORDER).write.mode("overwrite").insertInto(self.name)
-        finally:
-            spark.conf.set(mode_key, previous)
+        self._replace_files(kept)
         # A partition left with no row is not rewritten by the overwrite: drop it.
-        specs = [f"PARTITION (file_source = {_quote(f if f is not None else NULL_PARTITION)})" for f in emptied]
+        specs = [f"PARTITION (file_key = {_quote('none' if f is None else 'file=' + f)})" for f in emptied]
         if specs:
             spark.sql(f"ALTER TABLE {self.name} DROP IF EXISTS " + ", ".join(specs))
 

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-import os
+import tempfile
 import uuid
 
 from pyspark.sql import SparkSession
@@ -38,13 +38,14 @@ def build_session(master: str = "local[*]", app_name: str = "ledgerspark",
 def shared_dir(spark: SparkSession) -> str:
     """The cluster-wide folder for checkpoints and job output.
 
-    It is ``spark.checkpoint.dir`` as the cluster names it. Only when the setting is
-    absent (a local session, a test) does this choose a fresh folder under the system
-    temporary directory and record it in the session.
+    It is ``spark.checkpoint.dir`` as the cluster names it. A local session without the
+    setting gets a fresh temporary folder; on a cluster, where other executors could not
+    read such a folder, the setting is required.
     """
     path = spark.conf.get("spark.checkpoint.dir", None)
     if not path:
-        import tempfile
+        if not spark.sparkContext.master.startswith("local") or "cluster" in spark.sparkContext.master:
+            raise ValueError("set spark.checkpoint.dir to a folder that all executors share")
         path = tempfile.mkdtemp(prefix="ledgerspark-")
         spark.conf.set("spark.checkpoint.dir", path)
     if not spark.sparkContext.getCheckpointDir():
@@ -55,12 +56,3 @@ def shared_dir(spark: SparkSession) -> str:
 def output_dir(spark: SparkSession, job: str) -> str:
     """A new folder for one run of a job that writes datasets."""
     return f"{shared_dir(spark)}/output/{job}/{uuid.uuid4().hex}"
-
-
-def is_local_path(path: str) -> bool:
-    return "://" not in path or path.startswith("file:")
-
-
-def ensure_parent(path: str) -> None:
-    if is_local_path(path):
-        os.makedirs(path.replace("file:", ""), exist_ok=True)
