@@ -10,6 +10,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from .layouts import Layout, all_parts, first_payer, holds_any
 from .parsing import strip_ws
 
 # Payer-bank aliases and the bank each names, in the order they are tried.
@@ -37,11 +38,6 @@ def _c(col: str | Column) -> Column:
     return F.col(col) if isinstance(col, str) else col
 
 
-def nonblank(c: Column) -> Column:
-    """c when it has at least one character, else NULL (so ``coalesce`` moves on)."""
-    return F.when(F.length(c) > 0, c)
-
-
 def extract(text: Column, pattern: str, group: int = 1) -> Column:
     """The group of the first match, or NULL when the pattern does not occur."""
     return F.when(text.rlike(pattern), F.regexp_extract(text, pattern, group))
@@ -153,196 +149,182 @@ def charge_type(col: str | Column) -> Column:
 
 # ---------------------------------------------------------------- payer names
 
-def add_charge_sheet_payer(df: DataFrame, src: str, out: str = "payer") -> DataFrame:
-    """Payer named in a charge-sheet narration; names are letters and spaces; NULL if none."""
-    d = F.col("_cs_d")
-    letters = r"([A-Z][A-Za-z\s]+?)"
-    rules = [
-        strip_ws(extract(d, r"(?i)NIP FRM\s+" + letters + r"(?:-|$)")),
-        strip_ws(extract(d, r"(?i)From\s+[A-Za-z]+/" + letters + r"/")),
-        strip_ws(extract(d, r"(?i)TRF From\s+" + letters + r"/")),
-        strip_ws(extract(d, r"(?i)Mbanking Trf:.*?;;([A-Z][A-Za-z\s]+)")),
-    ]
-    words = F.split(d, r"\s+")
-    plain = F.when((F.size(words) >= 1) & (F.size(words) <= 6)
-                   & F.forall(words, lambda w: F.substring(w, 1, 1).rlike(r"^\p{Lu}$")), d)
-    return staged(df, [
-        ("_cs_d", strip_ws(F.col(src))),
-        (out, F.when(F.length(d) > 0, F.coalesce(*[nonblank(r) for r in rules], plain))),
-    ], [out])
+def _not_a_bank(part: Column) -> Column:
+    return ~is_bank_name(part)
 
 
-def add_roster_payer(df: DataFrame, src: str, out: str = "payer") -> DataFrame:
-    """Payer named in a roster deposit narration, in roster matching form."""
-    d = F.coalesce(F.col(src), F.lit(""))
-    raw = F.coalesce(
-        extract(d, r"(?i)NIP FRM ([^-]+)-"),
-        extract(d, r"(?i)TRF From ([^/]+)/"),
-        extract(d, r"(?i)From ([^/]+)/"),
-        extract(d, r"(?i)INWARD TRANSFER[^(]*\([^)]*\)\s*From[^/]*/([^/]+)/"),
-    )
-    return staged(df, [("_rp_raw", strip_ws(raw)), (out, roster_name(F.col("_rp_raw")))], [out])
+def _capitalised(words: Column) -> Column:
+    return F.filter(words, lambda w: w.rlike(r"^\p{Lu}"))
 
 
-ROSTER_EXCLUDED = ["transfer", "banking", "trf", "inward", "nip", "fcmb", "acb", "sky"]
-# Words that make a cleaned roster entry a narration or a bank rather than a customer.
-ROSTER_INVALID = ["transfer", "banking", "trf from", "trf:", "nip frm", "app:", "paystack", "providus",
-                  "uba", "fcmb", "acb", "gtb", "access", "zenith", "first bank", "firstbank", "wema",
-                  "union", "sterling", "polaris", "kuda", "opay", "palmpay"]
+def _long_capitalised(text: Column) -> Column:
+    """The capitalised words of three letters or more."""
+    return F.filter(_capitalised(F.split(text, r"\s+")), lambda w: F.length(w) > 2)
 
 
-def roster_candidates(col: str | Column) -> Column:
-    """Names pulled out of a roster cell; the cell itself when none is found."""
-    text = strip_ws(col)
-    transfer = F.regexp_extract_all(text, F.lit(r"(?i)Transfer from\s+([A-Z][A-Z\s]+?)(?:\d|$)"), 1)
-    inward = F.regexp_extract_all(text, F.lit(r"(?i)INWARD TRANSFER[^(]*FROM\s+([A-Z][A-Z\s]+?)(?:\d|$)"), 1)
-    capitals = F.filter(F.regexp_extract_all(text, F.lit(r"\b([A-Z][A-Z\s]{2,20})\b"), 1),
-                        lambda n: ~contains_any(F.lower(n), ROSTER_EXCLUDED))
-    found = F.filter(F.transform(F.concat(transfer, inward, capitals), lambda n: strip_ws(n)),
-                     lambda n: (F.length(n) > 3) & n.rlike(r"\p{L}"))
-    return F.when(F.size(found) > 0, found).otherwise(F.array(text))
+def _tidy(name: Column) -> Column:
+    """Title case for names written in capitals only."""
+    return F.when(is_upper(name), title_case(name)).otherwise(name)
 
 
-def valid_roster_name(col: str | Column) -> Column:
-    c = _c(col)
-    return (c.isNotNull() & (F.length(c) >= 3) & c.rlike(r"\p{L}")
-            & (F.size(F.split(strip_ws(c), r"\s+")) >= 2) & ~contains_any(F.lower(c), ROSTER_INVALID))
+def _all_capitalised(text: Column) -> Column:
+    words = F.split(text, r"\s+")
+    return (F.size(words) <= 6) & (F.size(_capitalised(words)) == F.size(words))
+
+
+CHARGE_SHEET_LAYOUTS = [
+    Layout("NIP FRM <name>-"), Layout("NIP FRM <name>$"), Layout("From @/<name>/"), Layout("TRF From <name>/"),
+    Layout("Mbanking Trf:…;;<name>"), Layout("^<text>$", accept=_all_capitalised),
+]
+
+ROSTER_LAYOUTS = [
+    Layout("NIP FRM <text>-"), Layout("TRF From <text>/"), Layout("From <text>/"),
+    Layout("INWARD TRANSFER~(…)…From…/<text>/"),
+]
+
+# What a mobile transfer says after its reference: a payer, a code, or what was paid for.
+SERVICE_WORDS = ("subscrip", "internet", "payment", "renewal", "installation", "wifi")
+MOBILE_LAYOUTS = [
+    Layout("^NXG :TRF…FRM <text>", length=(3, 1 << 30)),
+    Layout("^NXG :TRF…<word>FRM "),
+    Layout("^NXG", "NextGen Transfer"),
+    Layout("^AT#_TRF|<code>", "Mobile Transfer {}", any_case=False),
+    Layout("^AT#_TRF|", "Mobile Banking Transfer", any_case=False),
+    Layout("^<text>$", holds=SERVICE_WORDS, length=(1, 30), read=title_case),
+    Layout("^<text>$", "Mobile: {}", holds=SERVICE_WORDS),
+    Layout("^<text>$", length=(3, 1 << 30)),
+    Layout("^", "Mobile Banking Transfer", length=(0, 0)),
+]
+
+DEPOSIT_LAYOUTS = [
+    Layout("NIP FRM <text>", "Paystack Payment", stops="-/", holds=("paystack",)),
+    Layout("NIP FRM <text>", stops="-/", accept=_not_a_bank),
+    Layout("TRF From App:…/<text>"),
+    Layout("TRF From <text>", stops="/", lacks=("app:",), accept=_not_a_bank),
+    Layout("TRF Frm <text>", stops="/", lacks=("app:",), accept=_not_a_bank),
+    Layout("CSH DEPOSIT BY:<text>", stops="|"),
+    Layout("/Chq#/<text>"),
+    Layout("Rsvl:", "Reversal Payments", any_case=False),
+    Layout("Rvsl:", "Reversal Payments", any_case=False),
+    Layout("FGSA<text> for "),
+    Layout("QTMOB…TSF To <number>", "QuickTeller Transfer ({})"),
+    Layout("TRANSFER B/O:<text>"),
+    Layout("Transfer from <text>", stops=";"),
+    Layout("^<text>|MOB:"),
+    Layout("CDB <text>/#"), Layout("CDB <text>/ #"),
+    Layout("Txn Chrg Rvsl:", "Reversal Payments"),
+]
+MOBILE_TEXT = Layout("Mbanking Trf:…;;<text>")
+# Tried after the text of a mobile transfer.
+LATER_DEPOSIT_LAYOUTS = [
+    Layout("NXG :TRF…FRM <text>", length=(3, 1 << 30)),
+    Layout("NXG :TRF<text>FRM ", read=lambda part: F.nullif(
+        F.array_join(F.slice(_long_capitalised(part), 1, 3), " "), F.lit(""))),
+    Layout("NXG :TRF", "NextGen Transfer"),
+    Layout("FGSATRANSFER TO <text>"),
+    Layout("COP FRM <text>"),
+    Layout("#@# NIP_FROM <text>"),
+    Layout("FGSA@|<text>"),
+    Layout("^<Name> TO$", length=(3, 1 << 30), lacks=("transfer", "deposit", "reversal", "payment")),
+    Layout("^AT#_TRF|<code>", "Mobile Transfer {}", any_case=False),
+]
+# A short text in none of these layouts is a bare name or a note, unless it speaks of a transfer.
+TRANSFER_WORDS = ("nip", "trf", "transfer", "deposit", "from")
+NOTE_LAYOUTS = [
+    Layout("^<text>$", length=(1, 29), lacks=TRANSFER_WORDS, read=lambda part: F.array_join(_long_capitalised(part), " ")),
+    Layout("^<text>$", "Generic Payment ({})", length=(1, 29), lacks=TRANSFER_WORDS),
+]
 
 
-# Words that stop a credit-statement candidate from being a payer name.
-CREDIT_BAD_WORDS = ["providus", "transfer", "credit", "reversal", "charge", "fee", "branch"]
-CREDIT_NAME_BAD = ["providus", "bank", "reversal", "charge", "fee"]
+def add_charge_sheet_payer(df: DataFrame, src: str, out: str = "payer") -> DataFrame:
+    """Payer named in a charge-sheet narration, in its own case; NULL if none."""
+    return df.withColumn(out, first_payer(strip_ws(F.col(src)), CHARGE_SHEET_LAYOUTS))
 
 
-def _longest_capital_run(original: Column) -> Column:
-    """Among maximal runs of Title or UPPER words (letters only), the 2-6 word run with the
-    most letters, the first on ties; '' when there is none."""
-    tokens = F.filter(F.split(F.regexp_replace(original, r"[^A-Za-z\s]", " "), r"\s+"), lambda t: t != "")
-    init = F.struct(F.array().cast("array<string>").alias("cur"), F.lit("").alias("best"),
-                    F.lit(0).alias("len"))
+def add_roster_payer(df: DataFrame, src: str, out: str = "payer") -> DataFrame:
+    """Payer named in a roster deposit narration, in roster matching form."""
+    return staged(df, [("_named", first_payer(F.col(src), ROSTER_LAYOUTS)), (out, roster_name("_named"))], [out])
+
+
+def add_deposit_payer(df: DataFrame, src: str, out: str = "payer") -> DataFrame:
+    """Payer of a deposit/withdrawal statement narration; ``Unknown Customer`` when no layout
+    names one and '' for an empty narration."""
+    text, name, note = F.col("_text"), F.col("_named"), F.col("_note")
+    return staged(df, [
+        ("_text", strip_ws(F.coalesce(F.col(src), F.lit("")))),
+        ("_mobile", first_payer(text, [MOBILE_TEXT])),
+        ("_named", first_payer(text, DEPOSIT_LAYOUTS)),
+        ("_named", F.coalesce(name, first_payer(F.col("_mobile"), MOBILE_LAYOUTS))),
+        ("_named", F.coalesce(name, first_payer(text, LATER_DEPOSIT_LAYOUTS))),
+        ("_note", F.when(name.isNull(), first_payer(text, NOTE_LAYOUTS[:1]))),
+        ("_named", F.coalesce(name, F.when(F.length(note) > 3, note), first_payer(text, NOTE_LAYOUTS[1:]),
+                              F.when(text == "", "").otherwise("Unknown Customer"))),
+        ("_named", F.regexp_replace(name, r"\s+", " ")),
+        (out, F.when(F.length(name) > 3, _tidy(name)).otherwise(name)),
+    ], [out])
 
-    def close(acc):
-        n = F.size(acc["cur"])
-        letters = F.length(F.array_join(acc["cur"], ""))
-        better = (n >= 2) & (n <= 6) & (letters > acc["len"])
-        return F.struct(F.array().cast("array<string>").alias("cur"),
-                        F.when(better, F.array_join(acc["cur"], " ")).otherwise(acc["best"]).alias("best"),
-                        F.when(better, letters).otherwise(acc["len"]).alias("len"))
 
-    def step(acc, t):
-        grown = F.struct(F.concat(acc["cur"], F.array(t)).alias("cur"), acc["best"].alias("best"),
-                         acc["len"].alias("len"))
-        return F.when(t.rlike(r"^(?:[A-Z][a-z]*|[A-Z]+)$"), grown).otherwise(close(acc))
+# Words that show that a text after ``from`` is no payer, and those that no payer's name has.
+CREDIT_NOT_A_PAYER = ("providus", "transfer", "credit", "reversal", "charge", "fee", "branch")
+CREDIT_NOT_IN_NAMES = ("providus", "bank", "reversal", "charge", "fee")
+# Neighbouring words that are each written as Title or as UPPER.
+_CAPITAL_WORD = "[A-Z](?:[a-z]*|[A-Z]*)"
+CAPITAL_WORDS = rf"(?<!\S)({_CAPITAL_WORD}(?:\s+{_CAPITAL_WORD})*)(?!\S)"
 
-    return F.aggregate(tokens, init, step, lambda acc: close(acc)["best"])
+
+def longest_name(text: Column) -> Column:
+    """Of the runs of two to six capitalised words, the one with the most letters, the first
+    of equals; NULL when there is none."""
+    runs = F.regexp_extract_all(F.regexp_replace(text, "[^A-Za-z]+", " "), F.lit(CAPITAL_WORDS), 1)
+    sized = F.transform(runs, lambda run, at: F.struct(F.length(F.replace(run, F.lit(" "), F.lit(""))).alias("letters"),
+                                                       (-at).alias("place"), run.alias("name")))
+    return F.array_max(F.filter(sized, lambda r: F.size(F.split(r["name"], " ")).between(2, 6)))["name"]
 
 
 def add_credit_payer(df: DataFrame, src: str, out: str = "payer") -> DataFrame:
-    """Payer of a credit/debit statement narration: after ``from``, else the longest run of
-    capitalised words; '' when none (loaders then write ``Unknown Customer``)."""
-    o, tail, tokens = F.col("_cp_o"), F.col("_cp_tail"), F.col("_cp_tokens")
-    heads = F.transform(F.filter(tokens, lambda t: t.rlike("[A-Za-z]")),
-                        lambda t: strip_ws(F.substring_index(t, "-", 1)))
-    first_head = F.get(F.filter(heads, lambda h: ~is_bank_name(h)), 0)
-    first_token = F.get(F.filter(tokens, lambda t: ~is_bank_name(t)), 0)
-    slashed = F.coalesce(nonblank(F.coalesce(first_head, F.lit(""))), first_token, F.lit(""))
-    unslashed = strip_ws(F.regexp_extract(tail, r"^([^-;]*)", 1))
-    cand = F.col("_cp_cand")
-    good = ((F.length(cand) > 0) & ~contains_any(F.lower(cand), CREDIT_BAD_WORDS)
-            & ~is_bank_name(cand) & cand.rlike("[A-Za-z]"))
-    name = F.col("_cp_name")
+    """Payer of a credit/debit statement narration; '' when it names none.
+
+    The payer stands after ``from``: between slashes beside the bank's name, or else up to a
+    dash or semicolon. Without one there, the longest name in the whole text counts.
+    """
+    text, rest, said, name = F.col("_text"), F.col("_rest"), F.col("_said"), F.col("_named")
+    fields = F.filter(F.transform(F.split(rest, "/"), lambda f: strip_ws(f)), lambda f: f != "")
+    before_dash = F.transform(F.filter(fields, lambda f: f.rlike("[A-Za-z]")),
+                              lambda f: strip_ws(F.substring_index(f, "-", 1)))
+    between_slashes = F.get(F.filter(F.concat(before_dash, fields), lambda f: (f != "") & _not_a_bank(f)), 0)
+    is_payer = said.rlike("[A-Za-z]") & ~holds_any(said, CREDIT_NOT_A_PAYER) & _not_a_bank(said)
     return staged(df, [
-        ("_cp_o", F.coalesce(F.col(src), F.lit(""))),
-        ("_cp_tail", F.when(o.rlike(r"(?i)from\s+"), F.regexp_extract(o, r"(?i)from\s+(.*)", 1))),
-        ("_cp_tokens", F.filter(F.transform(F.split(tail, "/"), lambda t: strip_ws(t)), lambda t: t != "")),
-        ("_cp_cand", F.regexp_replace(F.when(tail.contains("/"), slashed).otherwise(unslashed), r"\s{2,}", " ")),
-        ("_cp_name", strip_ws(F.when(tail.isNotNull() & good, cand).otherwise(_longest_capital_run(o)))),
-        ("_cp_name", F.when((F.length(name) > 0) & is_upper(name), title_case(name)).otherwise(name)),
-        (out, F.when(contains_any(F.lower(name), CREDIT_NAME_BAD), F.lit("")).otherwise(name)),
+        ("_text", F.coalesce(F.col(src), F.lit(""))),
+        ("_rest", first_payer(text, [Layout("from <text>")])),
+        ("_said", F.when(rest.contains("/"), between_slashes).otherwise(strip_ws(F.regexp_substr(rest, F.lit("^[^-;]+"))))),
+        ("_named", F.coalesce(F.when(is_payer, F.regexp_replace(said, r"\s+", " ")), longest_name(text), F.lit(""))),
+        (out, F.when(holds_any(name, CREDIT_NOT_IN_NAMES), "").otherwise(_tidy(name))),
     ], [out])
 
 
-DEPOSIT_MBANKING_WORDS = ["subscrip", "internet", "payment", "renewal", "installation", "wifi"]
-_NXG = r"(?i)NXG\s*:TRF(.+?)FRM\s+(.+)"
-_AT_REF = r"^AT\d+_TRF\|([A-Za-z0-9]+)"
+# ---------------------------------------------------------------- roster entries
+
+PASTED_LAYOUTS = [Layout(start + end) for start in ("Transfer from <name>", "INWARD TRANSFER~FROM <name>") for end in "#$"]
+# A capital and then 2 to 20 capitals or spaces, between word boundaries.
+CAPITALS = r"\b([A-Z][A-Z\s]{2,20})\b"
+# Words of narrations that are written in capitals too.
+ROSTER_EXCLUDED = ("transfer", "banking", "trf", "inward", "nip", "fcmb", "acb", "sky")
+# Words that make a cleaned roster entry a narration or a bank rather than a customer.
+ROSTER_INVALID = ("transfer", "banking", "trf from", "trf:", "nip frm", "app:", "paystack", "providus",
+                  "uba", "fcmb", "acb", "gtb", "access", "zenith", "first bank", "firstbank", "wema",
+                  "union", "sterling", "polaris", "kuda", "opay", "palmpay")
 
 
-def _mbanking(candidate: Column) -> Column:
-    desc = strip_ws(F.regexp_extract(candidate, _NXG, 1))
-    name_part = strip_ws(F.regexp_extract(candidate, _NXG, 2))
-    from_desc = strip_ws(extract(F.concat(desc, F.lit("FRM")), r"(?i)([A-Z][A-Za-z]+)FRM"))
-    nxg_name = F.when(candidate.rlike(_NXG), F.when(F.length(name_part) <= 2,
-                                                    F.coalesce(from_desc, F.lit("NextGen Transfer")))
-                      .otherwise(name_part)).otherwise(F.lit("NextGen Transfer"))
-    mobile = F.when(candidate.rlike(_AT_REF), F.concat(F.lit("Mobile Transfer "),
-                                                       F.regexp_extract(candidate, _AT_REF, 1))
-                    ).otherwise(F.lit("Mobile Banking Transfer"))
-    described = F.when(F.length(candidate) <= 30, title_case(candidate)).otherwise(
-        F.concat(F.lit("Mobile: "), candidate))
-    return (F.when(F.upper(candidate).startswith("NXG"), nxg_name)
-            .when(candidate.rlike(r"^AT\d+_TRF\|"), mobile)
-            .when(F.length(candidate) <= 2, F.lit("Mobile Banking Transfer"))
-            .when(contains_any(F.lower(candidate), DEPOSIT_MBANKING_WORDS), described)
-            .otherwise(candidate))
+def roster_candidates(col: str | Column) -> Column:
+    """Names pulled out of a roster cell; the cell itself when none is found."""
+    cell = strip_ws(col)
+    capitals = F.filter(F.regexp_extract_all(cell, F.lit(CAPITALS), 1), lambda n: ~holds_any(n, ROSTER_EXCLUDED))
+    names = F.filter(F.concat(all_parts(cell, PASTED_LAYOUTS), F.transform(capitals, lambda n: strip_ws(n))),
+                     lambda n: F.length(n) > 3)
+    return F.when(F.size(names) > 0, names).otherwise(F.array(cell))
 
 
-def add_deposit_payer(df: DataFrame, src: str, out: str = "payer") -> DataFrame:
-    """Payer of a deposit/withdrawal statement narration by twenty ordered rules, tidied;
-    ``Unknown Customer`` when no rule names one and '' for an empty narration."""
-    o = F.col("_dp_o")
-    g = lambda pattern: strip_ws(extract(o, pattern))
-    nip, trf, mb = F.col("_dp_nip"), F.col("_dp_trf"), F.col("_dp_mb")
-    app = r"(?i)TRF\s+From\s+App:[^/]+/(.+)"
-    qt = r"(?i)QTMOB.*?TSF\s+To\s+(\d+)"
-    desc = strip_ws(F.regexp_extract(o, _NXG, 1))
-    name_part = strip_ws(F.regexp_extract(o, _NXG, 2))
-    desc_words = F.filter(F.split(desc, r"\s+"),
-                          lambda w: (F.length(w) > 2) & F.substring(w, 1, 1).rlike(r"^\p{Lu}$"))
-    to_name = F.col("_dp_to")
-    capital_words = F.filter(F.split(o, r"\s+"),
-                             lambda w: (F.length(w) > 2) & F.substring(w, 1, 1).rlike(r"^\p{Lu}$"))
-    joined = F.array_join(capital_words, " ")
-    rules = [
-        F.when(F.lower(nip).contains("paystack"), F.lit("Paystack Payment")).when(~is_bank_name(nip), nip),
-        F.when(o.rlike(app), strip_ws(F.regexp_extract(o, app, 1))).otherwise(
-            F.when(~is_bank_name(trf) & ~F.lower(trf).contains("app:"), trf)),
-        g(r"(?i)CSH\s+DEPOSIT\s+BY:([^|]+)"),
-        g(r"(?i)/Chq\d+/(.+)"),
-        F.when(o.contains("Rsvl:") | o.contains("Rvsl:"), F.lit("Reversal Payments")),
-        g(r"(?i)FGSA(.+?)\s+for\s+"),
-        F.when(o.rlike(qt), F.concat(F.lit("QuickTeller Transfer ("), F.regexp_extract(o, qt, 1), F.lit(")"))),
-        g(r"(?i)TRANSFER\s+B/O:\s*(.+)"),
-        g(r"(?i)Transfer\s+from\s+([^;]+)"),
-        g(r"(?i)^(.+?)\|MOB:"),
-        g(r"(?i)CDB\s+(.+?)\s*/\s*\d+"),
-        F.when(o.rlike(r"(?i)Txn\s+Chrg\s+Rvsl:"), F.lit("Reversal Payments")),
-        F.when(mb.isNotNull(), _mbanking(mb)),
-        F.when(o.rlike(_NXG), F.when(F.length(name_part) <= 2,
-                                     F.when(F.size(desc_words) > 0, F.array_join(F.slice(desc_words, 1, 3), " "))
-                                     .otherwise(F.lit("NextGen Transfer"))).otherwise(name_part))
-        .when(o.rlike(r"(?i)NXG\s*:TRF"), F.lit("NextGen Transfer")),
-        g(r"(?i)FGSATRANSFER\s+TO\s+(.+)"),
-        g(r"(?i)COP\s+FRM\s+(.+)"),
-        g(r"(?i)\d+[A-Za-z]+\d+\s+NIP_FROM\s+(.+)"),
-        g(r"(?i)FGSA[A-Za-z]+\|(.+)"),
-        F.when(~contains_any(F.lower(to_name), ["transfer", "deposit", "reversal", "payment"]), to_name),
-        F.when(o.rlike(_AT_REF), F.concat(F.lit("Mobile Transfer "), F.regexp_extract(o, _AT_REF, 1)))
-        .when((F.length(o) < 30) & ~contains_any(F.lower(o), ["nip", "trf", "transfer", "deposit", "from"]),
-              F.when((F.size(capital_words) > 0) & (F.length(joined) > 3), joined)
-              .otherwise(F.concat(F.lit("Generic Payment ("), o, F.lit(")")))),
-    ]
-    steps = [("_dp_o", strip_ws(F.coalesce(F.col(src), F.lit("")))),
-             ("_dp_nip", g(r"(?i)NIP\s+FRM\s+([^-/]+)")),
-             ("_dp_trf", g(r"(?i)TRF\s+Fro?m\s+([^/]+)")),
-             ("_dp_mb", strip_ws(extract(o, r"(?i)Mbanking\s+Trf:.*?;;(.+)"))),
-             ("_dp_to", g(r"^([A-Z][A-Za-z\s]{2,}?)\s+[Tt][Oo]\s*$"))]
-    # Each rule is its own column; the first non-empty one wins.
-    steps += [(f"_dp_r{i}", nonblank(F.coalesce(strip_ws(r), F.lit("")))) for i, r in enumerate(rules)]
-    name = F.col("_dp_name")
-    steps += [
-        ("_dp_name", F.regexp_replace(F.coalesce(*[F.col(f"_dp_r{i}") for i in range(len(rules))],
-                                                 F.lit("Unknown Customer")), r"\s{2,}", " ")),
-        ("_dp_name", F.when(is_upper(name) & (F.length(name) > 3), title_case(name)).otherwise(name)),
-        (out, F.when(F.length(o) == 0, F.lit("")).otherwise(name)),
-    ]
-    return staged(df, steps, [out])
+def valid_roster_name(col: str | Column) -> Column:
+    """Whether a cleaned roster entry is a customer: two words or more, none of a narration."""
+    name = F.coalesce(_c(col), F.lit(""))
+    return name.rlike(r"\p{L}") & name.rlike(r"\S\s+\S") & ~holds_any(name, ROSTER_INVALID)
