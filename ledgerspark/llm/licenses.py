@@ -25,16 +25,23 @@ INDIRECT, OR CONSEQUENTIAL DAMAGES OR ANY DAMAGES WHATSOEVER RESULTING FROM LOSS
 AN ACTION OF CONTRACT, NEGLIGENCE OR OTHER TORTIOUS ACTION, ARISING OUT OF OR IN CONNECTION WITH THE USE OR
 PERFORMANCE OF THIS SOFTWARE."""),
 ]
-#: Spellings that mean the same, as patterns over lower-case text.
-SAME_SPELLING = [("licence", "license"), ("organisation", "organization"), ("non-?commercial", "nc"), (r"\bv(?:\.|ersion)? ?(?=[0-9])", "version ")]
+#: Spellings that mean the same, in lower case.
+SAME_SPELLING = [("licence", "license"), ("organisation", "organization"), ("non-commercial", "nc"), ("noncommercial", "nc")]
+#: Ways to write "version" before a number.
+_VERSION = r"\bv(?:\.|ersion)? ?(?=[0-9])"
+#: A gap between words, unless it is a single space already.
+_GAP = r" *[^\p{L}\p{N} \n][^\p{L}\p{N}\n]*|  +"
 
 
-def canonical(text: Column) -> Column:
-    """Lower case, no lines that start with a copyright mark, one spelling, words only."""
-    text = F.regexp_replace(F.lower(text), r"(?m)^\W*(?:copyright\b|\(c\)|©).*$", "")
-    for pattern, spelling in SAME_SPELLING:
-        text = F.regexp_replace(text, pattern, spelling)
-    return F.trim(F.regexp_replace(text, r"[^\p{L}\p{N}]+", " "))
+def canonical_lines(text: Column) -> Column:
+    """The lines of a text that hold words: lower case, one spelling, single spaces between
+    words, and no lines that start with a copyright mark."""
+    text = F.regexp_replace(F.lower(text), r"(?m)^[^\w\n]*(?:copyright\b|\(c\)|©).*$", "")
+    for other, spelling in SAME_SPELLING:
+        text = F.replace(text, F.lit(other), F.lit(spelling))
+    text = F.regexp_replace(F.regexp_replace(text, _VERSION, "version "), _GAP, " ")
+    lines = F.transform(F.split(text, "\n"), lambda line: F.trim(line))
+    return F.filter(lines, lambda line: line != "")
 
 
 def scan_licenses(documents: DataFrame, known: list[tuple[str, str]] = KNOWN) -> DataFrame:
@@ -43,12 +50,16 @@ def scan_licenses(documents: DataFrame, known: list[tuple[str, str]] = KNOWN) ->
     Returns (doc_id, license, whole_text), a row per document and licence; ``whole_text``
     says that the document is nothing but the licence. Empty and missing texts match none.
     """
+    def digest(words: Column) -> Column:
+        return F.sha2(words, 256)
+
     names = documents.sparkSession.createDataFrame(known, "license string, known string") \
-        .select("license", F.sha2(canonical(F.col("known")), 256).alias("digest")).distinct()
-    whole = F.array(F.struct(F.lit(True).alias("whole"), F.col("text").alias("part")))
-    lines = F.transform(F.split("text", "\n"), lambda t: F.struct(F.lit(False).alias("whole"), t.alias("part")))
-    parts = documents.where("text is not null").select("doc_id", F.explode_outer(F.concat(whole, lines)).alias("piece")) \
-        .select("doc_id", "piece.whole", F.sha2(canonical(F.col("piece.part")), 256).alias("digest"))
+        .select("license", digest(F.array_join(canonical_lines(F.col("known")), " ")).alias("digest")).distinct()
+    # Each text is made canonical once; its lines and the whole are digested from that.
+    texts = documents.where("text is not null").select("doc_id", canonical_lines(F.col("text")).alias("lines"))
+    whole = F.array(F.struct(F.lit(True).alias("whole"), digest(F.array_join("lines", " ")).alias("digest")))
+    lines = F.transform("lines", lambda line: F.struct(F.lit(False).alias("whole"), digest(line).alias("digest")))
+    parts = texts.select("doc_id", F.explode(F.concat(whole, lines)).alias("part")).select("doc_id", "part.*")
     return parts.join(F.broadcast(names), "digest").groupBy("doc_id", "license").agg(F.max("whole").alias("whole_text"))
 
 
