@@ -10,9 +10,13 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ..sources.statements import ACCEPTED_EXTENSIONS
-from ..sources.tables import LEDGER_COLUMNS, LEDGER_SCHEMA
+from ..functions.common import TOTAL
+from ..session import shared_dir
+from ..sources.statements import ACCEPTED_EXTENSIONS, flag_empty, header_rows, statement_sources
+from ..sources.tables import LEDGER_SCHEMA
+from ..sources.uploads import csv_upload_rows
 from . import statements as ops
+from .store import LedgerTable
 
 _TEXT = ["description", "reference", "customer_email", "customer_bank", "channel", "card_type",
          "gateway_response"]
@@ -46,8 +50,52 @@ def normalise_statements(raw: DataFrame) -> DataFrame:
     return out.select([F.col(f.name).cast(f.dataType).alias(f.name) for f in LEDGER_SCHEMA.fields])
 
 
-def ingest_statements(raw: DataFrame, ledger: DataFrame) -> DataFrame:
-    """New ledger rows from the arriving files whose names the ledger does not hold yet."""
-    loaded = ledger.where(F.col("file_source").isNotNull()).select("file_source").distinct()
+def ingest_statements(raw: DataFrame, table: LedgerTable) -> DataFrame:
+    """Append the payments of files that the ledger does not hold yet; returns the new rows.
+
+    A second run over the same files adds and returns nothing.
+    """
+    loaded = table.loaded_files().where(F.col("file_source").isNotNull())
     fresh = accepted_rows(raw).join(loaded, "file_source", "left_anti")
-    return normalise_statements(fresh).select(*LEDGER_COLUMNS)
+    shared_dir(raw.sparkSession)
+    rows = normalise_statements(fresh).checkpoint()
+    table.append(rows)
+    return rows
+
+
+def load_uploads(uploads: DataFrame, table: LedgerTable) -> DataFrame:
+    """Append the payments of uploaded CSV statements; returns what became of each upload.
+
+    Of uploads with the same name the first that yields payments is loaded, unless the
+    ledger holds a file of that name already. Columns: upload_id, file_name, outcome
+    (refused, left, empty, already_loaded or loaded), source, rows_added, amount_added.
+    """
+    # Names repeat, so each upload is read as a file of its own, named by its id as well.
+    own_name = F.concat_ws("/", F.col("upload_id").cast("string"), "file_name")
+    extension = F.lower(F.substring_index("file_name", ".", -1))
+    known = F.col("file_name").contains(".") & extension.isin(ACCEPTED_EXTENSIONS)
+    files = uploads.select("upload_id", "file_name", "received_at", own_name.alias("file_source"),
+                           known.alias("known"), (known & (extension == "csv")).alias("is_csv"))
+    shared_dir(uploads.sparkSession)
+    raw = csv_upload_rows(uploads).join(files.select("upload_id", "file_source", "received_at"), "upload_id").select(
+        "file_source", F.lit(0).alias("sheet_index"), F.lit(None).cast("string").alias("sheet_name"),
+        "row_no", "cells", "received_at").checkpoint()
+    payments = normalise_statements(raw).checkpoint()
+    sources = statement_sources(files.where("is_csv"), header_rows(flag_empty(raw)))
+    found = payments.groupBy("file_source").agg(F.count("*").alias("rows"), F.sum("amount").alias("total"))
+    judged = files.join(sources, "file_source", "left").join(found, "file_source", "left")
+    held = table.loaded_files().where(F.col("file_source").isNotNull()).select(F.col("file_source").alias("file_name"))
+    first = judged.where("rows > 0").join(held, "file_name", "left_anti").groupBy("file_name") \
+        .agg(F.min(F.struct("received_at", "upload_id"))["upload_id"].alias("upload_id")) \
+        .select("upload_id", F.lit(True).alias("loads"))
+    outcome = (F.when(~F.col("known"), "refused").when(~F.col("is_csv"), "left").when(F.col("rows").isNull(), "empty")
+               .when(F.col("loads").isNull(), "already_loaded").otherwise("loaded"))
+    # The decision is written before the ledger changes, so the report does not see the new rows.
+    decided = judged.join(first, "upload_id", "left").withColumn("outcome", outcome).checkpoint()
+    loads = decided.where("outcome = 'loaded'")
+    table.append(payments.join(loads.select("file_source", "file_name"), "file_source")
+                 .drop("file_source").withColumnRenamed("file_name", "file_source"))
+    added = F.col("outcome") == "loaded"
+    return decided.select("upload_id", "file_name", "outcome", "source",
+                          F.when(added, F.col("rows")).otherwise(0).cast("long").alias("rows_added"),
+                          F.when(added, F.col("total")).otherwise(0).cast(TOTAL).alias("amount_added"))

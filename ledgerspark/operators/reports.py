@@ -144,11 +144,14 @@ def revenue_by_channel(tx: DataFrame) -> DataFrame:
             .groupBy("channel").agg(total("amount").alias("revenue"), F.count(F.lit(1)).alias("payments")))
 
 
+def revenue_by_customer_bank(tx: DataFrame) -> DataFrame:
+    return (tx.where(F.col("customer_bank").isNotNull() & (F.col("customer_bank") != ""))
+            .groupBy("customer_bank")
+            .agg(total("amount").alias("revenue"), F.count(F.lit(1)).alias("payments")))
+
+
 def top_payer_banks(tx: DataFrame, k: int = 10) -> DataFrame:
-    per = (tx.where(F.col("customer_bank").isNotNull() & (F.col("customer_bank") != ""))
-           .groupBy("customer_bank")
-           .agg(total("amount").alias("revenue"), F.count(F.lit(1)).alias("payments")))
-    return _rank_top(per, k, [F.desc("revenue"), F.asc("customer_bank")]).select(
+    return _rank_top(revenue_by_customer_bank(tx), k, [F.desc("revenue"), F.asc("customer_bank")]).select(
         "rank", "customer_bank", "revenue", "payments")
 
 

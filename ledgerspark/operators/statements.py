@@ -263,7 +263,7 @@ def deposit_statement_payments(raw: DataFrame, st: Statements | None = None) ->
         F.lit(FCMB).alias("bank"), F.col("_payer_bank").alias("customer_bank"),
         text.narration_channel("details", F.lit(FCMB)).alias("channel"),
         F.lit("").alias("card_type"), F.lit("success").alias("status"),
-        F.substring("details", 1, 200).alias("gateway_response"), F.col("details").alias("description"))
+        F.col("details").alias("gateway_response"), F.col("details").alias("description"))
 
 
 def generic_statement_payments(raw: DataFrame, st: Statements | None = None) -> DataFrame:

@@ -4,8 +4,9 @@ A statement file is the unit of loading and deletion, so each has its own partit
 by ``file_key``; ``file_source`` itself is stored as it is, empty and missing names too.
 Appending a batch writes whole partitions, which replaces what a stopped run left behind;
 deleting a file drops its partition, and clearing truncates the table. Rewrites that
-keep part of a partition (removing duplicate copies) stage the kept rows through a
-checkpoint in the shared folder and overwrite only the partitions they touch.
+keep part of a partition (removing duplicate copies) first write the kept rows to the
+shared folder and note that folder on the table, so a stopped rewrite is carried out to
+its end when the table is next opened.
 """
 
 from __future__ import annotations
@@ -17,10 +18,12 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from ..functions.common import TOTAL, known_name
-from ..session import shared_dir
+from ..session import output_dir, shared_dir
 from ..sources.tables import LEDGER_COLUMNS, LEDGER_SCHEMA
+from .exports import write_csv
 
-
+#: Table property that names the folder of a rewrite which is staged but not finished.
+PENDING_REWRITE = "ledger.pending-rewrite"
 
 
 def file_key(name: Column | str) -> Column:
@@ -34,7 +37,7 @@ def _quote(value: str) -> str:
 
 
 class LedgerTable:
-    """A managed ledger table in the session catalog, created on first use."""
+    """A managed ledger table in the session catalog; ``create`` opens it, new or not."""
 
     def __init__(self, spark: SparkSession, name: str):
         self.spark = spark
@@ -44,6 +47,7 @@ class LedgerTable:
         cols = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in LEDGER_SCHEMA.fields)
         self.spark.sql(f"CREATE TABLE IF NOT EXISTS {self.name} ({cols}, file_key string) "
                        "USING parquet PARTITIONED BY (file_key)")
+        self.finish_rewrite()
         return self
 
     def read(self) -> DataFrame:
@@ -107,26 +111,34 @@ class LedgerTable:
         self.spark.sql(f"TRUNCATE TABLE {self.name}")
         return self.spark.createDataFrame([(n,)], "rows_deleted bigint")
 
-    def remove_ids(self, ids: DataFrame) -> None:
-        """Rewrite only the partitions that hold the given ids, without those rows."""
+    def remove_rows(self, rows: DataFrame) -> None:
+        """Remove the rows with these (id, file_source); only their files are rewritten."""
+        spark = self.spark
+        doomed = rows.select(F.col("id").alias("_id"), file_key("file_source").alias("file_key")).distinct()
+        current = spark.table(self.name)
+        same = (current["id"] == doomed["_id"]) & (current["file_key"] == doomed["file_key"])
+        touched = current.join(doomed, same, "left_semi").select("file_key").distinct()
+        kept = current.join(touched, "file_key", "left_semi").join(doomed, same, "left_anti")
+        staged = output_dir(spark, "ledger-rewrite")
+        touched.write.parquet(f"{staged}/touched")
+        kept.select(*LEDGER_COLUMNS).write.parquet(f"{staged}/kept")
+        spark.sql(f"ALTER TABLE {self.name} SET TBLPROPERTIES ('{PENDING_REWRITE}' = {_quote(staged)})")
+        self.finish_rewrite()
+
+    def finish_rewrite(self) -> None:
+        """Put staged rows in place of their files' partitions; without a staged rewrite, do nothing."""
         spark = self.spark
-        current = self.spark.table(self.name)
-        doomed = ids.select(F.col("id").alias("_id")).distinct()
-        touched = current.join(doomed, current["id"] == doomed["_id"], "left_semi").select("file_source").distinct()
-        partitions = current.join(touched, current["file_source"].eqNullSafe(touched["file_source"]), "left_semi")
-        kept = partitions.join(doomed, partitions["id"] == doomed["_id"], "left_anti")
-        # Cut the lineage to the table before overwriting it: the kept rows are written to
-        # the checkpoint folder first, then the touched partitions are replaced.
-        shared_dir(spark)
-        kept = kept.select(*LEDGER_COLUMNS).checkpoint(eager=True)
-        emptied = [r[0] for r in touched.join(kept.select("file_source").distinct(),
-                                             touched["file_source"].eqNullSafe(kept["file_source"]), "left_anti")
-                   .collect()]
+        staged = {r["key"]: r["value"] for r in spark.sql(f"SHOW TBLPROPERTIES {self.name}").collect()}.get(PENDING_REWRITE)
+        if staged is None:
+            return
+        kept = spark.read.schema(LEDGER_SCHEMA).parquet(f"{staged}/kept")
         self._replace_files(kept)
-        # A partition left with no row is not rewritten by the overwrite: drop it.
-        specs = [f"PARTITION (file_key = {_quote('none' if f is None else 'file=' + f)})" for f in emptied]
-        if specs:
-            spark.sql(f"ALTER TABLE {self.name} DROP IF EXISTS " + ", ".join(specs))
+        # An overwrite leaves partitions alone for which it has no row: drop those.
+        emptied = spark.read.schema("file_key string").parquet(f"{staged}/touched") \
+            .join(kept.select(file_key("file_source").alias("file_key")), "file_key", "left_anti")
+        for row in emptied.toLocalIterator():
+            spark.sql(f"ALTER TABLE {self.name} DROP IF EXISTS PARTITION (file_key = {_quote(row['file_key'])})")
+        spark.sql(f"ALTER TABLE {self.name} UNSET TBLPROPERTIES ('{PENDING_REWRITE}')")
 
 
 def fresh_table(spark: SparkSession, root: str, label: str) -> LedgerTable:
@@ -179,23 +191,14 @@ def report_summaries(tx: DataFrame) -> DataFrame:
 
 def export_report_tables(tx: DataFrame, out_dir: str) -> DataFrame:
     """Write the transactions, customer and channel datasets (CSV with headings)."""
-    report_transactions(tx).write.mode("error").option("header", True).csv(f"{out_dir}/transactions")
+    write_csv(report_transactions(tx), f"{out_dir}/transactions")
     summaries = report_summaries(tx)
     for table in ("customer", "channel"):
-        (summaries.where(F.col("table") == table).select("name", "payments", "total")
-         .write.mode("error").option("header", True).csv(f"{out_dir}/{table}_summary"))
+        write_csv(summaries.where(F.col("table") == table).select("name", "payments", "total"),
+                  f"{out_dir}/{table}_summary")
     return summaries
 
 
-def export_per_customer(lines: DataFrame, out_dir: str, order: list[str]) -> None:
-    """One output folder per customer with that customer's lines in order.
-
-    Only for a bounded set of customers (a top-k or a workbook's customers).
-    """
-    (lines.repartition("customer_name").sortWithinPartitions("customer_name", *order)
-     .write.mode("error").partitionBy("customer_name").option("header", True).csv(out_dir))
-
-
 # ---------------------------------------------------------------- saved analyses
 
 def save_analysis(df: DataFrame, root: str, run_id: str) -> str:

@@ -9,7 +9,7 @@ import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 
-from ..operators import billing, store
+from ..operators import billing, exports, store
 from ..session import output_dir
 from ..sources.tables import read_ledger, read_table
 
@@ -61,10 +61,11 @@ def mrc_ledger_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def mrc_ledger_reconciliation(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Also exports each workbook customer's matched ledger payments, one folder per customer."""
+    """Also exports the matched ledger payments, one folder per workbook and customer."""
     charges = _charges(spark, tables_dir)
-    lines = billing.mrc_ledger_lines(charges, read_ledger(spark, tables_dir))
-    store.export_per_customer(lines, output_dir(spark, "mrc_ledger_reconciliation"), ["file_source", "date", "id"])
+    out = output_dir(spark, "mrc_ledger_reconciliation")
+    lines = billing.mrc_ledger_lines(charges, read_ledger(spark, tables_dir)).checkpoint()
+    exports.export_sheets(lines, out, ["file_source", "customer_name"], ["date", "id"])
     return billing.mrc_ledger_reconciliation(billing.mrc_workbook_analysis(charges), lines)
 
 
@@ -135,7 +136,8 @@ def roster_reconciliation(spark: SparkSession, tables_dir: str) -> DataFrame:
     id and returns it as read back by that id."""
     names, matches = _matches(spark, tables_dir)
     out = output_dir(spark, "roster_reconciliation")
-    store.export_per_customer(matches, f"{out}/deposits", ["file_source", "row_no"])
+    matches = matches.checkpoint()
+    exports.export_sheets(matches, f"{out}/deposits", ["file_source", "customer_name"], ["row_no"])
     result = billing.roster_reconciliation(names, matches)
     run_id = uuid.uuid4().hex
     store.save_analysis(result, f"{out}/saved", run_id)

@@ -168,6 +168,16 @@ WHERE channel IS NOT NULL AND channel <> '' GROUP BY channel
 """
 
 
+def revenue_by_customer_bank(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return reports.revenue_by_customer_bank(read_ledger(spark, tables_dir))
+
+
+REVENUE_BY_CUSTOMER_BANK_SQL = """
+SELECT customer_bank, sum(amount)::DECIMAL(38,2) AS revenue, count(*)::BIGINT AS payments
+FROM payments WHERE customer_bank <> '' GROUP BY customer_bank
+"""
+
+
 def top_payer_banks(spark: SparkSession, tables_dir: str) -> DataFrame:
     return reports.top_payer_banks(_tx(spark, tables_dir))
 

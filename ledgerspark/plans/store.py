@@ -9,9 +9,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ..operators import ingest, store
+from ..operators import exports, ingest, store
 from ..operators.trends import customer_month_matrix, top_customer_statements
 from ..session import output_dir
+from ..sources import uploads
 from ..sources.tables import read_ledger, read_table
 
 
@@ -62,7 +63,7 @@ CLEAR_LEDGER_SQL = "SELECT count(*)::BIGINT AS rows_deleted FROM payments"
 def dedupe_ledger(spark: SparkSession, tables_dir: str) -> DataFrame:
     removed = store.dedupe_ledger(read_ledger(spark, tables_dir))
     table = _loaded_table(spark, tables_dir, "dedupe_ledger")
-    table.remove_ids(removed)
+    table.remove_rows(removed)
     return removed
 
 
@@ -95,8 +96,8 @@ def monthly_customer_report(spark: SparkSession, tables_dir: str) -> DataFrame:
     tx = read_ledger(spark, tables_dir)
     out = output_dir(spark, "monthly_customer_report")
     customer_month_matrix(tx).write.mode("error").parquet(f"{out}/customer_month_matrix")
-    statements = top_customer_statements(tx)
-    store.export_per_customer(statements, f"{out}/statements", ["line"])
+    statements = top_customer_statements(tx).checkpoint()
+    exports.export_sheets(statements, f"{out}/statements", ["customer_name"], ["line"])
     return (statements.where(~F.col("is_total")).groupBy("customer_name")
             .agg(F.count(F.lit(1)).alias("payments"), F.sum("amount").cast("decimal(38,2)").alias("total")))
 
@@ -108,6 +109,30 @@ SELECT customer_name, payments, total FROM top
 """
 
 
+def ledger_export(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Writes the whole ledger as CSV, newest first."""
+    return exports.export_ledger(read_ledger(spark, tables_dir), output_dir(spark, "ledger_export"))
+
+
+def customer_export(spark: SparkSession, tables_dir: str, identifier: str | None = None) -> DataFrame:
+    """Writes every customer's payments as CSV, or those of one name or e-mail."""
+    return exports.export_customers(read_ledger(spark, tables_dir), output_dir(spark, "customer_export"), identifier)
+
+
 def ingest_statements(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """New ledger rows from statement files not yet loaded into ``payments``."""
-    return ingest.ingest_statements(read_table(spark, tables_dir, "statement_rows"), read_ledger(spark, tables_dir))
+    """Appends statement files that the ledger of stored payments lacks; returns the new rows."""
+    table = _loaded_table(spark, tables_dir, "ingest_statements")
+    return ingest.ingest_statements(read_table(spark, tables_dir, "statement_rows"), table)
+
+
+def csv_upload_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Raw rows of uploaded CSV files; the uploads refused for their format are written beside."""
+    files = read_table(spark, tables_dir, "uploads")
+    exports.write_csv(uploads.refused_uploads(files), f"{output_dir(spark, 'csv_upload_rows')}/refused")
+    return uploads.csv_upload_rows(files)
+
+
+def load_uploads(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Appends uploaded CSV statements to the ledger of stored payments."""
+    table = _loaded_table(spark, tables_dir, "load_uploads")
+    return ingest.load_uploads(read_table(spark, tables_dir, "uploads"), table)

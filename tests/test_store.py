@@ -64,5 +64,5 @@ def test_dedupe_rewrites_without_copies(spark):
     assert got == [(3, "c.csv", 2), (5, None, 4)]
     table = _table(spark)
     table.append(tx)
-    table.remove_ids(removed)
+    table.remove_rows(removed)
     assert sorted(r.id for r in table.read().collect()) == [1, 2, 4, 6]
