@@ -87,13 +87,14 @@ class LedgerTable:
 
     def _replace_files(self, rows: DataFrame) -> None:
         """Write the partitions of the files in ``rows``, in place of what they held."""
-        mode_key = "spark.sql.sources.partitionOverwriteMode"
-        previous = self.spark.conf.get(mode_key, "static")
-        self.spark.conf.set(mode_key, "dynamic")
+        # A stream's batches belong to a session of their own, whose setting is the one that counts.
+        conf, mode_key = rows.sparkSession.conf, "spark.sql.sources.partitionOverwriteMode"
+        previous = conf.get(mode_key, "static")
+        conf.set(mode_key, "dynamic")
         try:
             rows.select(*LEDGER_COLUMNS, file_key("file_source")).write.mode("overwrite").insertInto(self.name)
         finally:
-            self.spark.conf.set(mode_key, previous)
+            conf.set(mode_key, previous)
 
     def delete_file(self, file_source: str | None) -> DataFrame:
         """Remove one file's rows by dropping its partition; report the rows removed."""
