@@ -8,7 +8,7 @@ from collections.abc import Iterator
 import numpy as np
 import pyarrow as pa
 from pyspark import cloudpickle
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerspark.llm import words
@@ -24,11 +24,13 @@ MIN_SIMILARITY = 75
 SKETCH_WORDS = 80
 #: Shingles that fall into one sketch word in the largest sets of a size band.
 SHINGLES_PER_WORD = 6
-#: Sketch words that two sets must have in common to be compared.
+#: Sketch words that a document must share with a hub to be compared with it early. The
+#: search of the rest goes by any shared word, so no link depends on this number.
 MIN_COMMON = 4
-#: Hubs of a group of equal sketch words in the first and in the second search. The second
-#: compares only documents that the first has not yet put together.
-HUBS = (4, 16)
+#: Hubs of a group of equal sketch words in the first search.
+HUBS = 4
+#: Members of a group that one cell of the last search holds on either side.
+BLOCK = 2_000
 
 
 def parity_sketch(shingles: np.ndarray, band: int) -> np.ndarray:
@@ -83,38 +85,66 @@ def _shingle_sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]
 
 
 def sketch_groups(sketches: DataFrame) -> DataFrame:
-    """Who agrees on which sketch word: (key, doc_id, weight), from a table (doc_id, sketch).
+    """Who agrees on which sketch word: (key, doc_id, n_shingles, weight), from a table
+    (doc_id, n_shingles, sketch).
 
     The weight is high for a document whose sketch words are common, like the original of
     many edited copies. Sketch words of a single document are left out.
     """
-    keys = sketches.select("doc_id", F.explode("sketch").alias("key"))
+    keys = sketches.select("doc_id", "n_shingles", F.explode("sketch").alias("key"))
     common = keys.groupBy("key").agg(F.count("*").alias("members")).where("members > 1")
     shared = staged(keys.join(common, "key"), "common-words")
-    return staged(shared.select("key", "doc_id").join(
+    return staged(shared.select("key", "doc_id", "n_shingles").join(
         shared.groupBy("doc_id").agg(F.sum("members").alias("weight")), "doc_id"), "sketch-groups")
 
 
-def candidate_pairs(shared: DataFrame, found: DataFrame | None, hubs: int) -> DataFrame:
-    """Pairs (a, b) of documents worth comparing.
+def hub_pairs(shared: DataFrame) -> DataFrame:
+    """Pairs (a, b) of documents that are likely to link, few for each document.
 
     The members of a group are not paired with each other but with the group's hubs, the
-    member of the greatest weight in each of ``hubs`` parts of the group. Documents that
-    already are in one component of ``found`` need no comparison.
+    member of the greatest weight in each of ``HUBS`` parts of the group. That joins most
+    large groups of copies, which then need no comparison of all their pairs.
     """
-    if found is None:
-        shared = shared.withColumn("component", F.col("doc_id"))
-    else:
-        shared = shared.join(found.withColumnRenamed("node", "doc_id"), "doc_id", "left") \
-            .withColumn("component", F.coalesce("component", "doc_id"))
-    best = shared.groupBy("key", F.pmod(F.xxhash64("doc_id"), F.lit(hubs)).alias("part")) \
-        .agg(F.max(F.struct("weight", "doc_id", "component")).alias("best")) \
-        .select("key", F.col("best.doc_id").alias("hub"), F.col("best.component").alias("of_hub"))
-    return (shared.join(best, "key").where("component <> of_hub")
+    best = shared.groupBy("key", F.pmod(F.xxhash64("doc_id"), F.lit(HUBS)).alias("part")) \
+        .agg(F.max(F.struct("weight", "doc_id"))["doc_id"].alias("hub")).select("key", "hub")
+    return (shared.join(best, "key").where("doc_id <> hub")
             .groupBy(F.least("doc_id", "hub").alias("a"), F.greatest("doc_id", "hub").alias("b"))
             .agg(F.count_distinct("key").alias("common")).where(F.col("common") >= MIN_COMMON).select("a", "b"))
 
 
+def remaining_pairs(shared: DataFrame, found: DataFrame) -> DataFrame:
+    """All pairs (a, b) of documents that share a sketch word but no component of ``found``.
+
+    In each group, the members outside its largest component are paired with all others, so
+    a group that is one component by now costs nothing. Both sides are cut into parts, and
+    each cell of two parts is a task's work of its own, however large the group is. Pairs
+    whose sizes alone keep them below the similarity are left out.
+    """
+    members = shared.drop("weight").join(found.withColumnRenamed("node", "doc_id"), "doc_id", "left") \
+        .withColumn("component", F.coalesce("component", "doc_id"))
+    groups = members.groupBy("key", "component").agg(F.count("*").alias("members")) \
+        .groupBy("key").agg(F.max(F.struct("members", "component")).alias("main"), F.sum("members").alias("members")) \
+        .where("members > main.members") \
+        .select("key", F.col("main.component").alias("main"),
+                F.ceil(F.col("members") / BLOCK).cast("int").alias("parts"),
+                F.ceil((F.col("members") - F.col("main.members")) / BLOCK).cast("int").alias("outer_parts"))
+    members = staged(members.join(groups, "key").withColumn("outer", F.col("component") != F.col("main")), "unjoined-groups")
+
+    def part(count: str) -> Column:
+        return F.pmod(F.xxhash64("doc_id"), F.col(count)).cast("int")
+
+    def each(count: str) -> Column:
+        return F.explode(F.sequence(F.lit(0), F.col(count) - 1))
+
+    outer = members.where("outer").select("key", part("outer_parts").alias("x"), each("parts").alias("y"),
+                                          F.col("doc_id").alias("a"), F.col("component").alias("of_a"), F.col("n_shingles").alias("n_a"))
+    every = members.select("key", each("outer_parts").alias("x"), part("parts").alias("y"),
+                           F.col("doc_id").alias("b"), F.col("component").alias("of_b"), F.col("n_shingles").alias("n_b"), "outer")
+    return (outer.join(every, ["key", "x", "y"]).where("of_a <> of_b and (a < b or not outer)")
+            .where(100 * F.least("n_a", "n_b") >= MIN_SIMILARITY * F.greatest("n_a", "n_b"))
+            .select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct())
+
+
 def similar_pairs(docs: DataFrame, pairs: DataFrame) -> DataFrame:
     """Those of the pairs whose whole shingle sets reach the similarity."""
     pairs = staged(pairs, "pairs")
@@ -145,11 +175,10 @@ def near_duplicate_groups(documents: DataFrame, id_column: str = "doc_id", text_
     classes = staged(sets.where("n_shingles > 0").groupBy("low", "high", "n_shingles")
                      .agg(F.min("doc_id").alias("first")), "equal-sets")
     firsts = sets.where("n_shingles > 2").join(classes.select(F.col("first").alias("doc_id")).distinct(), "doc_id", "left_semi")
-    shared, links, groups = sketch_groups(firsts.select("doc_id", "sketch")), None, None
-    for hubs in HUBS:
-        more = similar_pairs(docs, candidate_pairs(shared, groups, hubs))
-        links = staged(more if links is None else links.union(more), "similar-pairs")
-        groups = connected_components(links)
+    shared = sketch_groups(firsts.select("doc_id", "n_shingles", "sketch"))
+    links = staged(similar_pairs(docs, hub_pairs(shared)), "hub-links")
+    rest = similar_pairs(docs, remaining_pairs(shared, connected_components(links)))
+    groups = connected_components(links.union(rest))
     named = classes.join(groups.withColumnRenamed("node", "first"), "first", "left") \
         .select("low", "high", "n_shingles", F.coalesce("component", "first").alias("component"))
     return sets.drop("sketch").join(named, ["low", "high", "n_shingles"], "left") \

@@ -53,6 +53,16 @@ def test_equals_comparison_of_all_pairs(spark):
     assert got == all_pairs(rows)
 
 
+def test_links_inside_a_large_group_below_the_threshold(spark):
+    """Invented texts on one template: all pairs just miss the threshold but for each two that share a little more."""
+    template = " ".join(f"t{i}" for i in range(84))
+    rows = [(k, f"{template} p{k // 2} q{k // 2} " + " ".join(f"u{k}x{i}" for i in range(13))) for k in range(120)]
+    want = all_pairs(rows)
+    assert {key: group for key, (_, group) in want.items()} == {k: k - k % 2 for k in range(120)}
+    docs = spark.createDataFrame([(k, t, "", "") for k, t in rows], SCHEMA)
+    assert {r.doc_id: (r.n_shingles, r.component_id) for r in near_duplicate_groups(docs).collect()} == want
+
+
 @pytest.mark.parametrize("scale", ["sf001", "odd"])
 def test_equals_comparison_over_tables(spark, request, scale):
     folder = request.getfixturevalue(scale)
