@@ -2,13 +2,38 @@
 
 from __future__ import annotations
 
+from pathlib import Path
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerspark.sources.tables import read_table
 
+#: Headings and lines that come before the short licences, or don't.
+_HEADINGS = {
+    "MIT": ["MIT License", "The MIT License", "The MIT License (MIT)"],
+    "BSD-2-Clause": ["BSD 2-Clause License", "All rights reserved.", "BSD 2-Clause License\nAll rights reserved."],
+    "BSD-3-Clause": ["BSD 3-Clause License", "All rights reserved.", "BSD 3-Clause License\nAll rights reserved."],
+}
+_END = "END OF TERMS AND CONDITIONS"
+
+
+def full_texts() -> list[tuple[str, str]]:
+    """The whole texts in ``license_texts``, as (license, text), in their usual forms: with and
+    without a heading, an "all rights reserved" and the advice that follows the terms."""
+    found = []
+    for path in sorted((Path(__file__).parent / "license_texts").glob("*.txt")):
+        name, text = path.stem, path.read_text(encoding="utf-8")
+        found += [(name, text), *[(name, f"{heading}\n{text}") for heading in _HEADINGS.get(name, [])]]
+        if _END in text:
+            terms = text[:text.index(_END)]
+            found += [(name, terms), (name, terms + _END)]
+    return found
+
+
 #: Known texts by licence, full texts and the usual one-line notices.
 KNOWN = [
+    *full_texts(),
     ("Apache-2.0", "Licensed under the Apache License, Version 2.0."),
     ("CC-BY-4.0", "Licensed under CC BY 4.0."),
     ("CC-BY-SA-4.0", "Licensed under CC BY-SA 4.0."),
@@ -29,14 +54,17 @@ PERFORMANCE OF THIS SOFTWARE."""),
 SAME_SPELLING = [("licence", "license"), ("organisation", "organization"), ("non-commercial", "nc"), ("noncommercial", "nc")]
 #: Ways to write "version" before a number.
 _VERSION = r"\bv(?:\.|ersion)? ?(?=[0-9])"
+#: Lines that name the owner. A line inside a licence may start with "copyright" or "(c)" too.
+_OWNER = (r"(?m)^[^\w\n]*(?:copyright\b(?! *(?:notice|holder|owner|law|licen[sc]e|interest|statement|permission|treaty"
+          r"|doctrine|disclaimer|(?:and|or|on|if|of|are|resulting)\b))|\(c\)(?=.*[0-9]{4})|©).*$")
 #: A gap between words, unless it is a single space already.
 _GAP = r" *[^\p{L}\p{N} \n][^\p{L}\p{N}\n]*|  +"
 
 
 def canonical_lines(text: Column) -> Column:
     """The lines of a text that hold words: lower case, one spelling, single spaces between
-    words, and no lines that start with a copyright mark."""
-    text = F.regexp_replace(F.lower(text), r"(?m)^[^\w\n]*(?:copyright\b|\(c\)|©).*$", "")
+    words, and no lines that name the copyright's owner."""
+    text = F.regexp_replace(F.lower(text), _OWNER, "")
     for other, spelling in SAME_SPELLING:
         text = F.replace(text, F.lit(other), F.lit(spelling))
     text = F.regexp_replace(F.regexp_replace(text, _VERSION, "version "), _GAP, " ")

@@ -3,10 +3,13 @@
 from __future__ import annotations
 
 import hashlib
+import textwrap
+from pathlib import Path
 
 import numpy as np
 from pyspark.sql import functions as F
 
+from ledgerspark.llm import licenses
 from ledgerspark.llm.chat import conversation_digests
 from ledgerspark.llm.licenses import KNOWN, scan_licenses
 from ledgerspark.llm.sharding import communication_matrix, shuffle_into_shards
@@ -50,6 +53,18 @@ def test_licenses(spark):
     assert {tuple(r) for r in scan_licenses(docs).collect()} == {(1, "ISC", True), (2, "MIT", False)}
 
 
+def test_whole_license_texts(spark):
+    folder = Path(licenses.__file__).parent / "license_texts"
+    texts = {path.stem: path.read_text() for path in folder.glob("*.txt")}
+    assert {"MIT", "BSD-2-Clause", "BSD-3-Clause", "Apache-2.0", "GPL-2.0", "GPL-3.0", "LGPL-2.1", "LGPL-3.0", "MPL-2.0"} <= set(texts)
+    # The owner is made up; short lines break the text at other words than the known one.
+    rows = [(name, "Copyright (c) 2020 Someone\n\n" + text) for name, text in texts.items()]
+    rows += [(name, "\n".join(textwrap.wrap(texts[name], 30))) for name in ("MIT", "BSD-2-Clause", "BSD-3-Clause")]
+    docs = spark.createDataFrame([(i, text) for i, (_, text) in enumerate(rows)], "doc_id long, text string")
+    got = {(r.doc_id, r.license) for r in scan_licenses(docs).where("whole_text").collect()}
+    assert got == {(i, name) for i, (name, _) in enumerate(rows)}
+
+
 def test_vector_search_finds_neighbours(spark):
     random = np.random.default_rng(4)
     centres = random.normal(size=(12, 16))
