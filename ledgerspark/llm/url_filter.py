@@ -10,6 +10,15 @@ from ledgerspark.sources.tables import read_table
 
 #: (host, path, verdict): holds for the host and its subdomains, and paths that start so.
 RULES = [("net", "/", "block"), ("example.net", "/en/", "allow"), ("example.com", "/de/", "block"), ("org", "/fr/", "allow")]
+#: Suffixes of two labels under which sites are registered.
+LONG_SUFFIXES = [f"{kind}.{country}" for country, kinds in {
+    "uk": "ac co gov ltd me net org plc sch", "au": "com edu gov id net org", "nz": "ac co govt net org school",
+    "za": "ac co gov net org", "jp": "ac co go ne or", "kr": "ac co go ne or", "in": "ac co gov net org", "il": "ac co gov org",
+    "br": "com edu gov net org", "ar": "com edu gob net org", "mx": "com edu gob net org", "co": "com edu gov net org",
+    "pe": "com edu gob net org", "cn": "com edu gov net org", "tw": "com edu gov net org", "hk": "com edu gov net org",
+    "sg": "com edu gov net org", "my": "com edu gov net org", "tr": "com edu gov net org", "ng": "com edu gov net org",
+    "ke": "ac co go ne or", "id": "ac co go or web", "th": "ac co go in or", "ua": "com edu gov net org",
+}.items() for kind in kinds.split()]
 #: A host is blocked when its share of bad pages is above this, surely enough.
 MAX_BAD_SHARE = 0.5
 #: Standard deviations below the mean of the posterior that count as surely enough.
@@ -56,10 +65,15 @@ def host_reputation(pages: DataFrame, outcomes: DataFrame) -> DataFrame:
     above. ``at_least`` is the lower bound of the share, so little-known hosts pass.
     """
     labels = F.split("host", r"\.")
+
+    def last(count: Column) -> Column:
+        count = F.least(F.size(labels), count)
+        return F.array_join(F.slice(labels, -count, count), ".")
+
+    long = last(F.lit(2)).isin(LONG_SUFFIXES).cast("int")
     hosts = staged(pages.join(outcomes, "page_id", "left").groupBy("host")
                    .agg(F.count("bad").alias("seen"), F.coalesce(F.sum("bad"), F.lit(0)).alias("bad"))
-                   .withColumn("domain", F.array_join(F.slice(labels, -F.least(F.size(labels), F.lit(2)), F.lit(2)), "."))
-                   .withColumn("suffix", F.element_at(labels, -1)), "hosts")
+                   .withColumn("domain", last(2 + long)).withColumn("suffix", last(1 + long)), "hosts")
     bad, seen = hosts.agg(F.sum("bad"), F.sum("seen")).first()
     mean = ((bad or 0) + 1) / ((seen or 0) + 10)
     above, prior = hosts, F.lit(mean)

@@ -14,7 +14,7 @@ from ledgerspark.llm.chat import conversation_digests
 from ledgerspark.llm.licenses import KNOWN, scan_licenses
 from ledgerspark.llm.sharding import communication_matrix, shuffle_into_shards
 from ledgerspark.llm.toxicity import drop_toxic, toxicity_scores
-from ledgerspark.llm.url_filter import filter_urls
+from ledgerspark.llm.url_filter import filter_urls, host_reputation
 from ledgerspark.llm.vector_search import nearest_neighbours
 
 
@@ -46,6 +46,15 @@ def test_url_rules_and_reputation(spark):
     assert filter_urls(pages, outcomes.limit(0)).where("rule is null and verdict = 'block'").count() == 0
 
 
+def test_sites_under_a_long_suffix_are_domains_of_their_own(spark):
+    """Made-up hosts: one bad and one good site under co.uk, each with a host of which nothing is known."""
+    hosts = [f"h{i}.{site}.co.uk" for site in ("bad", "good") for i in range(20)] + ["new.bad.co.uk", "new.good.co.uk"]
+    pages = spark.createDataFrame([(20 * i + k, host) for i, host in enumerate(hosts) for k in range(20)], "page_id long, host string")
+    outcomes = pages.where("host not like 'new.%'").selectExpr("page_id", "cast(host like '%.bad.%' as int) as bad")
+    share = {r.host: r.bad_share for r in host_reputation(pages, outcomes).collect()}
+    assert share["new.bad.co.uk"] > share["new.good.co.uk"] + 0.1 and len(share) == len(hosts)
+
+
 def test_licenses(spark):
     isc = next(text for name, text in KNOWN if name == "ISC")
     docs = spark.createDataFrame([(1, "Copyright 2020 Someone\n" + isc.upper()), (2, "text\nReleased  under the MIT licence\nmore"),
