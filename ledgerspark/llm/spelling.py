@@ -23,11 +23,11 @@ cloudpickle.register_pickle_by_value(sys.modules[__name__])
 MIN_LETTERS, MIN_COUNT = 7, 2
 #: A word is a variant of a near word that is so many times as frequent.
 DOMINANCE = 10
-#: Words that are compared with as many others at a time.
-BLOCK = 2_000
-#: Three groups of letters about equally common in text; all other letters are the fourth.
-#: Words are compared only where these counts, and with them the lengths, can be one edit apart.
-LETTER_GROUPS = ("eouy", "tnmc", "aisg")
+#: Words of one block, and words that a block is compared with at a time.
+BLOCK, COMPARED = 4_000, 16_000
+#: Groups of letters about equally common in text; all other letters are one more. Words are
+#: compared only where these counts, and with them the lengths, can be one edit apart.
+LETTER_GROUPS = ("e", "n", "a", "t", "i", "o")
 
 #: Characters of text searched for words at a time, and distinct words counted in one go.
 SEGMENT, COUNTED = 1 << 20, 200_000
@@ -43,7 +43,7 @@ def _word_counts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     def counted() -> pa.RecordBatch:
         lower: Counter[str] = Counter()
         for word, count in counts.items():
-            lower[word.translate(_LOWER)] += count
+            lower[word.lower() if word.isascii() else word.translate(_LOWER)] += count
         counts.clear()
         return pa.RecordBatch.from_arrays([pa.array(lower.keys(), pa.string()), pa.array(lower.values(), pa.int64())], ["word", "n"])
 
@@ -69,30 +69,27 @@ def vocabulary(documents: DataFrame, text_column: str = "text") -> DataFrame:
         .groupBy("word").agg(F.sum("n").alias("n")).where(F.col("n") >= MIN_COUNT)
 
 
-def _letters(words: list[str]) -> np.ndarray:
-    """Words of one length as a matrix of character codes."""
-    return np.frombuffer("".join(words).encode("latin-1"), np.uint8).reshape(len(words), -1)
-
-
-def _letter_counts(letters: np.ndarray) -> np.ndarray:
-    counts = np.zeros((len(letters), 256))
-    np.add.at(counts, (np.arange(len(letters))[:, None], letters), 1)
-    return counts
+def _letter_counts(letters: np.ndarray, used: np.ndarray) -> np.ndarray:
+    column = np.cumsum(used) - 1
+    at = np.arange(len(letters))[:, None] * used.sum() + column[letters]
+    return np.bincount(at.ravel(), minlength=len(letters) * used.sum()).reshape(len(letters), -1)
 
 
 def near_words(some: np.ndarray, others: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """Which words of two blocks are exactly one edit apart.
 
-    The words of ``others`` are as long as those of ``some`` or one letter longer. One edit
-    changes the squared distance of two words' letter counts by two at most; one matrix
-    product gives all the distances, and what is near enough is compared letter by letter.
+    Blocks hold words of one length as rows of letters, those of ``others`` as long as those
+    of ``some`` or one letter longer. One edit changes the squared distance of two words'
+    letter counts by two at most; one matrix product gives all the distances, and what is
+    near enough is compared letter by letter.
     """
-    a, b = _letter_counts(some), _letter_counts(others)
-    used = a.any(axis=0) | b.any(axis=0)
-    a, b = a[:, used], b[:, used]
-    distance = (a * a).sum(axis=1)[:, None] + (b * b).sum(axis=1) - 2 * (a @ b.T)
-    i, j = np.nonzero(distance <= 2)
     width = some.shape[1]
+    used = np.bincount(some.ravel(), minlength=256) + np.bincount(others.ravel(), minlength=256) > 0
+    a, b = _letter_counts(some, used), _letter_counts(others, used)
+    exact = np.float32 if width < 2_000 else np.float64
+    distance = np.column_stack([a, (a * a).sum(axis=1), np.ones(len(a))]).astype(exact) \
+        @ np.column_stack([-2 * b, np.ones(len(b)), (b * b).sum(axis=1)]).astype(exact).T
+    i, j = np.divmod(np.flatnonzero(distance.ravel() <= 2), len(others))
     near = np.zeros(len(i), dtype=bool)
     step = max(1, (1 << 24) // width)
     for at in range(0, len(i), step):
@@ -100,25 +97,42 @@ def near_words(some: np.ndarray, others: np.ndarray) -> tuple[np.ndarray, np.nda
         if y.shape[1] == width:
             near[at:at + step] = (x != y).sum(axis=1) == 1
         else:
-            before = np.cumprod(x == y[:, :-1], axis=1, dtype=np.uint8).sum(axis=1)
-            after = np.cumprod((x == y[:, 1:])[:, ::-1], axis=1, dtype=np.uint8).sum(axis=1)
+            before = np.cumprod(x == y[:, :-1], axis=1, dtype=np.uint8).sum(axis=1, dtype=np.int64)
+            after = np.cumprod((x == y[:, 1:])[:, ::-1], axis=1, dtype=np.uint8).sum(axis=1, dtype=np.int64)
             near[at:at + step] = before + after >= width
     return i[near], j[near]
 
 
+def _words(letters: np.ndarray) -> pa.Array:
+    flat = np.ascontiguousarray(letters)
+    return pa.Array.from_buffers(pa.binary(flat.shape[1]), len(flat), [None, pa.py_buffer(flat)]).cast(pa.binary())
+
+
 def _near_pairs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Compare each block with those that follow it, which are gathered for fewer products."""
+    some, some_n, waiting = None, None, {}
+
+    def compared(width: int) -> pa.RecordBatch:
+        others, n, first = (np.concatenate(part) for part in zip(*waiting.pop(width)))
+        i, j = near_words(some, others)
+        # Of the block itself, each pair counts once.
+        i, j = i[first[j] < i], j[first[j] < i]
+        return pa.RecordBatch.from_arrays(
+            [pa.concat_arrays([_words(some[i]), _words(others[j])]), pa.concat_arrays([_words(others[j]), _words(some[i])]),
+             pa.array(np.concatenate((n[j], some_n[i])))], ["word", "near", "near_n"])
+
     for batch in batches:
-        for row in range(batch.num_rows):
-            some, others = batch.column("some")[row].values, batch.column("others")[row].values
-            same = batch.column("same")[row].as_py()
-            a, b = some.field("word"), others.field("word")
-            i, j = near_words(_letters(a.to_pylist()), _letters(b.to_pylist()))
-            if same:
-                i, j = i[i < j], j[i < j]
-            i, j = pa.array(i), pa.array(j)
-            a, b, n_a, n_b = a.take(i), b.take(j), some.field("n").take(i), others.field("n").take(j)
-            yield pa.RecordBatch.from_arrays([pa.concat_arrays([a, b]), pa.concat_arrays([b, a]), pa.concat_arrays([n_b, n_a])],
-                                             ["word", "near", "near_n"])
+        for own, width, letters, counts in zip(*batch.columns):
+            n, width = counts.values.to_numpy(), width.as_py()
+            letters = np.frombuffer(letters.as_buffer(), np.uint8).reshape(-1, width)
+            first = np.full(len(n), -1)
+            if own.as_py():
+                yield from [compared(w) for w in list(waiting)]
+                some, some_n, first = letters, n, np.arange(len(n))
+            waiting.setdefault(width, []).append((letters, n, first))
+            if sum(len(part[1]) for part in waiting[width]) > COMPARED:
+                yield compared(width)
+    yield from [compared(w) for w in list(waiting)]
 
 
 def _steps() -> list[list[int]]:
@@ -133,23 +147,25 @@ def near_word_pairs(words: DataFrame) -> DataFrame:
     """All pairs of words (word, n) that are one edit apart, both ways: (word, near, near_n).
 
     Words are gathered into blocks with equal counts of the letter groups. A block meets only
-    the blocks that one edit can lead to, and each two blocks are a piece of work of their own.
+    the blocks that one edit can lead to, and each block with those is a piece of work of its
+    own. Words are in ISO-8859-1 here, a byte for each letter.
     """
     spark = words.sparkSession
     counts = [F.length(F.regexp_replace("word", f"[^{g}]", "")) for g in LETTER_GROUPS]
     placed = words.withColumn("counts", F.array(F.length("word") - sum(counts), *counts))
     parts = placed.groupBy("counts").agg(F.ceil(F.count("*") / BLOCK).alias("parts"))
-    blocks = staged(placed.join(parts, "counts").withColumn("part", F.pmod(F.xxhash64("word"), F.col("parts")))
-                    .groupBy("counts", "part").agg(F.collect_list(F.struct("word", "n")).alias("words")), "word-blocks")
+    gathered = placed.join(parts, "counts").withColumn("part", F.pmod(F.xxhash64("word"), F.col("parts"))) \
+        .groupBy("counts", "part").agg(F.collect_list(F.struct("word", "n")).alias("words"))
+    blocks = staged(gathered.select(
+        "counts", "part", F.length(F.col("words.word")[0]).alias("width"),
+        F.encode(F.array_join("words.word", ""), "ISO-8859-1").alias("letters"), F.col("words.n").alias("n")), "word-blocks")
     reached = F.array(*[F.array(*[F.get("counts", F.lit(g)) + F.lit(s) for g, s in enumerate(step)]) for step in _steps()])
-    some = blocks.select(F.col("counts").alias("from"), F.col("part").alias("from_part"), F.col("words").alias("some"),
-                         F.explode(reached).alias("counts"))
-    pairs = some.join(blocks.withColumnRenamed("words", "others"), "counts") \
-        .where("from <> counts or from_part <= part") \
-        .withColumn("same", F.expr("from = counts and from_part = part"))
+    pairs = blocks.select(F.col("counts").alias("of"), F.col("part").alias("of_part"), F.explode(reached).alias("counts")) \
+        .join(blocks, "counts").where("of <> counts or of_part <= part") \
+        .withColumn("own", F.expr("of = counts and of_part = part"))
     tasks = max(4 * spark.sparkContext.defaultParallelism, int(spark.conf.get("spark.sql.shuffle.partitions")))
-    return pairs.repartition(tasks, "from", "from_part", "counts", "part").select("some", "others", "same") \
-        .mapInArrow(_near_pairs, "word string, near string, near_n long")
+    return pairs.repartition(tasks, "of", "of_part").sortWithinPartitions("of", "of_part", F.desc("own")) \
+        .select("own", "width", "letters", "n").mapInArrow(_near_pairs, "word binary, near binary, near_n long")
 
 
 def spelling_variants(documents: DataFrame, text_column: str = "text") -> DataFrame:
@@ -164,11 +180,13 @@ def spelling_variants(documents: DataFrame, text_column: str = "text") -> DataFr
     """
     words = staged(vocabulary(documents, text_column), "vocabulary")
     near = near_word_pairs(words).groupBy("word").agg(
-        F.count("*").alias("n_near"), F.min(F.struct((-F.col("near_n")).alias("less"), "near")).alias("best"))
-    chosen = -F.col("best.less") >= DOMINANCE * F.col("n")
+        F.count("*").alias("n_near"), F.min(F.struct((-F.col("near_n")).alias("less"), "near")).alias("best")) \
+        .select(F.decode("word", "ISO-8859-1").alias("word"), "n_near", F.col("best.less").alias("less"),
+                F.decode("best.near", "ISO-8859-1").alias("near"))
+    chosen = -F.col("less") >= DOMINANCE * F.col("n")
     forms = staged(words.join(near, "word", "left").select(
         "word", "n", F.coalesce("n_near", F.lit(0)).cast("long").alias("n_near"),
-        F.when(chosen, F.col("best.near")).alias("form"), F.when(chosen, -F.col("best.less")).alias("form_n")), "spelling-forms")
+        F.when(chosen, F.col("near")).alias("form"), F.when(chosen, -F.col("less")).alias("form_n")), "spelling-forms")
     # Each form is ten times as frequent as its word, so the most frequent word bounds the way to a root.
     most = forms.agg(F.max("n")).head()[0] or 1
     roots = forms.where("form is not null").select("word", F.col("form").alias("root"))

@@ -61,6 +61,7 @@ def test_equals_comparison_of_all_words(spark):
 
 def test_small_blocks_and_segments_change_nothing(spark, monkeypatch):
     monkeypatch.setattr(spelling, "BLOCK", 3)
+    monkeypatch.setattr(spelling, "COMPARED", 5)
     monkeypatch.setattr(spelling, "SEGMENT", 11)
     monkeypatch.setattr(spelling, "COUNTED", 2)
     texts = made_up_texts()
