@@ -6,6 +6,7 @@ import hashlib
 import os
 import re
 import sys
+from array import array
 from collections.abc import Iterator
 
 import numpy as np
@@ -23,8 +24,10 @@ cloudpickle.register_pickle_by_value(sys.modules[__name__])
 MARK = "▁"
 #: Characters of text cut into words at a time, which bounds memory for any length of text.
 SEGMENT = 1 << 20
-#: Words, and characters in them, that a task remembers; beyond either it starts a new table.
-TABLE_WORDS, TABLE_CHARACTERS = 200_000, 8_000_000
+#: Words, and characters in them, that a task's table holds before it makes room.
+TABLE_WORDS, TABLE_CHARACTERS = 100_000, 4_000_000
+#: Texts whose ids are put together at a time.
+ROWS = 500
 
 _WORD = re.compile(f"{MARK}+[^{MARK}]*")
 _WORD_END = re.compile(f"[^{MARK}]{MARK}")
@@ -47,24 +50,32 @@ def read_model(path: str) -> bytes:
 
 
 class WordTable:
-    """The ids of marked words, as little-endian 32-bit integers."""
+    """The ids of marked words, as little-endian 32-bit integers.
+
+    A full table becomes the older one, from which words that occur again come back, so the
+    common words stay while the table remains small.
+    """
 
     def __init__(self, model: bytes):
         self.processor = SentencePieceProcessor(model_proto=model)
         self.ids: dict[str, bytes] = {}
+        self.older: dict[str, bytes] = {}
         self.characters = 0
 
-    def _learn(self, new: list[str]) -> None:
+    def _learn(self, words: set[str]) -> None:
+        self.characters += sum(map(len, words))
+        again = {word: self.older[word] for word in words if word in self.older}
+        self.ids.update(again)
+        new = list(words.difference(again))
         # The library puts a mark before what it encodes, so the word goes in without its first one.
         found = self.processor.encode([word[1:] for word in new], num_threads=1)
-        self.characters += sum(map(len, new))
-        self.ids.update((word, np.array(ids, "<i4").tobytes()) for word, ids in zip(new, found))
+        self.ids.update((word, array("i", ids).tobytes()) for word, ids in zip(new, found))
         if MARK in new:
-            self.ids[MARK] = np.array([self.processor.piece_to_id(MARK)], "<i4").tobytes()
+            self.ids[MARK] = array("i", [self.processor.piece_to_id(MARK)]).tobytes()
 
     def encode(self, text: str) -> bytes:
         """The ids of a whole text, begin and end included."""
-        parts = [np.array([self.processor.bos_id()], "<i4").tobytes()]
+        parts = [array("i", [self.processor.bos_id()]).tobytes()]
         marked, at = MARK + text.replace(" ", MARK) if text else "", 0
         while at < len(marked):
             end = _WORD_END.search(marked, at + SEGMENT)
@@ -72,12 +83,12 @@ class WordTable:
             words = _WORD.findall(marked, at, end)
             new = set(words).difference(self.ids)
             if new:
-                self._learn(list(new))
+                self._learn(new)
             parts.append(b"".join(map(self.ids.__getitem__, words)))
             if len(self.ids) > TABLE_WORDS or self.characters > TABLE_CHARACTERS:
-                self.ids, self.characters = {}, 0
+                self.ids, self.older, self.characters = {}, self.ids, 0
             at = end
-        parts.append(np.array([self.processor.eos_id()], "<i4").tobytes())
+        parts.append(array("i", [self.processor.eos_id()]).tobytes())
         return b"".join(parts)
 
 
@@ -91,38 +102,50 @@ def encode(text: Column, model: bytes) -> Column:
     def ids(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         table = WordTable(model)
         for batch in batches:
-            found = [table.encode(value.as_py() or "") for value in batch]
-            offsets = np.concatenate(([0], np.cumsum([len(f) // 4 for f in found]))).astype(np.int32)
-            yield pa.ListArray.from_arrays(pa.array(offsets), pa.array(np.frombuffer(b"".join(found), "<i4")))
+            for at in range(0, len(batch), ROWS):
+                found = [table.encode(value.as_py() or "") for value in batch.slice(at, ROWS)]
+                offsets = np.concatenate(([0], np.cumsum([len(f) // 4 for f in found]))).astype(np.int32)
+                yield pa.ListArray.from_arrays(pa.array(offsets), pa.array(np.frombuffer(b"".join(found), np.int32)))
     return ids(text)
 
 
+def _ids(column: pa.Array) -> Iterator[np.ndarray]:
+    for value in column:
+        yield value.values.to_numpy() if value.is_valid else np.zeros(0, np.int32)
+
+
 def decode(ids: Column, model: bytes) -> Column:
     """The text of a column of ids. Missing ids give an empty text."""
     @F.arrow_udf("string")
     def texts(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         processor = SentencePieceProcessor(model_proto=model)
         for batch in batches:
-            yield pa.array([processor.decode(value.as_py() or []) for value in batch], pa.string())
+            for at in range(0, len(batch), ROWS):
+                yield pa.array([processor.decode(value) for value in _ids(batch.slice(at, ROWS))], pa.string())
     return texts(ids)
 
 
-def ids_digest(ids: Column) -> Column:
-    """SHA-256 of a column of ids as little-endian unsigned 32-bit integers, in hex."""
-    @F.arrow_udf("string")
-    def digests(ids: pa.Array) -> pa.Array:
-        return pa.array([hashlib.sha256(i.values.to_numpy().astype("<u4").tobytes()).hexdigest() for i in ids], pa.string())
-    return digests(ids)
+def _digests(model: bytes):
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        processor = SentencePieceProcessor(model_proto=model)
+        for batch in batches:
+            rows = [(len(ids), hashlib.sha256(ids.astype("<u4").tobytes()).hexdigest(),
+                     hashlib.sha256(processor.decode(ids).encode()).hexdigest()) for ids in _ids(batch.column(1))]
+            yield pa.RecordBatch.from_arrays(
+                [batch.column(0), pa.array([r[0] for r in rows], pa.int64()), *[pa.array([r[i] for r in rows], pa.string()) for i in (1, 2)]],
+                ["doc_id", "n_tokens", "ids_sha256", "decoded_sha256"])
+    return run
 
 
 def token_digests(documents: DataFrame, model: bytes) -> DataFrame:
     """Encode and decode every text of documents (doc_id, text): lengths and digests of both.
 
-    Each row is encoded on its own, so repeated rows and ids give equal rows.
+    Returns (doc_id, n_tokens, ids_sha256, decoded_sha256), the ids digested as little-endian
+    unsigned 32-bit integers and the decoded text as UTF-8. Each row is encoded on its own,
+    so repeated rows and ids give equal rows.
     """
-    rows = documents.select("doc_id", encode(F.col("text"), model).alias("ids"))
-    return rows.select("doc_id", F.size("ids").cast("long").alias("n_tokens"), ids_digest(F.col("ids")).alias("ids_sha256"),
-                       F.sha2(F.encode(decode(F.col("ids"), model), "UTF-8"), 256).alias("decoded_sha256"))
+    return documents.select(F.col("doc_id").cast("long").alias("doc_id"), encode(F.col("text"), model).alias("ids")) \
+        .mapInArrow(_digests(model), "doc_id long, n_tokens long, ids_sha256 string, decoded_sha256 string")
 
 
 def document_tokens(spark: SparkSession, tables_dir: str, tokenizer_dir: str | None = None) -> DataFrame:

@@ -54,6 +54,13 @@ def test_tables_equal_the_library(spark, request, scale, model_path):
     assert sorted(tuple(r) for r in tokenizing.document_tokens(spark, folder).collect()) == expected(rows, model_path)
 
 
+def test_decoded_column(spark, model_path):
+    model = tokenizing.read_model(model_path)
+    docs = spark.createDataFrame([(t,) for t in ("two  words", None)], "text string")
+    rows = docs.select(tokenizing.encode("text", model).alias("ids")).select("ids", tokenizing.decode("ids", model).alias("back"))
+    assert sorted((len(r.ids), r.back) for r in rows.collect()) == [(2, ""), (5, "two  words")]
+
+
 def test_empty_table(spark, model_path):
     docs = spark.createDataFrame([], "doc_id long, text string")
     assert tokenizing.token_digests(docs, tokenizing.read_model(model_path)).collect() == []
