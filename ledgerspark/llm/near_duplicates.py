@@ -56,6 +56,35 @@ def parity_sketch(shingles: np.ndarray, band: int) -> np.ndarray:
     return words.mix(sketch[filled] + words.mix(filled.astype(np.uint64) + np.uint64((band + 1) << 32)))
 
 
+def parity_bits(shingles: np.ndarray) -> np.ndarray:
+    """One bit for the parity of the shingles that fall on it, a bit or two for each shingle.
+
+    Two sets' bits differ in no more places than the sets have shingles that only one of them
+    has. Longer bits are folded onto shorter ones by XOR-ing their halves.
+    """
+    size = max(64, 1 << len(shingles).bit_length())
+    odd = np.bincount((shingles & np.uint64(size - 1)).astype(np.int64), minlength=size) & 1
+    return np.packbits(odd.astype(np.uint8)).view(np.uint64)
+
+
+def can_link(n_a: str, bits_a: str, n_b: str, bits_b: str) -> Column:
+    """Whether the parity bits of two sets leave room for the similarity.
+
+    Sets of a and b shingles that share ``MIN_SIMILARITY`` hundredths of their union differ in
+    at most (a + b) * (100 - s) / (100 + s) shingles, so no link is lost.
+    """
+    def halved(bits: Column) -> Column:
+        half = (F.size(bits) / 2).cast("int")
+        return F.zip_with(F.slice(bits, 1, half), F.slice(bits, half + 1, half), lambda x, y: x.bitwiseXOR(y))
+
+    a, b = F.col(bits_a), F.col(bits_b)
+    differing = F.aggregate(
+        F.zip_with(F.when(F.size(a) > F.size(b), halved(a)).otherwise(a), F.when(F.size(b) > F.size(a), halved(b)).otherwise(b),
+                   lambda x, y: F.bit_count(x.bitwiseXOR(y))), F.lit(0), lambda total, n: total + n)
+    alike = 100 * F.least(n_a, n_b) >= MIN_SIMILARITY * F.greatest(n_a, n_b)
+    return F.when(alike, differing * (100 + MIN_SIMILARITY) <= (F.col(n_a) + F.col(n_b)) * (100 - MIN_SIMILARITY)).otherwise(False)
+
+
 def size_bands(count: int) -> range:
     """Bands [2^b, 2^(b+1)) of this size and of the largest set it can link with."""
     return range(count.bit_length() - 1, (count * 100 // MIN_SIMILARITY).bit_length())
@@ -63,7 +92,7 @@ def size_bands(count: int) -> range:
 
 def _sketches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
-        counts, low, high, keys = [], [], [], []
+        counts, low, high, keys, bits = [], [], [], [], []
         for text in words.texts(batch.column(1)):
             found = words.shingles(words.text_words(text))
             counts.append(len(found))
@@ -72,10 +101,11 @@ def _sketches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             # Sets of one or two shingles link only with equal sets, which need no search.
             keys.append(np.concatenate([parity_sketch(found, b) for b in size_bands(len(found))])
                         if len(found) > 2 else found[:0])
+            bits.append(parity_bits(found) if len(found) > 2 else found[:0])
         yield pa.RecordBatch.from_arrays(
             [batch.column(0), pa.array(counts, pa.int64()), pa.array(np.array(low, np.uint64).view(np.int64)),
-             pa.array(np.array(high, np.uint64).view(np.int64)), words.long_lists(keys)],
-            ["doc_id", "n_shingles", "low", "high", "sketch"])
+             pa.array(np.array(high, np.uint64).view(np.int64)), words.long_lists(keys), words.long_lists(bits)],
+            ["doc_id", "n_shingles", "low", "high", "sketch", "bits"])
 
 
 def _shingle_sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -85,17 +115,18 @@ def _shingle_sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]
 
 
 def sketch_groups(sketches: DataFrame) -> DataFrame:
-    """Who agrees on which sketch word: (key, doc_id, n_shingles, weight), from a table
-    (doc_id, n_shingles, sketch).
+    """Who agrees on which sketch word: (key, doc_id, n_shingles, bits, weight), from a table
+    (doc_id, n_shingles, sketch, bits).
 
     The weight is high for a document whose sketch words are common, like the original of
     many edited copies. Sketch words of a single document are left out.
     """
-    keys = sketches.select("doc_id", "n_shingles", F.explode("sketch").alias("key"))
+    keys = sketches.select("doc_id", F.explode("sketch").alias("key"))
     common = keys.groupBy("key").agg(F.count("*").alias("members")).where("members > 1")
     shared = staged(keys.join(common, "key"), "common-words")
-    return staged(shared.select("key", "doc_id", "n_shingles").join(
-        shared.groupBy("doc_id").agg(F.sum("members").alias("weight")), "doc_id"), "sketch-groups")
+    weights = shared.groupBy("doc_id").agg(F.sum("members").alias("weight"), F.collect_list("key").alias("keys"))
+    return staged(weights.join(sketches.select("doc_id", "n_shingles", "bits"), "doc_id")
+                  .select(F.explode("keys").alias("key"), "doc_id", "n_shingles", "bits", "weight"), "sketch-groups")
 
 
 def hub_pairs(shared: DataFrame) -> DataFrame:
@@ -106,8 +137,9 @@ def hub_pairs(shared: DataFrame) -> DataFrame:
     large groups of copies, which then need no comparison of all their pairs.
     """
     best = shared.groupBy("key", F.pmod(F.xxhash64("doc_id"), F.lit(HUBS)).alias("part")) \
-        .agg(F.max(F.struct("weight", "doc_id"))["doc_id"].alias("hub")).select("key", "hub")
-    return (shared.join(best, "key").where("doc_id <> hub")
+        .agg(F.max(F.struct("weight", "doc_id", "n_shingles", "bits")).alias("hub")) \
+        .select("key", F.col("hub.doc_id").alias("hub"), F.col("hub.n_shingles").alias("n_hub"), F.col("hub.bits").alias("hub_bits"))
+    return (shared.join(best, "key").where("doc_id <> hub").where(can_link("n_shingles", "bits", "n_hub", "hub_bits"))
             .groupBy(F.least("doc_id", "hub").alias("a"), F.greatest("doc_id", "hub").alias("b"))
             .agg(F.count_distinct("key").alias("common")).where(F.col("common") >= MIN_COMMON).select("a", "b"))
 
@@ -117,8 +149,8 @@ def remaining_pairs(shared: DataFrame, found: DataFrame) -> DataFrame:
 
     In each group, the members outside its largest component are paired with all others, so
     a group that is one component by now costs nothing. Both sides are cut into parts, and
-    each cell of two parts is a task's work of its own, however large the group is. Pairs
-    whose sizes alone keep them below the similarity are left out.
+    each cell of two parts is a task's work of its own, however large the group is. Only pairs
+    whose sizes and parity bits leave room for a link come out of it.
     """
     members = shared.drop("weight").join(found.withColumnRenamed("node", "doc_id"), "doc_id", "left") \
         .withColumn("component", F.coalesce("component", "doc_id"))
@@ -137,11 +169,11 @@ def remaining_pairs(shared: DataFrame, found: DataFrame) -> DataFrame:
         return F.explode(F.sequence(F.lit(0), F.col(count) - 1))
 
     outer = members.where("outer").select("key", part("outer_parts").alias("x"), each("parts").alias("y"),
-                                          F.col("doc_id").alias("a"), F.col("component").alias("of_a"), F.col("n_shingles").alias("n_a"))
+                                          F.col("doc_id").alias("a"), F.col("component").alias("of_a"), F.col("n_shingles").alias("n_a"), F.col("bits").alias("bits_a"))
     every = members.select("key", each("outer_parts").alias("x"), part("parts").alias("y"),
-                           F.col("doc_id").alias("b"), F.col("component").alias("of_b"), F.col("n_shingles").alias("n_b"), "outer")
+                           F.col("doc_id").alias("b"), F.col("component").alias("of_b"), F.col("n_shingles").alias("n_b"), F.col("bits").alias("bits_b"), "outer")
     return (outer.join(every, ["key", "x", "y"]).where("of_a <> of_b and (a < b or not outer)")
-            .where(100 * F.least("n_a", "n_b") >= MIN_SIMILARITY * F.greatest("n_a", "n_b"))
+            .where(can_link("n_a", "bits_a", "n_b", "bits_b"))
             .select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct())
 
 
@@ -170,18 +202,18 @@ def near_duplicate_groups(documents: DataFrame, id_column: str = "doc_id", text_
     """
     docs = documents.select(F.col(id_column).cast("long").alias("doc_id"), F.col(text_column).cast("string").alias("text")) \
         .where("doc_id is not null")
-    sets = staged(docs.mapInArrow(_sketches, "doc_id long, n_shingles long, low long, high long, sketch array<long>"),
+    sets = staged(docs.mapInArrow(_sketches, "doc_id long, n_shingles long, low long, high long, sketch array<long>, bits array<long>"),
                   "sketches")
     classes = staged(sets.where("n_shingles > 0").groupBy("low", "high", "n_shingles")
                      .agg(F.min("doc_id").alias("first")), "equal-sets")
     firsts = sets.where("n_shingles > 2").join(classes.select(F.col("first").alias("doc_id")).distinct(), "doc_id", "left_semi")
-    shared = sketch_groups(firsts.select("doc_id", "n_shingles", "sketch"))
+    shared = sketch_groups(firsts.select("doc_id", "n_shingles", "sketch", "bits"))
     links = staged(similar_pairs(docs, hub_pairs(shared)), "hub-links")
     rest = similar_pairs(docs, remaining_pairs(shared, connected_components(links)))
     groups = connected_components(links.union(rest))
     named = classes.join(groups.withColumnRenamed("node", "first"), "first", "left") \
         .select("low", "high", "n_shingles", F.coalesce("component", "first").alias("component"))
-    return sets.drop("sketch").join(named, ["low", "high", "n_shingles"], "left") \
+    return sets.drop("sketch", "bits").join(named, ["low", "high", "n_shingles"], "left") \
         .select("doc_id", "n_shingles", F.coalesce("component", "doc_id").alias("component_id"))
 
 

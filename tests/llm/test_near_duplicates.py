@@ -5,9 +5,10 @@ from __future__ import annotations
 import random
 import re
 
+import numpy as np
 import pytest
 
-from ledgerspark.llm.near_duplicates import keep_one_of_each, near_duplicate_groups, near_duplicates
+from ledgerspark.llm.near_duplicates import can_link, keep_one_of_each, near_duplicate_groups, near_duplicates, parity_bits
 
 SCHEMA = "doc_id long, text string, low string, component string"
 
@@ -79,3 +80,18 @@ def test_empty_table_and_missing_ids(spark):
     kept = keep_one_of_each(docs)
     assert kept.columns == docs.columns
     assert sorted(r.doc_id or 0 for r in kept.collect()) == [0, 1, 3, 4]
+
+
+def test_parity_bits_leave_room_for_every_link(spark):
+    draw = np.random.default_rng(6)
+    rows, want = [], []
+    for size in (3, 20, 63, 64, 65, 500, 3000):
+        every = np.unique(draw.integers(0, 1 << 64, 2 * size, dtype=np.uint64))
+        for kept in (0.3, 0.74, 0.8, 1.0):
+            a, b = every[:size], every[int(size * (1 - kept)):size]
+            rows.append((len(rows), len(a), parity_bits(a).view(np.int64).tolist(), len(b), parity_bits(b).view(np.int64).tolist()))
+            want.append(4 * len(b) >= 3 * len(a))
+    table = spark.createDataFrame(rows, "at int, n_a long, x array<long>, n_b long, y array<long>")
+    found = [r[0] for r in table.orderBy("at").select(can_link("n_a", "x", "n_b", "y")).collect()]
+    assert all(f for f, w in zip(found, want) if w)
+    assert not any(f for f, r in zip(found, rows) if r[3] < 0.4 * r[1])
