@@ -27,6 +27,8 @@ SHINGLES_PER_WORD = 6
 #: Sketch words that a document must share with a hub to be compared with it early. The
 #: search of the rest goes by any shared word, so no link depends on this number.
 MIN_COMMON = 4
+#: Parity bits of a set at least; small sets need several bits a shingle to tell them apart.
+LEAST_BITS = 1024
 #: Hubs of a group of equal sketch words in the first search.
 HUBS = 4
 #: Members of a group that one cell of the last search holds on either side.
@@ -57,12 +59,12 @@ def parity_sketch(shingles: np.ndarray, band: int) -> np.ndarray:
 
 
 def parity_bits(shingles: np.ndarray) -> np.ndarray:
-    """One bit for the parity of the shingles that fall on it, a bit or two for each shingle.
+    """Bits for the parity of the shingles that fall on each, at least one bit a shingle.
 
     Two sets' bits differ in no more places than the sets have shingles that only one of them
     has. Longer bits are folded onto shorter ones by XOR-ing their halves.
     """
-    size = max(64, 1 << len(shingles).bit_length())
+    size = max(LEAST_BITS, 1 << len(shingles).bit_length())
     odd = np.bincount((shingles & np.uint64(size - 1)).astype(np.int64), minlength=size) & 1
     return np.packbits(odd.astype(np.uint8)).view(np.uint64)
 
