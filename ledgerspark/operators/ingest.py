@@ -7,6 +7,8 @@ already in the ledger are refused whole (an anti join on the file name).
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -55,20 +57,20 @@ def ingest_statements(raw: DataFrame, table: LedgerTable) -> DataFrame:
 
     A second run over the same files adds and returns nothing.
     """
-    loaded = table.loaded_files().where(F.col("file_source").isNotNull())
-    fresh = accepted_rows(raw).join(loaded, "file_source", "left_anti")
+    fresh = table.not_loaded(accepted_rows(raw))
     shared_dir(raw.sparkSession)
     rows = normalise_statements(fresh).checkpoint()
     table.append(rows)
     return rows
 
 
-def load_uploads(uploads: DataFrame, table: LedgerTable) -> DataFrame:
-    """Append the payments of uploaded CSV statements; returns what became of each upload.
+def judge_uploads(uploads: DataFrame, not_loaded: Callable[[DataFrame], DataFrame]) -> tuple[DataFrame, DataFrame]:
+    """Decide what becomes of each uploaded statement; returns (uploads, payments to load).
 
-    Of uploads with the same name the first that yields payments is loaded, unless the
-    ledger holds a file of that name already. Columns: upload_id, file_name, outcome
-    (refused, left, empty, already_loaded or loaded), source, rows_added, amount_added.
+    ``not_loaded`` keeps the rows whose file_name isn't in the ledger. Of uploads with the
+    same name the first that yields payments is loaded. The uploads have the columns
+    upload_id, file_name, outcome (refused, left, empty, already_loaded or loaded), source,
+    rows and total; the payments are ledger rows with their ``source``.
     """
     # Names repeat, so each upload is read as a file of its own, named by its id as well.
     own_name = F.concat_ws("/", F.col("upload_id").cast("string"), "file_name")
@@ -84,17 +86,25 @@ def load_uploads(uploads: DataFrame, table: LedgerTable) -> DataFrame:
     sources = statement_sources(files.where("is_csv"), header_rows(flag_empty(raw)))
     found = payments.groupBy("file_source").agg(F.count("*").alias("rows"), F.sum("amount").alias("total"))
     judged = files.join(sources, "file_source", "left").join(found, "file_source", "left")
-    held = table.loaded_files().where(F.col("file_source").isNotNull()).select(F.col("file_source").alias("file_name"))
-    first = judged.where("rows > 0").join(held, "file_name", "left_anti").groupBy("file_name") \
+    first = not_loaded(judged.where("rows > 0")).groupBy("file_name") \
         .agg(F.min(F.struct("received_at", "upload_id"))["upload_id"].alias("upload_id")) \
         .select("upload_id", F.lit(True).alias("loads"))
     outcome = (F.when(~F.col("known"), "refused").when(~F.col("is_csv"), "left").when(F.col("rows").isNull(), "empty")
                .when(F.col("loads").isNull(), "already_loaded").otherwise("loaded"))
     # The decision is written before the ledger changes, so the report does not see the new rows.
     decided = judged.join(first, "upload_id", "left").withColumn("outcome", outcome).checkpoint()
-    loads = decided.where("outcome = 'loaded'")
-    table.append(payments.join(loads.select("file_source", "file_name"), "file_source")
-                 .drop("file_source").withColumnRenamed("file_name", "file_source"))
+    loads = decided.where("outcome = 'loaded'").select("file_source", "file_name", "source")
+    return decided, payments.join(loads, "file_source").drop("file_source").withColumnRenamed("file_name", "file_source")
+
+
+def load_uploads(uploads: DataFrame, table: LedgerTable) -> DataFrame:
+    """Append the payments of uploaded CSV statements; returns what became of each upload.
+
+    Columns: upload_id, file_name, outcome (see ``judge_uploads``), source, rows_added and
+    amount_added.
+    """
+    decided, payments = judge_uploads(uploads, lambda rows: table.not_loaded(rows, "file_name"))
+    table.append(payments)
     added = F.col("outcome") == "loaded"
     return decided.select("upload_id", "file_name", "outcome", "source",
                           F.when(added, F.col("rows")).otherwise(0).cast("long").alias("rows_added"),

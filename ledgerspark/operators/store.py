@@ -2,6 +2,7 @@
 
 A statement file is the unit of loading and deletion, so each has its own partition, named
 by ``file_key``; ``file_source`` itself is stored as it is, empty and missing names too.
+Which files are loaded is read from the catalog's list of partitions, never from the rows.
 Appending a batch writes whole partitions, which replaces what a stopped run left behind;
 deleting a file drops its partition, and clearing truncates the table. Rewrites that
 keep part of a partition (removing duplicate copies) first write the kept rows to the
@@ -26,10 +27,16 @@ from .exports import write_csv
 PENDING_REWRITE = "ledger.pending-rewrite"
 
 
+#: Bytes of a file name that fit into a folder name, even if each has to be escaped.
+LONGEST_NAME = 70
+
+
 def file_key(name: Column | str) -> Column:
-    """The partition of a file: never empty, and different for an empty and a missing name."""
+    """The partition of a file: never empty, different for an empty and a missing name, and a
+    digest for long names, which no folder could have."""
     name = F.col(name) if isinstance(name, str) else name
-    return F.coalesce(F.concat(F.lit("file="), name), F.lit("none"))
+    return F.when(name.isNull(), "none").when(F.octet_length(name) > LONGEST_NAME, F.concat(F.lit("sha2="), F.sha2(name, 256))) \
+        .otherwise(F.concat(F.lit("file="), name))
 
 
 def _quote(value: str) -> str:
@@ -53,8 +60,14 @@ class LedgerTable:
     def read(self) -> DataFrame:
         return self.spark.table(self.name).select(*LEDGER_COLUMNS)
 
-    def loaded_files(self) -> DataFrame:
-        return self.spark.table(self.name).select("file_source").distinct()
+    def loaded_keys(self) -> DataFrame:
+        """The ``file_key`` of every loaded file, from the catalog."""
+        escaped = F.expr("replace(substr(partition, length('file_key=') + 1), '+', '%2B')")
+        return self.spark.sql(f"SHOW PARTITIONS {self.name}").select(F.url_decode(escaped).alias("file_key"))
+
+    def not_loaded(self, rows: DataFrame, name: str = "file_source") -> DataFrame:
+        """The rows whose file name isn't among the loaded files."""
+        return rows.join(self.loaded_keys().select(F.col("file_key").alias("_loaded")), file_key(name) == F.col("_loaded"), "left_anti")
 
     def count(self) -> int:
         return self.spark.table(self.name).count()
@@ -69,11 +82,10 @@ class LedgerTable:
         so re-running a batch, or resuming one after a stop, never loads a file twice.
         """
         rows = batch.select(*LEDGER_COLUMNS)
-        per_file = rows.groupBy("file_source").agg(F.count(F.lit(1)).alias("_n"),
-                                                   F.min("created_at").alias("_first"))
-        loaded = self.loaded_files().withColumn("_loaded", F.lit(True)).withColumnRenamed("file_source", "_f")
-        decided = (per_file.join(loaded, per_file["file_source"].eqNullSafe(loaded["_f"]), "left")
-                   .select("file_source", "_n", "_first", F.coalesce("_loaded", F.lit(False)).alias("_skip")))
+        per_file = rows.groupBy("file_source").agg(F.count(F.lit(1)).alias("_n"))
+        loaded = self.loaded_keys().select(F.col("file_key").alias("_loaded"))
+        decided = per_file.join(loaded, file_key("file_source") == F.col("_loaded"), "left") \
+            .select("file_source", "_n", F.col("_loaded").isNotNull().alias("_skip"))
         # The decision is taken before writing, so the report does not see the new rows.
         shared_dir(self.spark)
         decision = decided.checkpoint(eager=True)
@@ -96,14 +108,31 @@ class LedgerTable:
         finally:
             conf.set(mode_key, previous)
 
+    def replace(self, rows: DataFrame, files: DataFrame) -> None:
+        """Put ``rows`` in place of all that the ledger holds of ``files`` (file_source).
+
+        Each file is replaced whole or not at all, and doing it again changes nothing.
+        """
+        shared_dir(self.spark)
+        rows = rows.select(*LEDGER_COLUMNS).checkpoint()
+        self._replace_files(rows.hint("rebalance", "file_source"))
+        self._drop_emptied(self.loaded_keys().join(files.select(file_key("file_source").alias("file_key")), "file_key", "left_semi"), rows)
+
+    def _drop_emptied(self, touched: DataFrame, kept: DataFrame) -> None:
+        """Drop those of the touched partitions for which there is no row: an overwrite leaves them alone."""
+        emptied = touched.join(kept.select(file_key("file_source").alias("file_key")), "file_key", "left_anti")
+        for row in emptied.toLocalIterator():
+            self.spark.sql(f"ALTER TABLE {self.name} DROP IF EXISTS PARTITION (file_key = {_quote(row['file_key'])})")
+
     def delete_file(self, file_source: str | None) -> DataFrame:
         """Remove one file's rows by dropping its partition; report the rows removed."""
         spark = self.spark
         if file_source is None:
             return spark.createDataFrame([(None, 0)], "file_source string, rows_deleted bigint")
-        n = self.spark.table(self.name).where(F.col("file_source") == file_source).count()
+        key = spark.range(1).select(file_key(F.lit(file_source))).head()[0]
+        n = self.spark.table(self.name).where(F.col("file_key") == key).count()
         if n:
-            spark.sql(f"ALTER TABLE {self.name} DROP IF EXISTS PARTITION (file_key = {_quote("file=" + file_source)})")
+            spark.sql(f"ALTER TABLE {self.name} DROP IF EXISTS PARTITION (file_key = {_quote(key)})")
         return spark.createDataFrame([(file_source, n)], "file_source string, rows_deleted bigint")
 
     def clear(self) -> DataFrame:
@@ -134,11 +163,7 @@ class LedgerTable:
             return
         kept = spark.read.schema(LEDGER_SCHEMA).parquet(f"{staged}/kept")
         self._replace_files(kept)
-        # An overwrite leaves partitions alone for which it has no row: drop those.
-        emptied = spark.read.schema("file_key string").parquet(f"{staged}/touched") \
-            .join(kept.select(file_key("file_source").alias("file_key")), "file_key", "left_anti")
-        for row in emptied.toLocalIterator():
-            spark.sql(f"ALTER TABLE {self.name} DROP IF EXISTS PARTITION (file_key = {_quote(row['file_key'])})")
+        self._drop_emptied(spark.read.schema("file_key string").parquet(f"{staged}/touched"), kept)
         spark.sql(f"ALTER TABLE {self.name} UNSET TBLPROPERTIES ('{PENDING_REWRITE}')")
 
 

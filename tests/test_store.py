@@ -66,3 +66,17 @@ def test_dedupe_rewrites_without_copies(spark):
     table.append(tx)
     table.remove_rows(removed)
     assert sorted(r.id for r in table.read().collect()) == [1, 2, 4, 6]
+
+
+def test_odd_and_long_file_names(spark):
+    """Names that a folder could not have load once, are told apart and can be deleted."""
+    names = ["n" * 251 + ".csv", "n" * 250 + "x.csv", "a+b %2B.csv", "a b.csv", "é=/:.csv", "", None]
+    tx = _ledger(spark).where("id = 1")
+    rows = tx.drop("file_source").crossJoin(spark.createDataFrame([(n,) for n in names], "file_source string"))
+    table = _table(spark)
+    assert [r.rows_added for r in table.append(rows).collect()] == [1] * len(names)
+    assert {r.rows_added for r in table.append(rows).collect()} == {0}
+    assert table.not_loaded(rows).collect() == []
+    for name in names[:-1]:
+        assert table.delete_file(name).collect()[0].rows_deleted == 1
+    assert [r.file_source for r in table.read().collect()] == [None]

@@ -5,6 +5,8 @@ from __future__ import annotations
 import datetime as dt
 import tempfile
 
+import pytest
+
 from ledgerspark.operators.ingest import normalise_statements
 from ledgerspark.operators.store import fresh_table
 from ledgerspark.sources.tables import RAW_ROW_SCHEMA
@@ -54,3 +56,50 @@ def test_stream_loads_each_file_once(spark):
     assert table.count() == 3
     batch = normalise_statements(spark.createDataFrame(gateway + generic, RAW_ROW_SCHEMA))
     assert sorted(r.id for r in batch.collect()) == sorted(r.id for r in table.read().collect())
+
+
+def _statement_parts(spark):
+    """A made-up statement of four payments whose lines arrive in two inbox files."""
+    when = dt.datetime(2025, 2, 1, 8)
+    rows = [[f"r{i}", f"2025-01-0{i} 09:30:00", "Ada Obi", "", f"{i}000", "success", "card", "", "", "", ""] for i in (1, 2, 3, 4)]
+    lines = _file("paystack_jan.csv", GATEWAY_HEADER, rows, when)
+    return [spark.createDataFrame(part, RAW_ROW_SCHEMA).coalesce(1) for part in (lines[:3], lines[3:])]
+
+
+def _amounts(table):
+    return sorted(float(r.amount) for r in table.read().collect())
+
+
+def test_statement_over_two_inbox_files_loads_whole(spark):
+    root = tempfile.mkdtemp(prefix="stream-")
+    table = fresh_table(spark, root, "streamed")
+    first, second = _statement_parts(spark)
+    first.write.parquet(f"{root}/inbox", mode="append")
+    ingest_stream(spark, f"{root}/inbox", table, f"{root}/checkpoint").awaitTermination()
+    assert _amounts(table) == [1000, 2000]
+    second.write.parquet(f"{root}/inbox", mode="append")
+    ingest_stream(spark, f"{root}/inbox", table, f"{root}/checkpoint").awaitTermination()
+    assert _amounts(table) == [1000, 2000, 3000, 4000]
+
+
+@pytest.mark.parametrize("written", [False, True])
+def test_stop_inside_a_batch(spark, monkeypatch, written):
+    """The stream stops before or after the ledger is written, but before the batch counts as done."""
+    root = tempfile.mkdtemp(prefix="stream-")
+    table = fresh_table(spark, root, "streamed")
+    replace = table.replace
+
+    def stop(rows, files):
+        if written:
+            replace(rows, files)
+        raise RuntimeError("stopped for the test")
+
+    first, second = _statement_parts(spark)
+    first.write.parquet(f"{root}/inbox", mode="append")
+    monkeypatch.setattr(table, "replace", stop)
+    with pytest.raises(Exception, match="stopped for the test"):
+        ingest_stream(spark, f"{root}/inbox", table, f"{root}/checkpoint").awaitTermination()
+    monkeypatch.undo()
+    second.write.parquet(f"{root}/inbox", mode="append")
+    ingest_stream(spark, f"{root}/inbox", table, f"{root}/checkpoint").awaitTermination()
+    assert _amounts(table) == [1000, 2000, 3000, 4000]
