@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerspark.llm import decontamination, near_duplicates, packing, personal_data, toxicity
-from ledgerspark.llm.staging import staged
+from ledgerspark.session import staged
 from ledgerspark.sources.tables import read_table
 
 

@@ -14,6 +14,7 @@ import datetime as dt
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.window import Window
 
 from ..functions import text
 from ..functions.common import MONTH_NAMES, TOTAL, date_lit
@@ -162,6 +163,52 @@ def mrc_ledger_reconciliation(analysis: DataFrame, ledger_lines: DataFrame) -> D
     return rows.unionByName(totals)
 
 
+def charge_arrears(charges: DataFrame, ledger_lines: DataFrame) -> DataFrame:
+    """What each workbook customer was charged and paid from January to September, with the balance.
+
+    Every customer has a row for every month. The balance adds up what was charged and not
+    received so far: above 0 the customer owes, below 0 they have paid ahead. Charges count
+    on the sheet named after the month. Charges, payments and the empty grid are added up
+    together, so no month is missing and nothing is joined.
+    """
+    none = F.lit(0).cast(TOTAL)
+    month_no = F.array_position(F.array(*[F.lit(m) for m in MRC_MONTHS]), F.col("month")).cast("int")
+    who = ["file_source", "customer_name"]
+    grid = charges.select(*who).distinct().select(
+        *who, F.explode(F.sequence(F.lit(1), F.lit(len(MRC_MONTHS)))).alias("month"), none.alias("charged"), none.alias("received"))
+    charged = charges.select(*who, month_no.alias("month"), (F.col("mrc") + F.col("nrc")).cast(TOTAL).alias("charged"), none.alias("received")) \
+        .where("month > 0")
+    received = ledger_lines.select(*who, F.month("date").alias("month"), none.alias("charged"), F.col("amount").cast(TOTAL).alias("received"))
+    months = grid.union(charged).union(received).groupBy(*who, "month").agg(
+        F.sum("charged").cast(TOTAL).alias("charged"), F.sum("received").cast(TOTAL).alias("received"))
+    so_far = Window.partitionBy(*who).orderBy("month")
+    return months.withColumn("balance", F.sum(F.col("charged") - F.col("received")).over(so_far).cast(TOTAL))
+
+
+def charge_settlement(arrears: DataFrame, ledger_lines: DataFrame) -> DataFrame:
+    """Pay each customer's monthly charges from their payments, oldest first.
+
+    ``arrears`` has what was charged in each month. Returns a row per month with charges:
+    what is paid and owed of them, and the day of the payment that settled them, if one did.
+    Payments are added up by day before they are put in order, so a customer is a row per
+    day. Bills and money are laid end to end; a bill is settled on the first day by which
+    the money reaches its end.
+    """
+    who = ["file_source", "customer_name"]
+    bills = arrears.where("charged > 0").withColumn("due", F.sum("charged").over(Window.partitionBy(*who).orderBy("month")))
+    days = ledger_lines.where("amount > 0").groupBy(*who, F.to_date("date").alias("day")).agg(F.sum("amount").cast(TOTAL).alias("money"))
+    days = days.withColumn("reached", F.sum("money").over(Window.partitionBy(*who).orderBy("day")))
+    events = bills.select(*who, F.col("due").cast(TOTAL).alias("at"), "month", "charged", F.lit(None).cast("date").alias("day")) \
+        .union(days.select(*who, F.col("reached").cast(TOTAL), F.lit(None).cast("int"), F.lit(None).cast(TOTAL), "day"))
+    # Of equal sums the bill comes first, so the day that reaches it exactly lies after it.
+    later = Window.partitionBy(*who).orderBy("at", F.col("month").isNull(), "month", "day").rowsBetween(1, Window.unboundedFollowing)
+    money = F.coalesce(F.max(F.when(F.col("month").isNull(), F.col("at"))).over(Window.partitionBy(*who)), F.lit(0))
+    start = F.col("at") - F.col("charged")
+    return events.withColumns({"settled_on": F.min("day").over(later), "money": money}).where("month is not null") \
+        .withColumn("paid", F.greatest(F.lit(0), F.least(F.col("charged"), F.col("money") - start)).cast(TOTAL)) \
+        .select(*who, "month", "charged", "paid", (F.col("charged") - F.col("paid")).cast(TOTAL).alias("owed"), "settled_on")
+
+
 # ---------------------------------------------------------------- rosters
 
 def _header_index(lines: DataFrame, sheet: int, label: str, alias: str) -> DataFrame:

@@ -10,7 +10,7 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 
 from ..operators import billing, exports, store
-from ..session import output_dir
+from ..session import output_dir, staged
 from ..sources.tables import read_ledger, read_table
 
 CUSTOMER_SEARCH = "ventures"
@@ -69,6 +69,19 @@ def mrc_ledger_reconciliation(spark: SparkSession, tables_dir: str) -> DataFrame
     return billing.mrc_ledger_reconciliation(billing.mrc_workbook_analysis(charges), lines)
 
 
+def charge_arrears(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Charges against money received, month by month, with the balance carried forward."""
+    charges = _charges(spark, tables_dir)
+    return billing.charge_arrears(charges, billing.mrc_ledger_lines(charges, read_ledger(spark, tables_dir)))
+
+
+def charge_settlement(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Which monthly charges are paid, since when, and what is owed."""
+    charges = staged(_charges(spark, tables_dir), "charge-lines")
+    lines = staged(billing.mrc_ledger_lines(charges, read_ledger(spark, tables_dir)), "charge-payments")
+    return billing.charge_settlement(billing.charge_arrears(charges, lines), lines)
+
+
 def clean_names(spark: SparkSession, tables_dir: str) -> DataFrame:
     return billing.clean_names(_rosters(spark, tables_dir))
 

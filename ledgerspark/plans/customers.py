@@ -6,9 +6,12 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from ..operators import customers
-from ..sources.tables import read_ledger
+from ..operators import customers, identities
+from ..operators.ingest import judge_uploads
+from ..session import staged
+from ..sources.tables import LEDGER_COLUMNS, read_ledger, read_table
 
 
 def _metrics(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -247,3 +250,39 @@ SELECT metrics.customer_name, total, payments, clv, frequency, recency,
 FROM metrics JOIN a USING (customer_name) JOIN mc USING (customer_name) JOIN tb USING (customer_name)
   JOIN pdays USING (customer_name) JOIN g USING (customer_name)
 """
+
+
+def customer_detail(spark: SparkSession, tables_dir: str, identifier: str | None = None) -> DataFrame:
+    """The customer page of every name and e-mail, or of one."""
+    tx = read_ledger(spark, tables_dir)
+    return customers.customer_detail(tx, customers.customer_profiles(tx), identifier)
+
+
+CUSTOMER_DETAIL_SQL = f"""
+WITH profiles AS ({CUSTOMER_PROFILES_SQL}),
+i AS (SELECT customer_name AS identifier, * FROM payments WHERE customer_name <> ''
+      UNION ALL
+      SELECT customer_email, * FROM payments WHERE customer_email <> '' AND customer_email IS DISTINCT FROM customer_name),
+page AS (SELECT identifier, first(customer_name ORDER BY date DESC, id) AS customer_name, count(*)::BIGINT AS payments,
+                sum(amount)::DECIMAL(38,2) AS total,
+                coalesce(list_sort(list(DISTINCT bank) FILTER (bank NOT IN ('', '-'))), []) AS processors,
+                coalesce(list_sort(list(DISTINCT customer_bank) FILTER (customer_bank NOT IN ('', '-'))), []) AS payer_banks
+         FROM i GROUP BY identifier)
+SELECT identifier, page.customer_name, CASE WHEN page.payments > 1 THEN 'Active' ELSE 'New' END AS status, page.payments, page.total,
+       page.total::DOUBLE / page.payments AS mean_amount, processors, payer_banks, clv, frequency, rfm, segment, monthly_cv,
+       amount_cv, top_bank, preferred_days, trend
+FROM page LEFT JOIN profiles USING (customer_name)
+"""
+
+
+def customer_identities(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Customers behind all their names and e-mails, in the ledger and in new gateway uploads.
+
+    Writes the map from each name or e-mail to its customer.
+    """
+    tx = read_ledger(spark, tables_dir)
+    loaded = tx.select(F.col("file_source").alias("file_name")).distinct()
+    _, uploaded = judge_uploads(read_table(spark, tables_dir, "uploads"), lambda rows: rows.join(loaded, "file_name", "left_anti"))
+    tx = tx.unionByName(uploaded.where("source = 'Paystack'").select(LEDGER_COLUMNS))
+    keys = staged(identities.identity_keys(tx), "customer-keys")
+    return identities.customer_identities(tx, keys)

@@ -5,7 +5,7 @@ from __future__ import annotations
 import tempfile
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 # Settings every job assumes: UTC wall clock (ledger times carry no zone), ANSI
 # arithmetic, adaptive execution for skewed keys and small shuffles.
@@ -56,3 +56,15 @@ def shared_dir(spark: SparkSession) -> str:
 def output_dir(spark: SparkSession, job: str) -> str:
     """A new folder for one run of a job that writes datasets."""
     return f"{shared_dir(spark)}/output/{job}/{uuid.uuid4().hex}"
+
+
+def staged(df: DataFrame, name: str) -> DataFrame:
+    """Write a table once to the shared folder and go on from there.
+
+    Later steps neither recompute its input nor depend on any one executor, and Spark
+    knows the table's real size when it chooses joins. The files stay until the cluster's
+    owner empties ``spark.checkpoint.dir``, because the result may be read at any time.
+    """
+    path = output_dir(df.sparkSession, f"staged-{name}")
+    df.write.option("compression", "zstd").parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)

@@ -13,7 +13,8 @@ import pytest
 
 from oracle import compare
 
-MODULES = ["reports", "customers", "trends", "enrich", "billing", "statements", "forecasts", "anomalies", "store"]
+MODULES = ["reports", "customers", "trends", "enrich", "billing", "statements", "forecasts", "anomalies", "store",
+           "live"]
 
 
 def _cases():
