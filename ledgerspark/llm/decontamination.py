@@ -6,7 +6,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import Window
 
-from ledgerspark.llm.staging import staged, with_ids
+from ledgerspark.llm.staging import with_ids
+from ledgerspark.session import staged
 from ledgerspark.sources.tables import read_table
 
 #: Words in a shingle.

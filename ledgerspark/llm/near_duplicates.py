@@ -12,8 +12,9 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerspark.llm import words
-from ledgerspark.llm.components import connected_components
-from ledgerspark.llm.staging import staged, with_ids
+from ledgerspark.operators.components import connected_components
+from ledgerspark.llm.staging import with_ids
+from ledgerspark.session import staged
 from ledgerspark.sources.tables import read_table
 
 cloudpickle.register_pickle_by_value(sys.modules[__name__])

@@ -10,7 +10,8 @@ import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ledgerspark.llm.staging import number_within, staged
+from ledgerspark.llm.staging import number_within
+from ledgerspark.session import staged
 from ledgerspark.sources.tables import read_table
 
 #: Permitted sequence lengths in tokens. A token is a UTF-8 byte; each piece ends with one more.

@@ -10,7 +10,8 @@ from pyspark import cloudpickle
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ledgerspark.llm.staging import number_within, staged
+from ledgerspark.llm.staging import number_within
+from ledgerspark.session import staged
 from ledgerspark.sources.tables import read_table
 
 cloudpickle.register_pickle_by_value(sys.modules[__name__])

@@ -1,25 +1,10 @@
-"""Intermediate tables in the folder that all executors share."""
+"""Joins and numbering over intermediate tables in the folder that all executors share."""
 
 from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from ledgerspark.session import output_dir
-
-
-def staged(df: DataFrame, name: str) -> DataFrame:
-    """Write a table once to the shared folder and go on from there.
-
-    Later steps neither recompute its input nor depend on any one executor, and Spark
-    knows the table's real size when it chooses joins. The files stay until the cluster's
-    owner empties ``spark.checkpoint.dir``, because the result may be read at any time.
-    """
-    path = output_dir(df.sparkSession, f"llm-{name}")
-    df.write.option("compression", "zstd").parquet(path)
-    return df.sparkSession.read.schema(df.schema).parquet(path)
-
-
 #: Ids that a join may send to every executor: about 16 MB of them.
 BROADCAST_IDS = 2_000_000
 
