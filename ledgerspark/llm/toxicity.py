@@ -98,6 +98,11 @@ def _scores(model: Model):
     return run
 
 
+def _blocks(rows: int, size: int = 1_000) -> Iterator[slice]:
+    """Pieces of the sample, which keep what is worked out from it small."""
+    return (slice(at, at + size) for at in range(0, rows, size))
+
+
 def label_model(votes: np.ndarray, given: np.ndarray, rounds: int = 40) -> np.ndarray:
     """The probability that each row is toxic, from voters of unknown accuracy.
 
@@ -114,12 +119,16 @@ def label_model(votes: np.ndarray, given: np.ndarray, rounds: int = 40) -> np.nd
         in_toxic = (posterior @ votes + 0.1) / (toxic + 1)
         in_clean = ((1 - posterior) @ votes + 0.1) / (clean + 1)
         if step == rounds // 2:
-            rest = votes - posterior[:, None] * in_toxic - (1 - posterior)[:, None] * in_clean
-            scale = np.sqrt((rest ** 2).mean(axis=0)) + 1e-9
-            correlation = (rest.T @ rest) / len(rest) / scale[:, None] / scale[None, :]
+            together = np.zeros((votes.shape[1], votes.shape[1]))
+            for part in _blocks(len(votes)):
+                toxic_here = posterior[part, None]
+                rest = votes[part] - toxic_here * in_toxic - (1 - toxic_here) * in_clean
+                together += rest.T @ rest / len(votes)
+            scale = np.sqrt(together.diagonal()) + 1e-9
+            correlation = together / scale[:, None] / scale[None, :]
             weight = 1 / np.maximum(1, np.where(correlation > 0.2, correlation, 0).sum(axis=1))
-        odds = np.log((toxic + 1) / (clean + 1)) + votes @ (weight * np.log(in_toxic / in_clean)) \
-            + SILENCE * (1 - votes) @ (weight * np.log((1 - in_toxic) / (1 - in_clean)))
+        silent = SILENCE * weight * np.log((1 - in_toxic) / (1 - in_clean))
+        odds = np.log((toxic + 1) / (clean + 1)) + silent.sum() + votes @ (weight * np.log(in_toxic / in_clean) - silent)
         odds += np.where(given == 1, LABEL_ODDS, 0) - np.where(given == 0, LABEL_ODDS, 0)
         posterior = 1 / (1 + np.exp(-np.clip(odds, -30, 30)))
     return posterior
@@ -127,14 +136,16 @@ def label_model(votes: np.ndarray, given: np.ndarray, rounds: int = 40) -> np.nd
 
 def linear_classifier(votes: np.ndarray, target: np.ndarray, penalty: float = 0.02) -> tuple[np.ndarray, float]:
     """Weights and bias of a logistic regression on soft labels."""
-    rows = np.hstack([votes, np.ones((len(votes), 1))])
-    ridge = np.full(rows.shape[1], penalty * 10)
+    ridge = np.full(votes.shape[1] + 1, penalty * 10)
     ridge[-1] = 1e-3
-    weights = np.zeros(rows.shape[1])
+    weights = np.zeros(len(ridge))
     for _ in range(25):
-        guess = 1 / (1 + np.exp(-np.clip(rows @ weights, -30, 30)))
-        slope = rows.T @ (guess - target) + ridge * weights
-        curve = (rows * (guess * (1 - guess) + 1e-6)[:, None]).T @ rows + np.diag(ridge)
+        slope, curve = ridge * weights, np.diag(ridge)
+        for part in _blocks(len(votes)):
+            rows = np.hstack([votes[part], np.ones((len(votes[part]), 1))])
+            guess = 1 / (1 + np.exp(-np.clip(rows @ weights, -30, 30)))
+            slope += rows.T @ (guess - target[part])
+            curve += (rows * (guess * (1 - guess) + 1e-6)[:, None]).T @ rows
         weights -= np.linalg.solve(curve, slope)
     return weights[:-1], float(weights[-1])
 
