@@ -11,6 +11,7 @@ import pyarrow as pa
 from pyspark import cloudpickle
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from ledgerspark.llm import words
 from ledgerspark.session import staged
@@ -157,7 +158,7 @@ def fit(documents: DataFrame, labels: DataFrame, allowed: Column | None = None)
     """
     rows = documents.select("doc_id", "text").where(F.lit(True) if allowed is None else allowed)
     share = SAMPLE_DOCUMENTS / max(1, rows.count())
-    drawn = F.pmod(F.xxhash64("doc_id", F.lit(3)), F.lit(1_000_000)) < int(share * 1_000_000)
+    drawn = F.pmod(F.xxhash64("doc_id", F.lit(3)), F.lit(1 << 62)) < int(min(share, 1) * (1 << 62))
     marks = labels.where("toxic is not null").where(drawn).groupBy("doc_id").agg(F.max("toxic").alias("toxic"))
     sample = staged(rows.where(drawn).join(marks, "doc_id", "left")
                     .select("text", F.coalesce("toxic", F.lit(-1)).cast("long").alias("toxic")), "toxicity-sample")
@@ -189,7 +190,7 @@ def score(documents: DataFrame, model: Model, text_column: str = "text") -> Data
     """Add ``score``, the probability that the whole text is toxic, in place of the text."""
     others = [c for c in documents.columns if c not in (text_column, "score")]
     rows = documents.select(F.col(text_column).cast("string").alias("_text"), *others)
-    schema = ", ".join(["score double", *[f"`{f.name}` {f.dataType.simpleString()}" for f in rows.schema.fields[1:]]])
+    schema = T.StructType([T.StructField("score", T.DoubleType()), *rows.schema.fields[1:]])
     return rows.mapInArrow(_scores(model), schema)
 
 
@@ -213,5 +214,6 @@ def drop_toxic(documents: DataFrame, labels: DataFrame) -> DataFrame:
     labels the lexicon alone decides.
     """
     model = fit(documents, labels)
-    kept = documents.select(*[F.col(f"`{c}`") for c in documents.columns], F.col("text").alias("_scored"))
-    return score(kept, model, "_scored").where(F.col("score") < REJECT_FROM).select(documents.columns)
+    # The documents stay in a column of their own, so that one named score keeps its values.
+    rows = documents.select(F.struct(*[F.col(f"`{c}`") for c in documents.columns]).alias("document"), F.col("text").alias("_scored"))
+    return score(rows, model, "_scored").where(F.col("score") < REJECT_FROM).select("document.*")

@@ -120,4 +120,5 @@ def test_toxicity_without_labels(spark):
     docs = spark.createDataFrame([(1, None, "a"), (2, "", "b"), (3, "a quiet day", None)], "doc_id long, text string, score string")
     labels = spark.createDataFrame([], "doc_id long, toxic int")
     assert drop_toxic(docs, labels).columns == docs.columns
-    assert drop_toxic(docs, labels).count() == 3 and drop_toxic(docs.limit(0), labels).count() == 0
+    assert sorted(tuple(r) for r in drop_toxic(docs, labels).collect()) == [(1, None, "a"), (2, "", "b"), (3, "a quiet day", None)]
+    assert drop_toxic(docs.limit(0), labels).count() == 0
