@@ -4,9 +4,7 @@ A layout is written as the narration shows it, with signs for the parts that var
 
 ====================  ==========================================================
 ``<text>``            the payer: any text
-``<name>``            the payer: letters and spaces; ``<Name>`` starts with a capital
-``<word>``            the payer: two letters or more
-``<code>``            the payer: letters and digits; ``<number>`` digits only
+``<name>``            the payer: letters and spaces
 ``…``                 anything, as little as possible; ``~`` the same without ``(``
 ``#`` and ``@``       a run of digits, a run of letters
 ``^`` and ``$``       the start and the end of the narration
@@ -26,43 +24,29 @@ from pyspark.sql import functions as F
 
 from .parsing import strip_ws
 
-_PAYER = {"<text>": ".+", "<name>": r"[A-Za-z][A-Za-z\s]+", "<Name>": r"[A-Z][A-Za-z\s]+", "<word>": "[A-Za-z]{2,}",
-          "<code>": "[A-Za-z0-9]+", "<number>": r"\d+"}
+_PAYER = {"<text>": ".+", "<name>": r"[A-Za-z][A-Za-z\s]+"}
 _SIGNS = {"…": ".*?", "~": "[^(]*?", "#": r"\d+", "@": "[A-Za-z]+", "^": "^", "$": "$"}
 
 
 class Layout(NamedTuple):
-    """One way to name a payer, and what the part found must be like to count as one."""
+    """One way to name a payer, and a test that the part found must pass to count as one."""
 
     shape: str
-    #: What to call the payer; ``{}`` is the part found.
-    payer: str = "{}"
-    #: Characters that end a ``<text>``.
-    stops: str = ""
-    any_case: bool = True
-    #: Least and greatest length of the part.
-    length: tuple[int, int] = (1, 1 << 30)
-    #: Lower-case words of which the part must hold one, or may hold none.
-    holds: tuple[str, ...] = ()
-    lacks: tuple[str, ...] = ()
-    #: A further test of the part, and a further reading of it (NULL: no payer after all).
     accept: Callable[[Column], Column] | None = None
-    read: Callable[[Column], Column] | None = None
 
 
 def layout_pattern(layout: Layout) -> str:
-    """The regular expression of a layout; its only group is the payer, or else the whole."""
+    """The regular expression of a layout; its only group is the payer."""
     pieces = [p for p in re.split(r"(<\w+>|[…~#@^$]|\s+)", layout.shape) if p]
     out = []
     for at, piece in enumerate(pieces):
         if piece in _PAYER:
-            part = f"[^{re.escape(layout.stops)}]+" if layout.stops else _PAYER[piece]
-            out.append(f"({part}{'' if at == len(pieces) - 1 else '?'})")
+            out.append(f"({_PAYER[piece]}{'' if at == len(pieces) - 1 else '?'})")
         elif piece.isspace():
             out.append(r"\s+")
         else:
-            out.append(_SIGNS.get(piece) or (f"(?i:{re.escape(piece)})" if layout.any_case else re.escape(piece)))
-    return "".join(out) if any(p in _PAYER for p in pieces) else f"({''.join(out)})"
+            out.append(_SIGNS.get(piece) or f"(?i:{re.escape(piece)})")
+    return "".join(out)
 
 
 def holds_any(text: Column, words: tuple[str, ...]) -> Column:
@@ -72,18 +56,8 @@ def holds_any(text: Column, words: tuple[str, ...]) -> Column:
 
 def _payer(text: Column, layout: Layout) -> Column:
     part = strip_ws(F.regexp_extract(text, layout_pattern(layout), 1))
-    counts = F.length(part).between(*layout.length)
-    if layout.holds:
-        counts = counts & holds_any(part, layout.holds)
-    if layout.lacks:
-        counts = counts & ~holds_any(part, layout.lacks)
-    if layout.accept:
-        counts = counts & layout.accept(part)
-    before, found, after = layout.payer.partition("{}")
-    if not found:
-        return F.when(counts, F.lit(before))
-    named = layout.read(part) if layout.read else part
-    return F.when(counts, F.concat(F.lit(before), named, F.lit(after)) if before or after else named)
+    counts = part != ""
+    return F.when(counts & layout.accept(part) if layout.accept else counts, part)
 
 
 def first_payer(text: Column, layouts: list[Layout]) -> Column:

@@ -149,19 +149,6 @@ def charge_type(col: str | Column) -> Column:
 
 # ---------------------------------------------------------------- payer names
 
-def _not_a_bank(part: Column) -> Column:
-    return ~is_bank_name(part)
-
-
-def _capitalised(words: Column) -> Column:
-    return F.filter(words, lambda w: w.rlike(r"^\p{Lu}"))
-
-
-def _long_capitalised(text: Column) -> Column:
-    """The capitalised words of three letters or more."""
-    return F.filter(_capitalised(F.split(text, r"\s+")), lambda w: F.length(w) > 2)
-
-
 def _tidy(name: Column) -> Column:
     """Title case for names written in capitals only."""
     return F.when(is_upper(name), title_case(name)).otherwise(name)
@@ -169,7 +156,7 @@ def _tidy(name: Column) -> Column:
 
 def _all_capitalised(text: Column) -> Column:
     words = F.split(text, r"\s+")
-    return (F.size(words) <= 6) & (F.size(_capitalised(words)) == F.size(words))
+    return (F.size(words) <= 6) & F.forall(words, lambda w: w.rlike(r"^\p{Lu}"))
 
 
 CHARGE_SHEET_LAYOUTS = [
@@ -182,58 +169,17 @@ ROSTER_LAYOUTS = [
     Layout("INWARD TRANSFER~(…)…From…/<text>/"),
 ]
 
-# What a mobile transfer says after its reference: a payer, a code, or what was paid for.
-SERVICE_WORDS = ("subscrip", "internet", "payment", "renewal", "installation", "wifi")
-MOBILE_LAYOUTS = [
-    Layout("^NXG :TRF…FRM <text>", length=(3, 1 << 30)),
-    Layout("^NXG :TRF…<word>FRM "),
-    Layout("^NXG", "NextGen Transfer"),
-    Layout("^AT#_TRF|<code>", "Mobile Transfer {}", any_case=False),
-    Layout("^AT#_TRF|", "Mobile Banking Transfer", any_case=False),
-    Layout("^<text>$", holds=SERVICE_WORDS, length=(1, 30), read=title_case),
-    Layout("^<text>$", "Mobile: {}", holds=SERVICE_WORDS),
-    Layout("^<text>$", length=(3, 1 << 30)),
-    Layout("^", "Mobile Banking Transfer", length=(0, 0)),
-]
-
-DEPOSIT_LAYOUTS = [
-    Layout("NIP FRM <text>", "Paystack Payment", stops="-/", holds=("paystack",)),
-    Layout("NIP FRM <text>", stops="-/", accept=_not_a_bank),
-    Layout("TRF From App:…/<text>"),
-    Layout("TRF From <text>", stops="/", lacks=("app:",), accept=_not_a_bank),
-    Layout("TRF Frm <text>", stops="/", lacks=("app:",), accept=_not_a_bank),
-    Layout("CSH DEPOSIT BY:<text>", stops="|"),
-    Layout("/Chq#/<text>"),
-    Layout("Rsvl:", "Reversal Payments", any_case=False),
-    Layout("Rvsl:", "Reversal Payments", any_case=False),
-    Layout("FGSA<text> for "),
-    Layout("QTMOB…TSF To <number>", "QuickTeller Transfer ({})"),
-    Layout("TRANSFER B/O:<text>"),
-    Layout("Transfer from <text>", stops=";"),
-    Layout("^<text>|MOB:"),
-    Layout("CDB <text>/#"), Layout("CDB <text>/ #"),
-    Layout("Txn Chrg Rvsl:", "Reversal Payments"),
-]
-MOBILE_TEXT = Layout("Mbanking Trf:…;;<text>")
-# Tried after the text of a mobile transfer.
-LATER_DEPOSIT_LAYOUTS = [
-    Layout("NXG :TRF…FRM <text>", length=(3, 1 << 30)),
-    Layout("NXG :TRF<text>FRM ", read=lambda part: F.nullif(
-        F.array_join(F.slice(_long_capitalised(part), 1, 3), " "), F.lit(""))),
-    Layout("NXG :TRF", "NextGen Transfer"),
-    Layout("FGSATRANSFER TO <text>"),
-    Layout("COP FRM <text>"),
-    Layout("#@# NIP_FROM <text>"),
-    Layout("FGSA@|<text>"),
-    Layout("^<Name> TO$", length=(3, 1 << 30), lacks=("transfer", "deposit", "reversal", "payment")),
-    Layout("^AT#_TRF|<code>", "Mobile Transfer {}", any_case=False),
-]
-# A short text in none of these layouts is a bare name or a note, unless it speaks of a transfer.
-TRANSFER_WORDS = ("nip", "trf", "transfer", "deposit", "from")
-NOTE_LAYOUTS = [
-    Layout("^<text>$", length=(1, 29), lacks=TRANSFER_WORDS, read=lambda part: F.array_join(_long_capitalised(part), " ")),
-    Layout("^<text>$", "Generic Payment ({})", length=(1, 29), lacks=TRANSFER_WORDS),
-]
+# What stands right before the payer in a deposit narration: "NIP FRM x", "CSH DEPOSIT BY:x",
+# "TRANSFER B/O: x", "CDB x", and two semicolons after a mobile transfer's reference.
+DEPOSIT_MARKS = r"(?i)(?<![A-Za-z])(?:by:|b/o:|(?:from|frm|cdb)(?![A-Za-z]))|;;"
+# Words that the bank writes into narrations itself.
+BANKING_WORDS = ("app", "mob", "qtmob", "trf", "tsf", "txn", "nip", "nxg", "pos", "mbanking", "transfer", "deposit",
+                 "settlement", "sweep", "chrg", "charge", "charges", "fee", "alert", "vat")
+# Words for what a subscriber pays for.
+SERVICE_WORDS = ("subscription", "sub", "internet", "wifi", "fibre", "renewal", "installation", "setup", "upgrade",
+                 "payment", "balance", "rent", "top up", "plan", "link", "invoice")
+# Money that comes back is nobody's payment.
+REVERSALS = r"(?i)\b(?:rvsl|rsvl|reversal|reversed)\b"
 
 
 def add_charge_sheet_payer(df: DataFrame, src: str, out: str = "payer") -> DataFrame:
@@ -246,21 +192,26 @@ def add_roster_payer(df: DataFrame, src: str, out: str = "payer") -> DataFrame:
     return staged(df, [("_named", first_payer(F.col(src), ROSTER_LAYOUTS)), (out, roster_name("_named"))], [out])
 
 
+def _is_payer_field(field: Column) -> Column:
+    """Whether a field of a narration is a name: words, and no code, bank, service or banking word."""
+    other = r"(?i)\d{3}|\b(?:" + "|".join(BANKING_WORDS + SERVICE_WORDS) + r")\b"
+    return field.rlike(r"\p{L}{2}") & ~field.rlike(other) & ~is_bank_name(field)
+
+
 def add_deposit_payer(df: DataFrame, src: str, out: str = "payer") -> DataFrame:
-    """Payer of a deposit/withdrawal statement narration; ``Unknown Customer`` when no layout
-    names one and '' for an empty narration."""
-    text, name, note = F.col("_text"), F.col("_named"), F.col("_note")
+    """Payer of a deposit/withdrawal statement narration.
+
+    A narration is a row of fields between slashes, bars, semicolons and dashes. The payer is
+    the first field after a mark such as ``from`` that is a name; without a mark, the first
+    such field of all. ``Unknown Customer`` where there is none, '' for an empty narration.
+    """
+    text, name = F.col("_text"), F.col("_named")
+    fields = F.transform(F.split("_after", r"[/|;\-]"), lambda f: strip_ws(F.regexp_replace(f, r"(?i)\s(?:for|to)(?:\s.*)?$", "")))
     return staged(df, [
         ("_text", strip_ws(F.coalesce(F.col(src), F.lit("")))),
-        ("_mobile", first_payer(text, [MOBILE_TEXT])),
-        ("_named", first_payer(text, DEPOSIT_LAYOUTS)),
-        ("_named", F.coalesce(name, first_payer(F.col("_mobile"), MOBILE_LAYOUTS))),
-        ("_named", F.coalesce(name, first_payer(text, LATER_DEPOSIT_LAYOUTS))),
-        ("_note", F.when(name.isNull(), first_payer(text, NOTE_LAYOUTS[:1]))),
-        ("_named", F.coalesce(name, F.when(F.length(note) > 3, note), first_payer(text, NOTE_LAYOUTS[1:]),
-                              F.when(text == "", "").otherwise("Unknown Customer"))),
-        ("_named", F.regexp_replace(name, r"\s+", " ")),
-        (out, F.when(F.length(name) > 3, _tidy(name)).otherwise(name)),
+        ("_after", F.element_at(F.split(text, DEPOSIT_MARKS, 2), -1)),
+        ("_named", F.when(~text.rlike(REVERSALS), F.get(F.filter(fields, _is_payer_field), 0))),
+        (out, F.coalesce(_tidy(F.regexp_replace(name, r"\s+", " ")), F.when(text == "", "").otherwise("Unknown Customer"))),
     ], [out])
 
 
@@ -291,8 +242,8 @@ def add_credit_payer(df: DataFrame, src: str, out: str = "payer") -> DataFrame:
     fields = F.filter(F.transform(F.split(rest, "/"), lambda f: strip_ws(f)), lambda f: f != "")
     before_dash = F.transform(F.filter(fields, lambda f: f.rlike("[A-Za-z]")),
                               lambda f: strip_ws(F.substring_index(f, "-", 1)))
-    between_slashes = F.get(F.filter(F.concat(before_dash, fields), lambda f: (f != "") & _not_a_bank(f)), 0)
-    is_payer = said.rlike("[A-Za-z]") & ~holds_any(said, CREDIT_NOT_A_PAYER) & _not_a_bank(said)
+    between_slashes = F.get(F.filter(F.concat(before_dash, fields), lambda f: (f != "") & ~is_bank_name(f)), 0)
+    is_payer = said.rlike("[A-Za-z]") & ~holds_any(said, CREDIT_NOT_A_PAYER) & ~is_bank_name(said)
     return staged(df, [
         ("_text", F.coalesce(F.col(src), F.lit(""))),
         ("_rest", first_payer(text, [Layout("from <text>")])),

@@ -56,7 +56,7 @@ def payer_names_credit(tx: DataFrame) -> DataFrame:
 
 
 def payer_names_deposit(tx: DataFrame) -> DataFrame:
-    """Payer of each deposit/withdrawal (FCMB) ledger row's narration by the ordered rules."""
+    """Payer of each deposit/withdrawal (FCMB) ledger row's narration."""
     rows = tx.where(F.col("bank") == "FCMB").select("id", "description")
     named = text.add_deposit_payer(rows, "description", "customer_name")
     return named.select("id", "description", "customer_name",

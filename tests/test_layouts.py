@@ -13,9 +13,9 @@ def _payers(spark, texts, layouts):
 
 
 def test_first_layout_that_gives_a_payer_wins(spark):
-    layouts = [Layout("PAID BY <text>", stops=";|", lacks=("till",)), Layout("<text> paid #$"), Layout("void", "Nobody")]
-    texts = ["paid  by ADA OBI ;x", "PAID BY till 4|", "Musa (shop) PAID 20", "Void", "PAID BY ;", "", None]
-    assert _payers(spark, texts, layouts) == ["ADA OBI", None, "Musa (shop)", "Nobody", None, None, None]
+    layouts = [Layout("PAID BY <text>;", accept=lambda part: part != "till"), Layout("<text> paid #$")]
+    texts = ["paid  by ADA OBI ;x", "PAID BY till;", "Musa (shop) PAID 20", "PAID BY ;", "", None]
+    assert _payers(spark, texts, layouts) == ["ADA OBI", None, "Musa (shop)", None, None, None]
 
 
 def test_signs_of_regular_expressions_are_plain_text(spark):

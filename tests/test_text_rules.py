@@ -15,32 +15,30 @@ from ledgerspark.functions import parsing, text
 
 DEPOSIT_CASES = [
     ("NIP FRM ADA OBI-March", "Ada Obi"),
-    ("NIP FRM PAYSTACK LTD-settlement", "Paystack Payment"),
-    ("TRF From App:subscription/ADA OBI", "Ada Obi"),
+    ("NIP FRM Paystack Ltd-settlement", "Paystack Ltd"),
+    ("NIP FRM ZENITH BANK-sweep", "Unknown Customer"),
+    ("02Jan2025 NIP_FROM ADA OBI", "Ada Obi"),
+    ("COP FRM ADA   OBI", "Ada Obi"),
+    ("TRF From App:home plan/ADA OBI", "Ada Obi"),
     ("web: TRF Frm ADA OBI/rent", "Ada Obi"),
-    ("CSH DEPOSIT BY:ADA OBI|IKEJA", "Ada Obi"),
-    ("ZENITH/Chq123/ACME LTD", "Acme Ltd"),
-    ("Rvsl:web:TB1c/x/ADA", "Reversal Payments"),
-    ("FGSAADA OBI for March|x", "Ada Obi"),
-    ("QTMOB/TSF To 0123456789 @ 55", "QuickTeller Transfer (0123456789)"),
-    ("TRANSFER B/O: ACME LTD", "Acme Ltd"),
     ("Transfer from ADA OBI;0800;wifi", "Ada Obi"),
-    ("ADA OBI|MOB: To FCMB|wifi", "Ada Obi"),
+    ("Transfer from UBA/ADA OBI/x", "Ada Obi"),
+    ("CSH DEPOSIT BY:ADA OBI|IKEJA", "Ada Obi"),
+    ("TRANSFER B/O: STUDIO 24 HOTEL", "Studio 24 Hotel"),
     ("CDB ADA OBI / 0123", "Ada Obi"),
-    ("TXN CHRG RVSL: 44", "Reversal Payments"),
     ("Mbanking Trf: SKY/9;;ADA OBI", "Ada Obi"),
-    ("Mbanking Trf: SKY/9;;NXG :TRFMUSAFRM M", "Musa"),
-    ("Mbanking Trf: SKY/9;;AT124_TRF|ab12", "Mobile Transfer ab12"),
-    ("Mbanking Trf: SKY/9;;wifi renewal", "Wifi Renewal"),
-    ("NXG :TRFINTERNET R", "NextGen Transfer"),
-    ("FGSATRANSFER TO ACME LTD", "Acme Ltd"),
-    ("COP FRM ADA OBI", "Ada Obi"),
-    ("02Jan2025 NIP_FROM ADA OBI", "Ada Obi"),
-    ("FGSAMarch|ADA OBI", "Ada Obi"),
+    ("Mbanking Trf: SKY/9;;wifi renewal", "Unknown Customer"),
+    ("ADA OBI|MOB: To FCMB|wifi", "Ada Obi"),
+    ("ADA OBI for March|x", "Ada Obi"),
     ("ADA OBI TO", "Ada Obi"),
-    ("wifi", "Generic Payment (wifi)"),
-    ("NIP FRM ZENITH BANK-sweep", "Unknown Customer"),
-    ("", ""),
+    ("BYRON FROMM", "Byron Fromm"),
+    ("ZENITH/Chq123/ACME LTD", "Acme Ltd"),
+    ("QTMOB/TSF To 0123456789 @ 55", "Unknown Customer"),
+    ("Rvsl:web:TB1c/x/ADA", "Unknown Customer"),
+    ("TXN CHRG 44", "Unknown Customer"),
+    ("top up", "Unknown Customer"),
+    ("  ", ""),
+    (None, ""),
 ]
 
 CREDIT_CASES = [
