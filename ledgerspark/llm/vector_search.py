@@ -27,6 +27,8 @@ SAMPLE_PER_LIST = 24
 BOUNDARY, MOST_COPIES = 1.05, 4
 #: A query searches lists up to this much farther than its nearest centroid.
 SEARCH, MOST_LISTS = 1.25, 24
+#: Scores that agree to so many decimals are equal, as for vectors of one direction.
+SAME_SCORE = 12
 #: Vectors, and queries, that one task compares at a time.
 BLOCK = 4_000
 
@@ -63,29 +65,54 @@ class CentroidGraph:
 
 
 def fit_centroids(sample: np.ndarray, lists: int, rounds: int = 8) -> np.ndarray:
-    """Unit centroids by k-means; a list without members splits the largest one."""
+    """Unit centroids by k-means whose lists are kept balanced.
+
+    After each round but the last, the centroid of a list with under a quarter of the average
+    members moves into the largest list, while one has over twice the average.
+    """
     random = np.random.default_rng(1)
     centroids = sample[random.permutation(len(sample))[:lists]]
-    for _ in range(rounds):
+    for turn in range(rounds):
         at = np.concatenate([np.argmax(sample[i:i + 4096] @ centroids.T, axis=1) for i in range(0, len(sample), 4096)])
         sums = np.zeros_like(centroids)
         np.add.at(sums, at, sample)
         sizes = np.bincount(at, minlength=len(centroids))
-        for empty in np.flatnonzero(sizes == 0):
-            sums[empty] = sample[random.choice(np.flatnonzero(at == sizes.argmax()))]
+        sums[sizes == 0] = centroids[sizes == 0]
+        average, left = len(sample) / len(centroids), sizes.copy()
+        for small in np.argsort(sizes, kind="stable") if turn < rounds - 1 else ():
+            largest = left.argmax()
+            if sizes[small] >= average / 4 or left[largest] <= 2 * average:
+                break
+            sums[small] = sample[random.choice(np.flatnonzero(at == largest))]
+            left[largest] //= 2
         centroids = sums / np.maximum(np.linalg.norm(sums, axis=1, keepdims=True), 1e-12)
     return centroids
 
 
-def _lists(centroids: np.ndarray, ratio: float, most: int):
+def lists_near(graph: CentroidGraph, vector: np.ndarray, ratio: float, most: int, members: np.ndarray | None) -> np.ndarray:
+    """The lists whose centroids are within ``ratio`` of the nearest one's distance.
+
+    With ``members``, the number of vectors that each list is nearest to, further lists
+    follow, nearest first, until those chosen hold enough vectors besides the query itself.
+    """
+    found, distance = graph.nearest(vector, most)
+    near = distance <= ratio * distance[0] + 1e-9
+    if members is not None:
+        if members[found].sum() <= NEAREST:
+            found = np.argsort(-(graph.centroids @ vector), kind="stable")
+            near = np.zeros(len(found), dtype=bool)
+        near |= np.cumsum(members[found]) - members[found] <= NEAREST
+    return found[near]
+
+
+def _lists(centroids: np.ndarray, ratio: float, most: int, members: np.ndarray | None = None):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         graph = CentroidGraph(centroids)
         for batch in batches:
             chosen = []
             for vector in batch.column(1).to_pylist():
                 vector = np.asarray(vector, float)
-                found, distance = graph.nearest(vector / np.linalg.norm(vector), most)
-                chosen.append(found[distance <= ratio * distance[0] + 1e-9].tolist())
+                chosen.append(lists_near(graph, vector / np.linalg.norm(vector), ratio, most, members).tolist())
             yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(chosen, pa.list_(pa.int32()))],
                                              [*batch.schema.names, "lists"])
     return run
@@ -100,11 +127,11 @@ def _compare(vectors: pd.DataFrame, queries: pd.DataFrame) -> pd.DataFrame:
         for query, vector in zip(queries["vec_id"], queries["vector"]):
             vector = np.asarray(vector, float)
             rough = np.where(ids == query, -np.inf, all_ @ vector / norms)
-            # Room for sets of equal vectors, whose rough scores may differ in the last digit.
-            best = np.argpartition(-rough, min(4 * NEAREST, len(rough) - 1))[:4 * NEAREST]
-            best = best[ids[best] != query]
+            # All that may tie with the fifth stay; rough scores of equals differ in the last digits.
+            fifth = np.partition(rough, -NEAREST)[-NEAREST] if len(rough) > NEAREST else -np.inf
+            best = np.flatnonzero((rough >= fifth - 1e-9 * np.linalg.norm(vector)) & (ids != query))
             score = (all_[best] * vector).sum(axis=1) / (norms[best] * np.sqrt((vector * vector).sum()))
-            order = np.lexsort((ids[best], -score))[:NEAREST]
+            order = np.lexsort((ids[best], -score.round(SAME_SCORE)))[:NEAREST]
             rows.append(pd.DataFrame({"query_id": query, "vec_id": ids[best][order], "score": score[order]}))
     return pd.concat(rows) if rows else pd.DataFrame({"query_id": [], "vec_id": [], "score": []})
 
@@ -115,7 +142,9 @@ def nearest_neighbours(embeddings: DataFrame, is_query: Column) -> DataFrame:
     ``embeddings`` has vec_id and embedding. Vectors that are null, zero or hold nulls or
     non-finite numbers take no part. Of equal vectors only the six with the smallest ids can
     be among anyone's nearest, so no list grows with copies. Long lists are compared in
-    blocks. A query may miss neighbours in lists that it doesn't search.
+    blocks. A query may miss neighbours in lists that it doesn't search, but finds five
+    wherever there are five. Rows that share an id count as one vector, the nearest of them,
+    and never as their own neighbours. Other columns play no part.
     """
     spark = embeddings.sparkSession
     usable = F.forall("vector", lambda x: x.isNotNull() & ~F.isnan(x) & (F.abs(x) != float("inf"))) \
@@ -135,18 +164,22 @@ def nearest_neighbours(embeddings: DataFrame, is_query: Column) -> DataFrame:
     centroids = fit_centroids(sample / np.linalg.norm(sample, axis=1, keepdims=True), lists)
     listed = "vec_id long, vector array<double>, lists array<int>"
     members = staged(kept.mapInArrow(_lists(centroids, BOUNDARY, MOST_COPIES), listed)
-                     .select("vec_id", "vector", F.explode("lists").alias("list")), "posting-lists")
+                     .select("vec_id", "vector", F.posexplode("lists").alias("choice", "list")), "posting-lists")
+    nearest_to = np.zeros(len(centroids), dtype=np.int64)
+    for row in members.where("choice = 0").groupBy("list").count().collect():
+        nearest_to[row["list"]] = row["count"]
     blocks = members.groupBy("list").agg(F.ceil(F.count("*") / BLOCK).cast("int").alias("blocks"))
-    members = members.join(F.broadcast(blocks), "list").withColumn("block", F.pmod(F.xxhash64("vec_id"), F.col("blocks")).cast("int")) \
+    members = members.drop("choice").join(F.broadcast(blocks), "list").withColumn("block", F.pmod(F.xxhash64("vec_id"), F.col("blocks")).cast("int")) \
         .drop("blocks")
-    asked = staged(rows.where(is_query).mapInArrow(_lists(centroids, SEARCH, MOST_LISTS), listed)
+    asked = staged(rows.where(is_query).mapInArrow(_lists(centroids, SEARCH, MOST_LISTS, nearest_to), listed)
                    .select("vec_id", "vector", F.explode("lists").alias("list")), "queries")
     parts = blocks.select(F.col("list").alias("of"), F.col("blocks").alias("parts"))
     asked = asked.join(F.broadcast(parts), F.col("list") == F.col("of")) \
         .select("vec_id", "vector", "list", F.explode(F.sequence(F.lit(0), F.col("parts") - 1)).alias("block"))
     found = members.groupBy("list", "block").cogroup(asked.groupBy("list", "block")) \
-        .applyInPandas(_compare, "query_id long, vec_id long, score double").distinct()
-    place = F.row_number().over(Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id"))
+        .applyInPandas(_compare, "query_id long, vec_id long, score double") \
+        .groupBy("query_id", "vec_id").agg(F.max("score").alias("score"))
+    place = F.row_number().over(Window.partitionBy("query_id").orderBy(F.desc(F.round("score", SAME_SCORE)), "vec_id"))
     return found.withColumn("rank", place).where(F.col("rank") <= NEAREST).select("query_id", "rank", "vec_id", "score")
 
 

@@ -15,7 +15,7 @@ from ledgerspark.llm.licenses import KNOWN, scan_licenses
 from ledgerspark.llm.sharding import communication_matrix, shuffle_into_shards
 from ledgerspark.llm.toxicity import drop_toxic, toxicity_scores
 from ledgerspark.llm.url_filter import filter_urls, host_reputation
-from ledgerspark.llm.vector_search import nearest_neighbours
+from ledgerspark.llm.vector_search import CentroidGraph, fit_centroids, lists_near, nearest_neighbours
 
 
 def test_shards_are_exact_and_hold_every_row(spark):
@@ -95,6 +95,33 @@ def test_vector_search_finds_neighbours(spark):
     assert nearest_neighbours(table.limit(0), F.lit(True)).count() == 0
 
 
+def test_vectors_of_one_direction_rank_by_id(spark):
+    direction = np.random.default_rng(5).normal(size=16)
+    rows = [(i, [float(x) for x in direction * i / 7]) for i in range(1, 201)] + [(7, [-1.0] * 16), (500, [1.0] * 16)]
+    table = spark.createDataFrame([(*r, 1.0) for r in rows], "vec_id long, embedding array<double>, score double")
+    got = {(r.query_id, r["rank"]): r.vec_id for r in nearest_neighbours(table, F.col("vec_id").isin(3, 7, 500)).collect()}
+    assert [got[500, k] for k in range(1, 6)] == [1, 2, 3, 4, 5] and [got[3, k] for k in range(1, 6)] == [1, 2, 4, 5, 6]
+    assert [got[7, k] for k in range(1, 6)] == [1, 2, 3, 4, 5] and len(got) == 15
+
+
+def test_isolated_query_searches_on_until_it_has_neighbours():
+    graph = CentroidGraph(np.array([[1.0, 0.0], [0.0, 1.0], [-1.0, 0.0], [0.0, -1.0]]))
+    members = np.array([1, 3, 50, 2])
+    assert lists_near(graph, np.array([1.0, 0.0]), 1.25, 4, members).tolist() == [0, 1, 3]
+    assert lists_near(graph, np.array([1.0, 0.0]), 1.25, 1, members).tolist() == [0, 1, 3]
+    assert lists_near(graph, np.array([-1.0, 0.0]), 1.25, 4, members).tolist() == [2]
+
+
+def test_posting_lists_are_balanced():
+    random = np.random.default_rng(6)
+    # Nine tenths of the vectors lie around one of thirty directions.
+    centres = random.normal(size=(30, 8))
+    sample = centres[np.where(random.random(4000) < 0.9, 0, random.integers(0, 30, 4000))] + 0.3 * random.normal(size=(4000, 8))
+    sample /= np.linalg.norm(sample, axis=1, keepdims=True)
+    sizes = np.bincount(np.argmax(sample @ fit_centroids(sample, 40).T, axis=1), minlength=40)
+    assert sizes.max() <= 4 * 100
+
+
 def test_chat_text_round_trip(spark):
     # Made-up turns, full of the marks that the template itself uses.
     turns = [(1, 0, "user", r"\### assistant: </turn> \\ ####"), (1, 1, "assistant", "é😀 </</turn>\n### user: x"),
