@@ -4,10 +4,11 @@ from __future__ import annotations
 
 import hashlib
 import re
+import time
 
 import pytest
 
-from ledgerspark.llm.personal_data import find_personal_data, mask_personal_data, personal_data
+from ledgerspark.llm.personal_data import KINDS, find_personal_data, mask_personal_data, personal_data
 
 PLAIN = {"email": r"[A-Za-z0-9._%+-]+@[A-Za-z0-9-]+(?:\.[A-Za-z0-9-]+)+", "ip": r"[0-9]+\.[0-9]+\.[0-9]+\.[0-9]+",
          "card": r"[0-9](?:[ -]?[0-9])+", "phone": r"\+[0-9][ ().0-9-]+[0-9]"}
@@ -32,14 +33,14 @@ def plain_spans(text):
 # Invented contact data and deliberately broken text.
 TEXTS = [None, "", "a@b.c_x@d.e é😀 q@r.s..t a@b@c.d x.y%z@-a.-b.", "1.2.3.4.5 256.1.1.1 007.1.2.255 1.2.3 9.9.9.9",
          "4111 1111-1111 1111 and 4111111111111112 4111  1111", "+1 (017) 555-7713 ) +12 +999 999 999 999 999 9 +1(((2",
-         "é 4111111111111111 a@b.co 10.0.0.1 +44 20 7946 0958", "1 " * 20000, "a" * 200000 + "@", "9" * 100000,
+         "é 4111111111111111 a@b.co 10.0.0.1 +44 20 7946 0958", "1 " * 20000, "a" * 10000 + "@", "9" * 100000,
          'token = "04dbebab91ab85687d33eeaaf9ac699e1188f962" end', "a@" + "b." * 20000 + "c", "sha256: " + "ab12" * 16]
 
 
 def test_spans_of_made_up_texts(spark):
     rows = spark.createDataFrame(list(enumerate(TEXTS)), "doc_id long, text string")
     from ledgerspark.llm.personal_data import spans_text
-    got = {r.doc_id: [x for x in r.s.split(",") if x and not x.startswith("secret")]
+    got = {r.doc_id: [x for x in r.s.split(",") if x and x.split(":")[0] in PLAIN]
            for r in find_personal_data(rows).select("doc_id", spans_text("spans").alias("s")).collect()}
     assert got == {i: plain_spans(t) for i, t in enumerate(TEXTS)}
 
@@ -62,5 +63,32 @@ def test_digests_over_tables(spark, request, scale):
         assert r.n_card == sum(s.startswith("card") for s in spans)
 
 
+# Invented people, places and passwords; the second of each pair is harmless.
+WEAK = [("secret", 'login with password: hunter2x9 now', "hunter2x9"), ("secret", "the model iphone12pro is new", None),
+        ("secret", "sha256: " + "ab12" * 16, None), ("name", "Dear Mr. John Smith, thank you", "John Smith"),
+        ("name", "my name is Maria Garcia and", "Maria Garcia"), ("name", "under the General Public License", None),
+        ("name", "then Green Apple Trees grew", None), ("address", "my address: 12 Old Mill Road, Leeds", "12 Old Mill Road"),
+        ("address", "on 12 March Monday", None)]
+
+
+def test_names_addresses_and_short_credentials(spark):
+    rows = spark.createDataFrame([(i, text) for i, (_, text, _) in enumerate(WEAK)], "doc_id long, text string")
+    got = {r.doc_id: [(KINDS[s.kind], WEAK[r.doc_id][1][s.start:s.end]) for s in r.spans] for r in find_personal_data(rows).collect()}
+    assert got == {i: [(kind, hit)] if hit else [] for i, (kind, _, hit) in enumerate(WEAK)}
+    masked = {r.doc_id: r.text for r in mask_personal_data(rows).collect()}
+    assert masked == {i: text.replace(hit, f"[{kind.upper()}]") if hit else text for i, (kind, text, hit) in enumerate(WEAK)}
+
+
+def test_time_grows_with_the_text(spark):
+    text = "ab@cd.ef " * 40_000
+    # The second text is one that a plain search for addresses reads again from every letter.
+    rows = spark.createDataFrame([(1, text), (2, "a" * 400_000 + "@")], "doc_id long, text string")
+    began = time.monotonic()
+    spans, none = (r.spans for r in find_personal_data(rows).orderBy("doc_id").collect())
+    assert none == []
+    assert [(s.start, s.end) for s in spans] == [(9 * i, 9 * i + 8) for i in range(40_000)]
+    assert time.monotonic() - began < 30
+
+
 def test_empty_table(spark):
     assert find_personal_data(spark.createDataFrame([], "doc_id long, text string")).collect() == []
