@@ -178,6 +178,8 @@ BANKING_WORDS = ("app", "mob", "qtmob", "trf", "tsf", "txn", "nip", "nxg", "pos"
 # Words for what a subscriber pays for.
 SERVICE_WORDS = ("subscription", "sub", "internet", "wifi", "fibre", "renewal", "installation", "setup", "upgrade",
                  "payment", "balance", "rent", "top up", "plan", "link", "invoice")
+# A name in capitals, then a note that isn't.
+NAME_AND_NOTE = r"(?s)^((?:[\p{Lu}.'&]+\s+)+[\p{Lu}.'&]{2,})\s+(?!(?i:ltd|plc|limited)\b)\p{L}*\p{Ll}.*$"
 # Money that comes back is nobody's payment.
 REVERSALS = r"(?i)\b(?:rvsl|rsvl|reversal|reversed)\b"
 
@@ -206,7 +208,8 @@ def add_deposit_payer(df: DataFrame, src: str, out: str = "payer") -> DataFrame:
     such field of all. ``Unknown Customer`` where there is none, '' for an empty narration.
     """
     text, name = F.col("_text"), F.col("_named")
-    fields = F.transform(F.split("_after", r"[/|;\-]"), lambda f: strip_ws(F.regexp_replace(f, r"(?i)\s(?:for|to)(?:\s.*)?$", "")))
+    fields = F.transform(F.split("_after", r"[/|;\-]"), lambda f: F.regexp_replace(
+        strip_ws(F.regexp_replace(f, r"(?i)\s(?:for|to)(?:\s.*)?$", "")), NAME_AND_NOTE, "$1"))
     return staged(df, [
         ("_text", strip_ws(F.coalesce(F.col(src), F.lit("")))),
         ("_after", F.element_at(F.split(text, DEPOSIT_MARKS, 2), -1)),

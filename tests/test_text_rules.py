@@ -31,6 +31,8 @@ DEPOSIT_CASES = [
     ("ADA OBI|MOB: To FCMB|wifi", "Ada Obi"),
     ("ADA OBI for March|x", "Ada Obi"),
     ("ADA OBI TO", "Ada Obi"),
+    ("COP FRM ADA OBI Lekki branch settlement 2024", "Ada Obi"),
+    ("COP FRM ADA OBI Ltd", "ADA OBI Ltd"),
     ("BYRON FROMM", "Byron Fromm"),
     ("ZENITH/Chq123/ACME LTD", "Acme Ltd"),
     ("QTMOB/TSF To 0123456789 @ 55", "Unknown Customer"),
