@@ -91,9 +91,10 @@ def export_customers(tx: DataFrame, out_dir: str, identifier: str | None = None)
     else:
         mine = tx.where((name == identifier) | (F.col("customer_email") == identifier)) \
             .withColumn("customer", F.lit(identifier))
-    numbered = with_group_positions(mine, ["customer"], [("date", False), ("id", True)], "line")
+    kept = mine.select("customer", "id", F.col("date").alias("_paid"), *map(_export_value, CUSTOMER_SHEET))
+    numbered = with_group_positions(kept, ["customer"], [("_paid", False), ("id", True)], "line")
     shared_dir(tx.sparkSession)
     lines = numbered.select("customer", "id", F.col("line").cast("long").alias("line"),
-                            *map(_export_value, CUSTOMER_SHEET)).checkpoint()
+                            *kept.columns[3:]).checkpoint()
     export_sheets(lines, out_dir, ["customer"], ["line"], _headed(CUSTOMER_SHEET))
     return lines

@@ -68,10 +68,9 @@ def customer_transactions(tx: DataFrame, identifier: str, channel: str | None =
         if value is not None:
             rows = rows.where(F.col(col) == value)
     # One customer's rows: a customer may be hot, so number them with range partitions.
-    numbered = with_positions(rows, [("date", False), ("id", True)], "position")
-    return numbered.select("id", F.col("position").cast("int").alias("position"), "date", "amount",
-                           "reference", "description", "bank", "customer_bank", "channel",
-                           "card_type", "file_source")
+    shown = ["date", "amount", "reference", "description", "bank", "customer_bank", "channel", "card_type", "file_source"]
+    numbered = with_positions(rows.select("id", *shown), [("date", False), ("id", True)], "position")
+    return numbered.select("id", F.col("position").cast("int").alias("position"), *shown)
 
 
 def customer_payment_summary(tx: DataFrame, identifier: str, channel: str | None = None,
@@ -111,6 +110,7 @@ def ledger_search(tx: DataFrame, q: str, limit: int = 100) -> DataFrame:
 def recent_transactions(tx: DataFrame, k: int | None = None) -> DataFrame:
     """The ledger newest first (date descending, id ascending), all rows or the first k."""
     order = [F.desc("date"), F.asc("id")]
+    tx = tx.select("id", "date", "amount", "customer_name", "bank", "channel")
     if k is None:
         numbered = with_positions(tx, [("date", False), ("id", True)], "position")
     else:

@@ -16,6 +16,7 @@ from ..functions import text
 from ..functions.parsing import (CREDIT_FORMS, DEPOSIT_FORMS, GATEWAY_FORMS, GENERIC_FORMS,
                                  amount_value, parse_timestamp, parsed_amount, strip_ws,
                                  ALL_FORMS_DAY_FIRST, ALL_FORMS_MONTH_FIRST)
+from ..session import staged
 from ..sources import statements as src
 from ..sources.statements import FCMB, PAYSTACK, PROVIDUS, cell, leftmost, rightmost
 
@@ -30,20 +31,22 @@ class Statements:
         # Copies of a line are identical, so header rows and sources read the raw rows
         # directly; only the data rows need one copy of each line (one shuffle).
         flagged = src.flag_empty(raw)
-        self.lines = src.statement_lines(raw)
-        self.headers = src.header_rows(flagged)
-        self.sources = src.statement_sources(flagged, self.headers)
-        self.sheets = (src.with_header_names(self.headers)
-                       .join(self.sources, "file_source"))
+        headers = src.header_rows(flagged)
+        self.raw = raw
+        self.sources = src.statement_sources(flagged, headers)
+        # One row per sheet, written once: every layout of a load reads it.
+        self.sheets = staged(src.with_header_names(headers).join(self.sources, "file_source"), "statement-sheets")
 
     def rows_of(self, sources: list[str] | None = None, exclude: list[str] | None = None,
                 keep_empty: bool = False) -> DataFrame:
+        """Data rows with their sheet's layout; lines of other sources are left out before copies are removed."""
         sheets = self.sheets
         if sources is not None:
             sheets = sheets.where(F.col("source").isin(sources))
         if exclude is not None:
             sheets = sheets.where(~F.col("source").isin(exclude))
-        return src.data_rows(self.lines, sheets, keep_empty)
+        wanted = self.raw.join(sheets.select("file_source").distinct(), "file_source", "left_semi")
+        return src.data_rows(src.statement_lines(wanted), sheets, keep_empty)
 
 
 # ---------------------------------------------------------------- file checks

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import datetime as dt
 from decimal import Decimal
 
 from pyspark.sql import functions as F
@@ -92,3 +93,52 @@ def test_roster_matching_equals_brute_force(spark):
     got = {r.row_no: r.customer_name for r in
            billing.roster_matches(billing.roster_deposits(sheets), billing.roster_names(sheets)).collect() if r.direct}
     assert got == expected
+
+
+ANALYSIS_SCHEMA = ("file_source string, customer_name string, total_mrc decimal(38,2), total_nrc decimal(38,2), lines bigint, "
+                   "mean_mrc double, active_months int, monthly map<string,decimal(38,2)>")
+
+
+def _analysis(spark):
+    """Two workbooks: Ada and Musa in the first, Ada alone in the second."""
+    d = Decimal
+    return spark.createDataFrame([
+        ("a.xlsx", "Ada Obi", d(300), d(0), 3, 100.0, 3, {"January": d(300)}),
+        ("a.xlsx", "Musa 100%", d(100), d(50), 5, 20.0, 1, {"May": d(100)}),
+        ("b.xlsx", "Ada Obi", d(70), d(0), 1, 70.0, 1, {"June": d(70)})], ANALYSIS_SCHEMA)
+
+
+def test_totals_per_workbook(spark):
+    got = {r.file_source: r[1:] for r in billing.mrc_totals(_analysis(spark)).collect()}
+    assert got == {"a.xlsx": (Decimal(400), 2, 200.0, 8), "b.xlsx": (Decimal(70), 1, 70.0, 1)}
+
+
+def test_ranking_by_total_lines_and_name(spark):
+    got = {(r.file_source, r.customer_name): (r.by_total, r.by_lines, r.by_name)
+           for r in billing.mrc_customer_ranking(_analysis(spark)).collect()}
+    assert got == {("a.xlsx", "Ada Obi"): (1, 2, 1), ("a.xlsx", "Musa 100%"): (2, 1, 2), ("b.xlsx", "Ada Obi"): (1, 1, 1)}
+
+
+def test_filter_takes_the_text_literally(spark):
+    found = lambda q: sorted((r.file_source, r.customer_name) for r in billing.mrc_customer_filter(_analysis(spark), q).collect())
+    assert found("0%") == [("a.xlsx", "Musa 100%")]
+    assert found("ADA") == [("a.xlsx", "Ada Obi"), ("b.xlsx", "Ada Obi")]
+    assert found("_") == [] and len(found("")) == 3
+
+
+def test_money_received_from_billed_customers(spark):
+    """Payments count by exact name from 1 January to before 1 October; a total row closes each workbook."""
+    day = dt.datetime
+    tx = spark.createDataFrame([
+        (1, "Ada Obi", day(2025, 1, 1), Decimal(100), "FCMB"), (2, "Ada Obi", day(2025, 9, 30, 23), Decimal(50), "Paystack"),
+        (3, "Ada Obi", day(2025, 10, 1), Decimal(9), "FCMB"), (4, "ada obi", day(2025, 2, 1), Decimal(9), "FCMB"),
+        (5, None, day(2025, 2, 1), Decimal(9), "FCMB")],
+        "id long, customer_name string, date timestamp_ntz, amount decimal(18,2), bank string").withColumn("file_source", F.lit("bank.csv"))
+    lines = billing.mrc_ledger_lines(_analysis(spark), tx)
+    assert sorted((r.file_source, r.id) for r in lines.collect()) == [("a.xlsx", 1), ("a.xlsx", 2), ("b.xlsx", 1), ("b.xlsx", 2)]
+    got = {(r.file_source, r.customer_name): r for r in billing.mrc_ledger_reconciliation(_analysis(spark), lines).collect()}
+    assert len(got) == 5
+    ada, musa, total = got["a.xlsx", "Ada Obi"], got["a.xlsx", "Musa 100%"], got["a.xlsx", "GRAND TOTAL"]
+    assert (ada.received, ada.payments, ada.january, ada.september, ada.banks) == (150, 2, 100, 50, "FCMB, Paystack")
+    assert (musa.received, musa.payments, musa.banks, musa.is_total) == (0, 0, "No transactions found", False)
+    assert (total.received, total.payments, total.january, total.february, total.is_total) == (150, 2, 100, 0, True)

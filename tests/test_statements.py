@@ -114,3 +114,14 @@ def test_validation_refuses_other_formats(spark):
            ops.statement_file_validation(spark.createDataFrame(rows, RAW_ROW_SCHEMA)).collect()}
     assert got == {"kuda_jan.csv": ("csv", True, "ok"), "notes.txt": ("txt", False, "refused"),
                    "blank.csv": ("csv", True, "empty")}
+
+
+def test_profile_of_a_gateway_export(spark):
+    """Unreadable dates and refused payments are part of the profile, repeated lines are not."""
+    profile = ops.statement_profile(_raw(spark, GATEWAY, CREDIT)).collect()
+    assert [r.file_source for r in profile] == ["paystack_jan.csv"]
+    p = profile[0]
+    assert (p.data_rows, p.blank_names, p.amount_total, p.amount_min, p.amount_max) == \
+        (5, 1, Decimal("58500.00"), Decimal("-500.00"), Decimal("25000.00"))
+    assert (p.amount_mean, p.first_date, p.last_date) == (11700.0, dt.datetime(2025, 1, 6, 9, 30), dt.datetime(2025, 1, 9, 10))
+    assert p.top_card_banks == ["Zenith Bank"]

@@ -6,6 +6,8 @@ import datetime as dt
 import os
 import tempfile
 
+import pytest
+from pyspark.errors import AnalysisException
 from pyspark.sql import functions as F
 
 from ledgerspark.operators import store
@@ -80,3 +82,15 @@ def test_odd_and_long_file_names(spark):
     for name in names[:-1]:
         assert table.delete_file(name).collect()[0].rows_deleted == 1
     assert [r.file_source for r in table.read().collect()] == [None]
+
+
+def test_saved_analysis_reads_back(spark):
+    """Runs are kept apart, and none is overwritten."""
+    root = tempfile.mkdtemp(prefix="analyses-")
+    first, second = (_ledger(spark).where(f"id {test} 3") for test in ("<=", ">"))
+    store.save_analysis(first, root, "first")
+    store.save_analysis(second, root, "second")
+    loaded = store.load_analysis(spark, root, "first", LEDGER_SCHEMA)
+    assert loaded.schema == LEDGER_SCHEMA and sorted(loaded.collect()) == sorted(first.collect())
+    with pytest.raises(AnalysisException):
+        store.save_analysis(second, root, "first")
