@@ -11,9 +11,10 @@ from ledgerspark.llm.decontamination import contaminated, drop_contaminated
 from ledgerspark.llm.packing import CAPACITIES, pack, plan_packing
 
 
-def shingles(text):
+def shingles(text, widths=None):
+    """Runs of five words, or of all words of a shorter text; or runs of the given widths."""
     words = (text or "").lower().split()
-    return {tuple(words[i:i + 5]) for i in range(max(1, len(words) - 4))} if words else set()
+    return {tuple(words[i:i + w]) for w in widths or [min(5, len(words))] if w for i in range(len(words) - w + 1)}
 
 
 @pytest.mark.parametrize("scale", ["sf001", "odd"])
@@ -25,7 +26,7 @@ def test_benchmark_items_found(spark, request, scale):
     for r in items.collect():
         if r.item_id is not None:
             wanted[r.item_id] |= shingles(r.text)
-    have = {r.doc_id: shingles(r.text) for r in docs.collect()}
+    have = {r.doc_id: shingles(r.text, range(1, 6)) for r in docs.collect()}
     assert found == {(d, i) for d, own in have.items() for i, s in wanted.items() if s and len(own & s) >= 0.75 * len(s)}
     assert found
 
@@ -40,6 +41,16 @@ def test_benchmark_odd_rows(spark):
     assert drop_contaminated(docs.limit(0), items).count() == 0
 
 
+def test_short_items_inside_long_documents(spark):
+    """Items of one to four words are found anywhere, but alone they reject no longer document."""
+    docs = spark.createDataFrame([(1, "w " * 300 + "blue Moon rises" + " w" * 300), (2, "moon blue rises"), (3, "Blue moon"),
+                                  (4, "one two three four five six")], "doc_id long, text string")
+    items = spark.createDataFrame([(1, "blue moon"), (2, "rises"), (3, "one two three four five")], "item_id long, text string")
+    found = {(r.doc_id, r.item_id): r.incidental for r in contaminated(docs, items).collect()}
+    assert found == {(1, 1): True, (1, 2): True, (2, 2): True, (3, 1): False, (4, 3): False}
+    assert sorted(r.doc_id for r in drop_contaminated(docs, items).collect()) == [1, 2]
+
+
 def test_every_byte_is_packed_once(spark):
     texts = {1: "é" * 9000, 2: None, 3: "", 4: "short", 5: "x" * 8191, 6: "y" * 8192, 7: "z" * 3000} | \
         {i: "w" * (i % 37 * 31) for i in range(10, 400)}
