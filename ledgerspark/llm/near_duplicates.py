@@ -228,10 +228,14 @@ def near_duplicates(spark: SparkSession, tables_dir: str) -> DataFrame:
 def keep_one_of_each(documents: DataFrame) -> DataFrame:
     """One document of each near-duplicate group; the one with the smallest id stays.
 
-    Documents without an id can't be told apart and all stay. Of rows that repeat an id,
-    one stays.
+    Documents without an id can't be told apart and all stay. Rows that share an id but not a
+    text are documents of their own; of rows that repeat both, one stays.
     """
-    groups = near_duplicate_groups(documents)
-    kept = groups.where("doc_id = component_id").select("doc_id").distinct()
-    return documents.where("doc_id is not null").join(kept, "doc_id", "left_semi").dropDuplicates(["doc_id"]) \
-        .select(documents.columns).unionByName(documents.where("doc_id is null"))
+    key = F.xxhash64(F.col("doc_id").cast("long"), F.col("text").cast("string"))
+    rows = documents.where("doc_id is not null").select(
+        key.alias("key"), "doc_id", "text", F.struct(*[F.col(f"`{c}`") for c in documents.columns]).alias("document"))
+    groups = near_duplicate_groups(rows, "key").select(F.col("doc_id").alias("key"), "component_id").distinct()
+    kept = groups.join(rows.select("key", "doc_id").distinct(), "key").groupBy("component_id") \
+        .agg(F.min(F.struct("doc_id", "key")).alias("first")).select("first.key")
+    return rows.join(staged(kept, "kept-documents"), "key", "left_semi").dropDuplicates(["key", "doc_id"]) \
+        .select("document.*").unionByName(documents.where("doc_id is null"))

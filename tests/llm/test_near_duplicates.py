@@ -95,3 +95,10 @@ def test_parity_bits_leave_room_for_every_link(spark):
     found = [r[0] for r in table.orderBy("at").select(can_link("n_a", "x", "n_b", "y")).collect()]
     assert all(f for f, w in zip(found, want) if w)
     assert not any(f for f, r in zip(found, rows) if r[3] < 0.4 * r[1])
+
+
+def test_rows_that_share_only_their_id_are_documents_of_their_own(spark):
+    docs = spark.createDataFrame([(1, "a b c", "", ""), (1, "quite another text", "", ""), (1, "a b c", "", ""),
+                                  (2, "quite another text", "", ""), (0, "a b c", "", "")], SCHEMA)
+    kept = keep_one_of_each(docs)
+    assert sorted(tuple(r)[:2] for r in kept.select("doc_id", "text").collect()) == [(0, "a b c"), (1, "quite another text")]
