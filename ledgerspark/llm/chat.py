@@ -19,6 +19,8 @@ cloudpickle.register_pickle_by_value(sys.modules[__name__])
 # backslash, before a # that follows a # and before a / that follows a <, so neither mark
 # can occur there. In roles it also goes before each colon.
 END = b" </turn>\n"
+#: Bytes of text whose places in the output are worked out at a time.
+SEGMENT_BYTES = 1 << 20
 _TURN = re.compile(r"### ((?:\\.|[^\\:])*): (.*) </turn>\n", re.DOTALL)
 
 
@@ -30,35 +32,56 @@ def unescape(text: str) -> str:
     return re.sub(r"\\(.)", r"\1", text, flags=re.DOTALL)
 
 
+def _escaped(body: np.ndarray, starts: np.ndarray) -> np.ndarray:
+    """Which bytes get a backslash before them; ``starts`` are the places where texts begin."""
+    pairs = ((body[1:] == 35) & (body[:-1] == 35)) | ((body[1:] == 47) & (body[:-1] == 60))
+    pairs[starts[(starts > 0) & (starts < len(body))] - 1] = False
+    escaped = body == 92
+    escaped[1:] |= pairs
+    return escaped
+
+
+def _counts_before(flags: np.ndarray, bounds: np.ndarray) -> np.ndarray:
+    """How many flags are set before each of the ascending bounds."""
+    out, total = np.zeros(len(bounds), np.int64), 0
+    for at in range(0, len(flags) + 1, SEGMENT_BYTES):
+        counts = np.concatenate(([0], np.cumsum(flags[at:at + SEGMENT_BYTES])))
+        here = slice(*np.searchsorted(bounds, [at, at + SEGMENT_BYTES]))
+        out[here] = total + counts[bounds[here] - at]
+        total += int(counts[-1])
+    return out
+
+
 def write_turns(roles: list[str], texts: pa.Array) -> tuple[pa.Array, np.ndarray, np.ndarray]:
     """The written turns, and where each one's text starts and how long it is, in code points.
 
     Lengths and offsets of all parts are worked out first; then headers, texts and escapes
-    are scattered into one buffer, which becomes the Arrow column.
+    are scattered into one buffer, which becomes the Arrow column. Indices exist for one
+    segment of the texts at a time, so memory is a few bytes per byte of text.
     """
-    texts = pa.array(texts.fill_null("").to_pylist(), pa.large_string()) if texts.null_count or texts.offset \
-        else texts.cast(pa.large_string())
+    texts = texts.fill_null("").cast(pa.large_string())
     rows = len(texts)
-    bounds = np.frombuffer(texts.buffers()[1], np.int64)[:rows + 1]
-    body = np.frombuffer(texts.buffers()[2] or b"", np.uint8)[:bounds[-1]]
-    owner = np.repeat(np.arange(rows), np.diff(bounds))
-    before = np.concatenate(([0], body[:-1])) if len(body) else body
-    before = np.where(np.isin(np.arange(len(body)), bounds[:-1]), 0, before)
-    escaped = (body == 92) | ((body == 35) & (before == 35)) | ((body == 47) & (before == 60))
-    escapes = np.concatenate(([0], np.cumsum(escaped)))
+    bounds = np.frombuffer(texts.buffers()[1], np.int64)[texts.offset:texts.offset + rows + 1]
+    body = np.frombuffer(texts.buffers()[2] or b"", np.uint8)[bounds[0]:bounds[-1]]
+    bounds = bounds - bounds[0]
+    escaped = _escaped(body, bounds[:-1])
+    escapes = _counts_before(escaped, bounds)
     headers = [_header(r) for r in roles]
     head = np.array([len(h) for h in headers], np.int64)
-    inner = np.diff(bounds) + escapes[bounds[1:]] - escapes[bounds[:-1]]
-    offsets = np.concatenate(([0], np.cumsum(head + inner + len(END))))
+    offsets = np.concatenate(([0], np.cumsum(head + np.diff(bounds) + np.diff(escapes) + len(END))))
     out = np.empty(offsets[-1], np.uint8)
     heads = np.frombuffer(b"".join(headers), np.uint8)
     out[np.repeat(offsets[:-1] - np.concatenate(([0], np.cumsum(head)[:-1])), head) + np.arange(len(heads))] = heads
-    to = np.arange(len(body)) + escapes[1:] + (offsets[:-1] + head - bounds[:-1] - escapes[bounds[:-1]])[owner]
-    out[to] = body
-    out[to[escaped] - 1] = 92
+    shift, before = offsets[:-1] + head - bounds[:-1] - escapes[:-1], 0
+    for at in range(0, len(body), SEGMENT_BYTES):
+        end = min(at + SEGMENT_BYTES, len(body))
+        marks = escaped[at:end]
+        to = np.arange(at, end) + before + np.cumsum(marks) + np.repeat(shift, np.diff(np.clip(bounds, at, end)))
+        out[to] = body[at:end]
+        out[to[marks] - 1] = 92
+        before += int(np.count_nonzero(marks))
     out[(offsets[1:, None] - len(END)) + np.arange(len(END))] = np.frombuffer(END, np.uint8)
-    points = np.concatenate(([0], np.cumsum((body & 0xC0) != 0x80)))
-    chars = points[bounds[1:]] - points[bounds[:-1]] + escapes[bounds[1:]] - escapes[bounds[:-1]]
+    chars = np.diff(_counts_before((body & 0xC0) != 0x80, bounds)) + np.diff(escapes)
     written = pa.LargeStringArray.from_buffers(rows, pa.py_buffer(offsets.astype(np.int64)), pa.py_buffer(out))
     return written, np.array([len(h.decode()) for h in headers], np.int64), chars
 

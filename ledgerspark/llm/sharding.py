@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import sys
+from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
@@ -71,13 +72,18 @@ def shuffle_into_shards(table: DataFrame, shards: int = SHARDS, seed: int = 20)
     matrix = dict(zip(sorted(sizes), communication_matrix([sizes[b] for b in sorted(sizes)], shards, seed)))
 
     @F.pandas_udf("int")
-    def destination(block: pd.Series, at: pd.Series) -> pd.Series:
-        out = np.zeros(len(block), dtype=np.int32)
-        for b in block.unique():
-            here = (block == b).to_numpy()
-            dealt = np.repeat(np.arange(shards, dtype=np.int32), matrix[b])
-            out[here] = np.random.default_rng([seed, int(b)]).permutation(dealt)[at.to_numpy()[here]]
-        return pd.Series(out)
+    def destination(batches: Iterator[tuple[pd.Series, pd.Series]]) -> Iterator[pd.Series]:
+        # The rows of a block follow each other, so each block is permuted once and then let go.
+        current, dealt = None, np.zeros(0, dtype=np.int32)
+        for block, at in batches:
+            out = np.zeros(len(block), dtype=np.int32)
+            for b in block.unique():
+                if b != current:
+                    numbers = np.repeat(np.arange(shards, dtype=np.int32), matrix[b])
+                    current, dealt = b, np.random.default_rng([seed, int(b)]).permutation(numbers)
+                here = (block == b).to_numpy()
+                out[here] = dealt[at.to_numpy()[here]]
+            yield pd.Series(out)
 
     sent = rows.withColumn("shard", destination("_block", "_at"))
     return number_within(sent, ["shard"], [F.xxhash64("_at", "_block", F.lit(seed)), F.col("_block"), F.col("_at")], "slot") \

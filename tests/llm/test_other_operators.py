@@ -3,13 +3,16 @@
 from __future__ import annotations
 
 import hashlib
+import re
 import textwrap
+import tracemalloc
 from pathlib import Path
 
 import numpy as np
+import pyarrow as pa
 from pyspark.sql import functions as F
 
-from ledgerspark.llm import licenses
+from ledgerspark.llm import chat, licenses
 from ledgerspark.llm.chat import conversation_digests
 from ledgerspark.llm.licenses import KNOWN, scan_licenses
 from ledgerspark.llm.sharding import communication_matrix, shuffle_into_shards
@@ -134,6 +137,25 @@ def test_chat_text_round_trip(spark):
         assert (got[key].loss_chars, got[key].loss_sha256) == (len(learned), hashlib.sha256(learned.encode()).hexdigest())
 
 
+def test_chat_memory_is_in_proportion_to_the_text(monkeypatch):
+    """Segments of any size write the same, and indices never exist for the whole text."""
+    texts = pa.array(["skipped", "##/\\</ é" * 9, "", None, "</", "/#", "#", "😀" * 5])[1:]
+    roles = ["a:b", "assistant", "", "user", "x", "y", "z"]
+    whole = chat.write_turns(roles, texts)
+    assert [chat._TURN.fullmatch(w).group(2) for w in whole[0].to_pylist()] == \
+        [re.sub(r"(\\|(?<=#)#|(?<=<)/)", r"\\\1", t or "") for t in texts.to_pylist()]
+    long = pa.array(["## é" * 5_000_000])
+    tracemalloc.start()
+    chat.write_turns(["user"], long)
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert peak < 8 * long.nbytes
+    for size in (1, 2, 7):
+        monkeypatch.setattr(chat, "SEGMENT_BYTES", size)
+        again = chat.write_turns(roles, texts)
+        assert again[0].equals(whole[0]) and all((x == y).all() for x, y in zip(again[1:], whole[1:]))
+
+
 def test_toxicity_on_held_out_documents(spark, data_root):
     folder = f"{data_root}/sf0.1"
     labels = spark.read.parquet(f"{folder}/labels.parquet").select("doc_id", "toxic")
