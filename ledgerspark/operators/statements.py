@@ -31,11 +31,11 @@ class Statements:
         # Copies of a line are identical, so header rows and sources read the raw rows
         # directly; only the data rows need one copy of each line (one shuffle).
         flagged = src.flag_empty(raw)
-        headers = src.header_rows(flagged)
+        self.headers = src.header_rows(flagged)
         self.raw = raw
-        self.sources = src.statement_sources(flagged, headers)
+        self.sources = src.statement_sources(flagged, self.headers)
         # One row per sheet, written once: every layout of a load reads it.
-        self.sheets = staged(src.with_header_names(headers).join(self.sources, "file_source"), "statement-sheets")
+        self.sheets = staged(src.with_header_names(self.headers).join(self.sources, "file_source"), "statement-sheets")
 
     def rows_of(self, sources: list[str] | None = None, exclude: list[str] | None = None,
                 keep_empty: bool = False) -> DataFrame:
