@@ -48,6 +48,26 @@ def test_customer_export_has_a_folder_per_customer(spark):
     assert [(r.customer, r.id, r.line) for r in sorted(one, key=lambda r: r.line)] == [("a@x.ng", 1, 1), ("a@x.ng", 0, 2)]
 
 
+def sheet_texts(out):
+    """What each sheet's files hold, in the order of their names."""
+    return {str(folder.relative_to(out)): b"".join(part.read_bytes() for part in sorted(folder.glob("part-*")))
+            for folder in Path(out).rglob("*sheet_*") if list(folder.glob("part-*"))}
+
+
+def test_very_many_sheets_are_written_as_by_spark(spark):
+    """The tasks write the files themselves, byte for byte what Spark's writer makes of the same lines."""
+    names = ["Ada", "a/b=c:'d'%", "[x]{y}^", "é\tü", 'say "hi"', "", None, "N" * 300]
+    lines = ledger(spark, [{"id": i, "customer_name": n, "bank": "FCMB", "description": t} for i, (n, t) in enumerate(
+        (n, t) for n in names for t in ['a "quoted", text', "two\nlines", " spaced ", "", None, "\\"])])
+    direct, plain = output_dir(spark, "test"), output_dir(spark, "test")
+    exports.export_sheets(lines, direct, ["bank", "customer_name"], ["id"])
+    folders = {f"sheet_{c}": exports.folder_name(c) for c in ("bank", "customer_name")}
+    exports.write_csv(lines.withColumns(folders).coalesce(1).sortWithinPartitions("id").select(*folders, *lines.columns), plain, list(folders))
+    assert sheet_texts(direct) == sheet_texts(plain)
+    written = exports.read_csv(spark, f"{direct}/_files", "file string, lines long").collect()
+    assert len({r.file.rsplit("/", 1)[0] for r in written}) == len(names) and sum(r.lines for r in written) == lines.count()
+
+
 def uploads(spark, files):
     rows = [(i, name, DAY + dt.timedelta(days=i), content) for i, (name, content) in enumerate(files)]
     return spark.createDataFrame(rows, "upload_id long, file_name string, received_at timestamp, content string")
