@@ -90,15 +90,17 @@ class LedgerTable:
         shared_dir(self.spark)
         decision = decided.checkpoint(eager=True)
         new_files = decision.where(~F.col("_skip")).select("file_source")
-        fresh = rows.join(new_files, rows["file_source"].eqNullSafe(new_files["file_source"]), "left_semi")
-        # Rebalance on the file name: small files share a task and write one data file
-        # each, while adaptive execution splits a file too large for one task.
-        self._replace_files(fresh.hint("rebalance", "file_source"))
+        # Names are broadcast: a join dealt by file name would put a large file's rows into one task.
+        fresh = rows.join(F.broadcast(new_files), rows["file_source"].eqNullSafe(new_files["file_source"]), "left_semi")
+        self._replace_files(fresh)
         return decision.select("file_source", F.when(F.col("_skip"), F.lit(0)).otherwise(F.col("_n"))
                                .cast("bigint").alias("rows_added"))
 
     def _replace_files(self, rows: DataFrame) -> None:
         """Write the partitions of the files in ``rows``, in place of what they held."""
+        # Rebalance on the file name: small files share a task and write one data file
+        # each, while adaptive execution splits a file too large for one task.
+        rows = rows.hint("rebalance", "file_source")
         # A stream's batches belong to a session of their own, whose setting is the one that counts.
         conf, mode_key = rows.sparkSession.conf, "spark.sql.sources.partitionOverwriteMode"
         previous = conf.get(mode_key, "static")
@@ -115,7 +117,7 @@ class LedgerTable:
         """
         shared_dir(self.spark)
         rows = rows.select(*LEDGER_COLUMNS).checkpoint()
-        self._replace_files(rows.hint("rebalance", "file_source"))
+        self._replace_files(rows)
         self._drop_emptied(self.loaded_keys().join(files.select(file_key("file_source").alias("file_key")), "file_key", "left_semi"), rows)
 
     def _drop_emptied(self, touched: DataFrame, kept: DataFrame) -> None:
@@ -148,7 +150,8 @@ class LedgerTable:
         current = spark.table(self.name)
         same = (current["id"] == doomed["_id"]) & (current["file_key"] == doomed["file_key"])
         touched = current.join(doomed, same, "left_semi").select("file_key").distinct()
-        kept = current.join(touched, "file_key", "left_semi").join(doomed, same, "left_anti")
+        # With the keys broadcast, rows meet by id and not by file, so no task gets all of a large file.
+        kept = current.join(F.broadcast(touched), "file_key", "left_semi").join(doomed, same, "left_anti")
         staged = output_dir(spark, "ledger-rewrite")
         touched.write.parquet(f"{staged}/touched")
         kept.select(*LEDGER_COLUMNS).write.parquet(f"{staged}/kept")

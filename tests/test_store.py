@@ -70,6 +70,29 @@ def test_dedupe_rewrites_without_copies(spark):
     assert sorted(r.id for r in table.read().collect()) == [1, 2, 4, 6]
 
 
+def test_kept_rows_are_not_dealt_by_file(spark, monkeypatch):
+    """Removing rows never gathers a file in one task: what is kept of it is staged by several."""
+    table = _table(spark)
+    rows = _ledger(spark).where("id = 1").drop("id").crossJoin(spark.range(4000))
+    table.append(rows)
+    staged = []
+    monkeypatch.setattr(table, "finish_rewrite", lambda: staged.append(
+        {r.key: r.value for r in spark.sql(f"SHOW TBLPROPERTIES {table.name}").collect()}[store.PENDING_REWRITE]))
+    # As with many removed rows: joins that deal their rows, into as many tasks as there are.
+    dealt = {"spark.sql.adaptive.coalescePartitions.enabled": "false", "spark.sql.autoBroadcastJoinThreshold": "-1",
+             "spark.sql.adaptive.autoBroadcastJoinThreshold": "-1"}
+    before = {key: spark.conf.get(key, None) for key in dealt}
+    try:
+        for key, value in dealt.items():
+            spark.conf.set(key, value)
+        table.remove_rows(rows.where("id < 10"))
+    finally:
+        for key, value in before.items():
+            spark.conf.unset(key) if value is None else spark.conf.set(key, value)
+    kept = spark.read.parquet(f"{staged[0]}/kept")
+    assert kept.count() == 3990 and kept.select(F.input_file_name()).distinct().count() > 1
+
+
 def test_odd_and_long_file_names(spark):
     """Names that a folder could not have load once, are told apart and can be deleted."""
     names = ["n" * 251 + ".csv", "n" * 250 + "x.csv", "a+b %2B.csv", "a b.csv", "é=/:.csv", "", None]
