@@ -57,8 +57,11 @@ def ingest_statements(raw: DataFrame, table: LedgerTable) -> DataFrame:
 
     A second run over the same files adds and returns nothing.
     """
-    fresh = table.not_loaded(accepted_rows(raw))
     shared_dir(raw.sparkSession)
+    accepted = accepted_rows(raw)
+    # Decided once per file: the lines are read several times, and each time only looked up.
+    new_files = table.not_loaded(accepted.select("file_source").distinct()).checkpoint()
+    fresh = accepted.join(F.broadcast(new_files), "file_source", "left_semi")
     rows = normalise_statements(fresh).checkpoint()
     table.append(rows)
     return rows

@@ -1,20 +1,18 @@
-"""The stored ledger: a catalog table partitioned by statement file, and dataset exports.
-
-A statement file is the unit of loading and deletion, so each has its own partition, named
-by ``file_key``; ``file_source`` itself is stored as it is, empty and missing names too.
-Which files are loaded is read from the catalog's list of partitions, never from the rows.
-Appending a batch writes whole partitions, which replaces what a stopped run left behind;
-deleting a file drops its partition, and clearing truncates the table. Rewrites that
-keep part of a partition (removing duplicate copies) first write the kept rows to the
-shared folder and note that folder on the table, so a stopped rewrite is carried out to
-its end when the table is next opened.
+"""The stored ledger: a catalog table partitioned by load, and dataset exports.
+
+All files of one append form a load, which is one partition: the number of folders grows with
+the number of loads, not of statement files. A file lies in one load whole, and a load counts
+once the catalog lists its partition, so what a stopped append left behind is never read.
+Deleting or replacing files and removing duplicate copies rewrite the loads concerned: the rows
+these shall hold are first written to the shared folder and that folder is noted on the table, so
+a stopped rewrite is carried out to its end before the next one, or when the table is next opened.
 """
 
 from __future__ import annotations
 
 import uuid
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -26,17 +24,9 @@ from .exports import write_csv
 #: Table property that names the folder of a rewrite which is staged but not finished.
 PENDING_REWRITE = "ledger.pending-rewrite"
 
-
-#: Bytes of a file name that fit into a folder name, even if each has to be escaped.
-LONGEST_NAME = 70
-
-
-def file_key(name: Column | str) -> Column:
-    """The partition of a file: never empty, different for an empty and a missing name, and a
-    digest for long names, which no folder could have."""
-    name = F.col(name) if isinstance(name, str) else name
-    return F.when(name.isNull(), "none").when(F.octet_length(name) > LONGEST_NAME, F.concat(F.lit("sha2="), F.sha2(name, 256))) \
-        .otherwise(F.concat(F.lit("file="), name))
+#: A stored row: the ledger's columns and the load that the row's file belongs to.
+STORED_COLUMNS = [*LEDGER_COLUMNS, "load"]
+STORED_SCHEMA = T.StructType([*LEDGER_SCHEMA.fields, T.StructField("load", T.StringType())])
 
 
 def _quote(value: str) -> str:
@@ -51,23 +41,22 @@ class LedgerTable:
         self.name = name
 
     def create(self) -> "LedgerTable":
-        cols = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in LEDGER_SCHEMA.fields)
-        self.spark.sql(f"CREATE TABLE IF NOT EXISTS {self.name} ({cols}, file_key string) "
-                       "USING parquet PARTITIONED BY (file_key)")
+        cols = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in STORED_SCHEMA.fields)
+        self.spark.sql(f"CREATE TABLE IF NOT EXISTS {self.name} ({cols}) USING parquet PARTITIONED BY (load)")
         self.finish_rewrite()
         return self
 
     def read(self) -> DataFrame:
         return self.spark.table(self.name).select(*LEDGER_COLUMNS)
 
-    def loaded_keys(self) -> DataFrame:
-        """The ``file_key`` of every loaded file, from the catalog."""
-        escaped = F.expr("replace(substr(partition, length('file_key=') + 1), '+', '%2B')")
-        return self.spark.sql(f"SHOW PARTITIONS {self.name}").select(F.url_decode(escaped).alias("file_key"))
+    def loaded_files(self) -> DataFrame:
+        """Every loaded file (file_source) with its load; only these two columns are read."""
+        return self.spark.table(self.name).select("file_source", "load").distinct()
 
     def not_loaded(self, rows: DataFrame, name: str = "file_source") -> DataFrame:
         """The rows whose file name isn't among the loaded files."""
-        return rows.join(self.loaded_keys().select(F.col("file_key").alias("_loaded")), file_key(name) == F.col("_loaded"), "left_anti")
+        loaded = self.loaded_files().select(F.col("file_source").alias("_loaded"))
+        return rows.join(loaded, F.col(name).eqNullSafe(F.col("_loaded")), "left_anti")
 
     def count(self) -> int:
         return self.spark.table(self.name).count()
@@ -83,32 +72,33 @@ class LedgerTable:
         """
         rows = batch.select(*LEDGER_COLUMNS)
         per_file = rows.groupBy("file_source").agg(F.count(F.lit(1)).alias("_n"))
-        loaded = self.loaded_keys().select(F.col("file_key").alias("_loaded"))
-        decided = per_file.join(loaded, file_key("file_source") == F.col("_loaded"), "left") \
-            .select("file_source", "_n", F.col("_loaded").isNotNull().alias("_skip"))
+        loaded = self.loaded_files().select(F.col("file_source").alias("_file"), F.lit(True).alias("_skip"))
+        decided = per_file.join(loaded, F.col("file_source").eqNullSafe(F.col("_file")), "left") \
+            .select("file_source", "_n", F.coalesce("_skip", F.lit(False)).alias("_skip"))
         # The decision is taken before writing, so the report does not see the new rows.
         shared_dir(self.spark)
         decision = decided.checkpoint(eager=True)
         new_files = decision.where(~F.col("_skip")).select("file_source")
         # Names are broadcast: a join dealt by file name would put a large file's rows into one task.
         fresh = rows.join(F.broadcast(new_files), rows["file_source"].eqNullSafe(new_files["file_source"]), "left_semi")
-        self._replace_files(fresh)
+        self._write(fresh.withColumn("load", F.lit(uuid.uuid4().hex)))
         return decision.select("file_source", F.when(F.col("_skip"), F.lit(0)).otherwise(F.col("_n"))
                                .cast("bigint").alias("rows_added"))
 
-    def _replace_files(self, rows: DataFrame) -> None:
-        """Write the partitions of the files in ``rows``, in place of what they held."""
-        # Rebalance on the file name: small files share a task and write one data file
-        # each, while adaptive execution splits a file too large for one task.
+    def _write(self, rows: DataFrame) -> None:
+        """Write the loads that the stored rows belong to, in place of what these held."""
+        # Rebalance on the file name: a file's rows lie together, while adaptive execution
+        # joins small files in one task and splits a file too large for one.
         rows = rows.hint("rebalance", "file_source")
         # A stream's batches belong to a session of their own, whose setting is the one that counts.
         conf, mode_key = rows.sparkSession.conf, "spark.sql.sources.partitionOverwriteMode"
         previous = conf.get(mode_key, "static")
         conf.set(mode_key, "dynamic")
         try:
-            rows.select(*LEDGER_COLUMNS, file_key("file_source")).write.mode("overwrite").insertInto(self.name)
+            rows.select(*STORED_COLUMNS).write.mode("overwrite").insertInto(self.name)
         finally:
             conf.set(mode_key, previous)
+        self.spark.catalog.refreshTable(self.name)
 
     def replace(self, rows: DataFrame, files: DataFrame) -> None:
         """Put ``rows`` in place of all that the ledger holds of ``files`` (file_source).
@@ -116,25 +106,36 @@ class LedgerTable:
         Each file is replaced whole or not at all, and doing it again changes nothing.
         """
         shared_dir(self.spark)
-        rows = rows.select(*LEDGER_COLUMNS).checkpoint()
-        self._replace_files(rows)
-        self._drop_emptied(self.loaded_keys().join(files.select(file_key("file_source").alias("file_key")), "file_key", "left_semi"), rows)
-
-    def _drop_emptied(self, touched: DataFrame, kept: DataFrame) -> None:
-        """Drop those of the touched partitions for which there is no row: an overwrite leaves them alone."""
-        emptied = touched.join(kept.select(file_key("file_source").alias("file_key")), "file_key", "left_anti")
-        for row in emptied.toLocalIterator():
-            self.spark.sql(f"ALTER TABLE {self.name} DROP IF EXISTS PARTITION (file_key = {_quote(row['file_key'])})")
+        self._replace_files(rows.select(*LEDGER_COLUMNS).checkpoint(), files)
+
+    def _replace_files(self, rows: DataFrame, files: DataFrame | None = None) -> None:
+        """``replace`` for rows that are written already; without ``files``, for those in ``rows``."""
+        self._finish_earlier()
+        names = (rows if files is None else files).select(F.col("file_source").alias("_file")).distinct()
+        held = self.loaded_files().join(names, F.col("file_source").eqNullSafe(F.col("_file")), "left_semi") \
+            .select(F.col("file_source").alias("_file"), F.col("load").alias("_load")).checkpoint()
+        new_load = F.lit(uuid.uuid4().hex)
+        if held.isEmpty():
+            self._write(rows.withColumn("load", new_load))
+            return
+        # A file stays in its load, so that one partition holds all of it at any time.
+        same = F.col("file_source").eqNullSafe(F.col("_file"))
+        placed = rows.join(F.broadcast(held), same, "left").withColumn("load", F.coalesce("_load", new_load))
+        touched = held.select(F.col("_load").alias("load")).distinct()
+        others = self._rows_of(touched).join(F.broadcast(held), same, "left_anti")
+        self._rewrite(touched, others.select(*STORED_COLUMNS).union(placed.select(*STORED_COLUMNS)))
 
     def delete_file(self, file_source: str | None) -> DataFrame:
-        """Remove one file's rows by dropping its partition; report the rows removed."""
+        """Remove one file's rows; report the rows removed."""
         spark = self.spark
         if file_source is None:
             return spark.createDataFrame([(None, 0)], "file_source string, rows_deleted bigint")
-        key = spark.range(1).select(file_key(F.lit(file_source))).head()[0]
-        n = self.spark.table(self.name).where(F.col("file_key") == key).count()
+        self._finish_earlier()
+        doomed = spark.table(self.name).where(F.col("file_source") == file_source)
+        n = doomed.count()
         if n:
-            spark.sql(f"ALTER TABLE {self.name} DROP IF EXISTS PARTITION (file_key = {_quote(key)})")
+            touched = doomed.select("load").distinct()
+            self._rewrite(touched, self._rows_of(touched).where(~F.col("file_source").eqNullSafe(F.lit(file_source))))
         return spark.createDataFrame([(file_source, n)], "file_source string, rows_deleted bigint")
 
     def clear(self) -> DataFrame:
@@ -144,29 +145,44 @@ class LedgerTable:
         return self.spark.createDataFrame([(n,)], "rows_deleted bigint")
 
     def remove_rows(self, rows: DataFrame) -> None:
-        """Remove the rows with these (id, file_source); only their files are rewritten."""
-        spark = self.spark
-        doomed = rows.select(F.col("id").alias("_id"), file_key("file_source").alias("file_key")).distinct()
-        current = spark.table(self.name)
-        same = (current["id"] == doomed["_id"]) & (current["file_key"] == doomed["file_key"])
-        touched = current.join(doomed, same, "left_semi").select("file_key").distinct()
-        # With the keys broadcast, rows meet by id and not by file, so no task gets all of a large file.
-        kept = current.join(F.broadcast(touched), "file_key", "left_semi").join(doomed, same, "left_anti")
-        staged = output_dir(spark, "ledger-rewrite")
+        """Remove the rows with these (id, file_source); only their loads are rewritten."""
+        self._finish_earlier()
+        doomed = rows.select(F.col("id").alias("_id"), F.col("file_source").alias("_file")).distinct()
+        same = (F.col("id") == F.col("_id")) & F.col("file_source").eqNullSafe(F.col("_file"))
+        touched = self.spark.table(self.name).join(doomed, same, "left_semi").select("load").distinct()
+        self._rewrite(touched, self._rows_of(touched).join(doomed, same, "left_anti"))
+
+    def _rows_of(self, loads: DataFrame) -> DataFrame:
+        """The stored rows of these loads; their few names are broadcast, so no task gets all of a load."""
+        return self.spark.table(self.name).join(F.broadcast(loads), "load", "left_semi")
+
+    def _rewrite(self, touched: DataFrame, kept: DataFrame) -> None:
+        """Put the stored rows ``kept`` in place of the ``touched`` loads, even if stopped on the way."""
+        staged = output_dir(self.spark, "ledger-rewrite")
         touched.write.parquet(f"{staged}/touched")
-        kept.select(*LEDGER_COLUMNS).write.parquet(f"{staged}/kept")
-        spark.sql(f"ALTER TABLE {self.name} SET TBLPROPERTIES ('{PENDING_REWRITE}' = {_quote(staged)})")
+        kept.select(*STORED_COLUMNS).write.parquet(f"{staged}/kept")
+        self.spark.sql(f"ALTER TABLE {self.name} SET TBLPROPERTIES ('{PENDING_REWRITE}' = {_quote(staged)})")
         self.finish_rewrite()
 
+    def _pending_rewrite(self) -> str | None:
+        return {r["key"]: r["value"] for r in self.spark.sql(f"SHOW TBLPROPERTIES {self.name}").collect()}.get(PENDING_REWRITE)
+
+    def _finish_earlier(self) -> None:
+        """Finish what a stopped rewrite left, so that the next one starts from whole loads."""
+        if self._pending_rewrite() is not None:
+            self.finish_rewrite()
+
     def finish_rewrite(self) -> None:
-        """Put staged rows in place of their files' partitions; without a staged rewrite, do nothing."""
-        spark = self.spark
-        staged = {r["key"]: r["value"] for r in spark.sql(f"SHOW TBLPROPERTIES {self.name}").collect()}.get(PENDING_REWRITE)
+        """Put staged rows in place of their loads; without a staged rewrite, do nothing."""
+        spark, staged = self.spark, self._pending_rewrite()
         if staged is None:
             return
-        kept = spark.read.schema(LEDGER_SCHEMA).parquet(f"{staged}/kept")
-        self._replace_files(kept)
-        self._drop_emptied(spark.read.schema("file_key string").parquet(f"{staged}/touched"), kept)
+        kept = spark.read.schema(STORED_SCHEMA).parquet(f"{staged}/kept")
+        self._write(kept)
+        # An overwrite leaves loads alone for which there is no row.
+        emptied = spark.read.schema("load string").parquet(f"{staged}/touched").join(kept, "load", "left_anti")
+        for row in emptied.toLocalIterator():
+            spark.sql(f"ALTER TABLE {self.name} DROP IF EXISTS PARTITION (load = {_quote(row['load'])})")
         spark.sql(f"ALTER TABLE {self.name} UNSET TBLPROPERTIES ('{PENDING_REWRITE}')")
 
 

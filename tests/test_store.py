@@ -117,3 +117,20 @@ def test_saved_analysis_reads_back(spark):
     assert loaded.schema == LEDGER_SCHEMA and sorted(loaded.collect()) == sorted(first.collect())
     with pytest.raises(AnalysisException):
         store.save_analysis(second, root, "first")
+
+
+def test_folders_grow_with_loads_not_with_files(spark):
+    """An append is one partition, however many files it brings; other changes keep it whole."""
+    table = _table(spark)
+    one = _ledger(spark).where("id = 1").drop("id", "file_source")
+    rows = one.crossJoin(spark.range(300)).withColumn("file_source", F.concat(F.lit("f"), F.col("id") % 100, F.lit(".csv")))
+    table.append(rows)
+    assert spark.sql(f"SHOW PARTITIONS {table.name}").count() == 1
+    corrected = rows.where("id in (1, 102)").withColumn("amount", F.lit(7).cast("decimal(18,2)"))
+    added = rows.where("id = 3").withColumn("file_source", F.lit("new.csv"))
+    files = spark.createDataFrame([("f1.csv",), ("f2.csv",), ("f3.csv",), ("new.csv",)], "file_source string")
+    for _ in range(2):
+        table.replace(corrected.union(added.select(corrected.columns)), files)
+        assert table.count() == 300 - 9 + 3 and table.read().where("amount = 7").count() == 2
+    assert table.delete_file("f4.csv").collect()[0].rows_deleted == 3 and table.count() == 291
+    assert spark.sql(f"SHOW PARTITIONS {table.name}").count() == 2
