@@ -35,6 +35,10 @@ def ingest_stream(spark: SparkSession, inbox: str, table: LedgerTable, checkpoin
     refused = None
     if loaded_elsewhere is not None:
         refused = loaded_elsewhere.where(F.col("file_source").isNotNull()).select("file_source").distinct()
+        if available_now:
+            # A load that ends with the inbox looks once, at its start, not again for every batch.
+            shared_dir(spark)
+            refused = refused.checkpoint()
 
     def load(batch: DataFrame, number: int) -> None:
         shared_dir(spark)
@@ -46,10 +50,11 @@ def ingest_stream(spark: SparkSession, inbox: str, table: LedgerTable, checkpoin
             new = new.join(refused, "file_source", "left_anti")
         files = files.join(known, "file_source", "left_semi").union(new).checkpoint()
         begun.put(files, number)
-        lines.put(batch.join(files, "file_source", "left_semi"), number)
+        # The names are broadcast, so the lines stay where they are.
+        lines.put(batch.join(F.broadcast(files), "file_source", "left_semi"), number)
         # Only the batches that brought some of these statements are read again.
         parts = [r[0] for r in begun.read(number).join(files, "file_source", "left_semi").select("batch").distinct().collect()]
-        whole = lines.read(number).where(F.col("batch").isin(parts)).join(files, "file_source", "left_semi").drop("batch")
+        whole = lines.read(number).where(F.col("batch").isin(parts)).join(F.broadcast(files), "file_source", "left_semi").drop("batch")
         table.replace(normalise_statements(whole), files)
 
     stream = (spark.readStream.schema(RAW_ROW_SCHEMA)

@@ -125,3 +125,15 @@ def test_profile_of_a_gateway_export(spark):
         (5, 1, Decimal("58500.00"), Decimal("-500.00"), Decimal("25000.00"))
     assert (p.amount_mean, p.first_date, p.last_date) == (11700.0, dt.datetime(2025, 1, 6, 9, 30), dt.datetime(2025, 1, 9, 10))
     assert p.top_card_banks == ["Zenith Bank"]
+
+
+def test_narrations_are_read_before_repeats_are_joined(spark):
+    """After the join few tasks hold all deposits of a load, so reading narrations there is slow."""
+    spark.conf.set("spark.sql.debug.maxToStringFields", "1000")
+    try:
+        for rows, payments in ((DEPOSIT, ops.deposit_statement_payments), (CREDIT, ops.credit_statement_payments)):
+            df = payments(spark.createDataFrame(rows, RAW_ROW_SCHEMA))
+            above_join = df._jdf.queryExecution().optimizedPlan().toString().split("Join ")[0]
+            assert "@" not in above_join and "stanbic" not in above_join
+    finally:
+        spark.conf.unset("spark.sql.debug.maxToStringFields")

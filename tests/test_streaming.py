@@ -103,3 +103,22 @@ def test_stop_inside_a_batch(spark, monkeypatch, written):
     second.write.parquet(f"{root}/inbox", mode="append")
     ingest_stream(spark, f"{root}/inbox", table, f"{root}/checkpoint").awaitTermination()
     assert _amounts(table) == [1000, 2000, 3000, 4000]
+
+
+def test_the_other_ledger_is_read_once_for_all_batches(spark):
+    gateway, generic = _raw(spark)
+    root = tempfile.mkdtemp(prefix="stream-")
+    for lines in (gateway, generic):
+        spark.createDataFrame(lines, RAW_ROW_SCHEMA).coalesce(1).write.parquet(f"{root}/inbox", mode="append")
+    read = spark.sparkContext.accumulator(0)
+
+    def counted(frames):
+        for frame in frames:
+            read.add(len(frame))
+            yield frame
+
+    elsewhere = spark.createDataFrame([("kuda_jan.csv",)], "file_source string").mapInPandas(counted, "file_source string")
+    table = fresh_table(spark, root, "streamed")
+    ingest_stream(spark, f"{root}/inbox", table, f"{root}/checkpoint", loaded_elsewhere=elsewhere).awaitTermination()
+    assert _amounts(table) == [18000, 25000]
+    assert read.value == 1
